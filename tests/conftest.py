@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import awkward_tables, write_tables
 from trailvec.operators import skew
 from trailvec.session import get_session
 
@@ -39,6 +40,16 @@ def small_data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {}, parts=1)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""
@@ -62,3 +73,12 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_data_dir(request):
+    """The sample tables, and then the awkward ones as if they were large."""
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_data_dir")

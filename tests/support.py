@@ -5,7 +5,6 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 
 from trailvec.sources.tables import SCHEMAS
@@ -45,12 +44,6 @@ def assert_same_rows(actual, expected):
     assert len(found) == len(wanted)
 
 
-def unit_rows(vectors):
-    matrix = np.array(list(vectors), dtype=float)
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths == 0, 1, lengths)
-
-
 def _sorted_rows(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

@@ -1,5 +1,6 @@
 """Estimates from mergeable summaries of bounded size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from trailvec.rules import CLIENT
 # A HyperLogLog sketch with 2^13 registers takes at most 8 KB and errs by about 1.2%.
 HLL_BITS = 13
 
-# A frequent-items sketch with k counters errs by less than 3.5 / k of all rows.
-FREQUENT_ITEMS_ERROR = 3.5
+# What a frequent-items sketch with k counters reports errs by less than 7 / k of its rows.
+FREQUENT_ITEMS_ERROR = 7
 MERGE_GROUPS = 256
 
 
@@ -43,21 +44,20 @@ def heavy_clients(
     """The clients that send more than `share` of all requests, with `est_requests`.
 
     None is missed, and none with less than half that share is reported. Each task summarises
-    its rows in a sketch; only sketches are shuffled, and they are merged in two levels.
+    its rows in a sketch. Only sketches are shuffled; they are merged in groups, and the groups'
+    estimates are added up.
     """
-    if requests.isEmpty():
-        return requests.selectExpr(*client, "0L AS est_requests")
-    counters = round(FREQUENT_ITEMS_ERROR / (share / 4))
-    merged = f"approx_top_k_combine(sketch, {counters})"
+    error = share / 4
+    counters = math.ceil(FREQUENT_ITEMS_ERROR / error)
+    part = (F.spark_partition_id() % MERGE_GROUPS).alias("part")
     return (
-        requests.select(
-            as_text(*client).alias("client"), (F.spark_partition_id() % MERGE_GROUPS).alias("part")
-        )
+        requests.select(as_text(*client).alias("client"), part)
         .groupBy("part")
-        .agg(F.expr(f"approx_top_k_accumulate(client, {counters}) AS sketch"), F.expr("count(*) n"))
-        .selectExpr(f"approx_top_k_estimate({merged}, {round(2 / share)}) AS top", "sum(n) AS total")
-        .selectExpr("inline(top)", "total")
-        .where(F.col("count") > 0.75 * share * F.col("total"))
-        .select(F.from_json("item", requests.select(*client).schema).alias("client"), "count")
-        .selectExpr("client.*", "count AS est_requests")
+        .agg(F.expr(f"approx_top_k(client, {counters}, {counters}) AS frequent"))
+        .selectExpr("inline(frequent)")
+        .groupBy("item")
+        .agg(F.expr("sum(count) AS est_requests"))
+        .where(F.col("est_requests") > (share - error) * requests.count())
+        .withColumn("client", F.from_json("item", requests.select(*client).schema))
+        .select("client.*", "est_requests")
     )

@@ -12,35 +12,35 @@ from trailvec.streaming.sessions import ReadingSessions
 
 def stream_canonical_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Human article views with item ids, made as the log arrives."""
-    dimensions = (read_table(spark, data_dir, name) for name in ("redirects", "sitelinks"))
-    return _drain(CanonicalViews(spark, scratch_folder(spark), *dimensions), data_dir)
+    return _drain(CanonicalViews, spark, data_dir)
 
 
 def stream_reader_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readers' views, from which a client's are withdrawn as soon as it turns out to edit."""
-    dimensions = (read_table(spark, data_dir, name) for name in ("redirects", "sitelinks"))
-    return _drain(ReaderViews(spark, scratch_folder(spark), *dimensions), data_dir)
+    return _drain(ReaderViews, spark, data_dir)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, human views and edits per language, with repeated rows counted once."""
-    return _drain(HourlyTraffic(spark, scratch_folder(spark)), data_dir)
+    return _drain(HourlyTraffic, spark, data_dir)
 
 
 def stream_item_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's running number of distinct clients, and when it reached fifty."""
-    return _drain(ItemReaders(spark, scratch_folder(spark)), data_dir)
+    return _drain(ItemReaders, spark, data_dir)
 
 
 def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymous corpus lines, formed from views as they arrive."""
-    return _drain(ReadingSessions(spark, scratch_folder(spark)), data_dir)
+    return _drain(ReadingSessions, spark, data_dir)
 
 
 def stream_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's running token counts."""
-    return _drain(CorpusVocabulary(spark, scratch_folder(spark)), data_dir)
+    return _drain(CorpusVocabulary, spark, data_dir)
 
 
-def _drain(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(table_path(data_dir, job.source_table))
+def _drain(kind: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    fixed = (read_table(spark, data_dir, table) for table in kind.fixed_tables)
+    job = kind(spark, scratch_folder(spark), *fixed)
+    return job.catch_up(table_path(data_dir, kind.source_table))

@@ -19,7 +19,9 @@ class StreamJob(ABC):
     lost or counted twice. No job sets a watermark: a row counts however late it is.
     """
 
+    # The table that arrives, and those that the job is given in full when it is made.
     source_table: str
+    fixed_tables: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark

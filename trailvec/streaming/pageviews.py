@@ -20,6 +20,7 @@ class CanonicalViews(StreamJob):
     """Appends human views with item ids to a table that is divided by log day."""
 
     source_table = "request_log"
+    fixed_tables = ("redirects", "sitelinks")
 
     def __init__(
         self, spark: SparkSession, path: str, redirects: DataFrame, sitelinks: DataFrame
@@ -43,6 +44,7 @@ class ReaderViews(StreamJob):
     """Keeps the views of readers, and withdraws a client's views once it turns out to edit."""
 
     source_table = "request_log"
+    fixed_tables = ("redirects", "sitelinks")
 
     def __init__(
         self, spark: SparkSession, path: str, redirects: DataFrame, sitelinks: DataFrame
