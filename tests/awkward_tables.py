@@ -26,7 +26,7 @@ TITLES = [
 IDS = [f"Q{number}" for number in range(1, len(TITLES))] + ["Q5296"]
 ARTICLES = [(lang, title, item) for lang in LANGS for title, item in zip(TITLES, IDS)]
 GATEWAY = ("192.0.2.1", "gateway", None)
-VAGUE_CLIENTS = [(None, None, None), ("", "", ""), ("a", None, "-"), (None, "a", "-"), ("a", "", "-")]
+VAGUE_CLIENTS = [(None,) * 3, ("",) * 3, ("a", None, "-"), (None, "a", "-"), ("a", "", "-")]
 CLIENTS = VAGUE_CLIENTS + [(f"192.0.2.{number}", "browser", "-") for number in range(2, 120)]
 PAUSES = [0, 0, 1, 40, 299, 300, 301, 1799, 1800, 1801, 3600, 50_000, 86_401]
 BAD_PATHS = [
@@ -105,8 +105,9 @@ def _request_log(chance):
         host = usually((lang, "encyclopedia"), None, (None, "encyclopedia"), (None, None))
         path = f"/wiki/{quote(usually(title, f'Alias_{title}', 'Chain_1', 'Twice', 'Nowhere'))}"
         query = usually("", *[None, "?action=history", "?Action=Edit"] * 6, "?veaction=edit")
-        kind = usually(True, False, None), usually("text", "upload"), usually("user", "spider", None)
-        rows.append((*day, ts, *client, host, usually(path, *BAD_PATHS), query, *kind))
+        kind = usually(True, False, None), usually("text", "upload")
+        agent = usually("user", "spider", None)
+        rows.append((*day, ts, *client, host, usually(path, *BAD_PATHS), query, *kind, agent))
     ts = datetime(2024, 2, 28, tzinfo=UTC)
     reload = (2024, 2, 28, ts, *GATEWAY, ("en", "encyclopedia"), "/wiki/Page_0", "", True)
     return _with_copies(rows + rows[::50], (*reload, "text", "user"))
@@ -167,13 +168,14 @@ def _sitelinks(chance):
         for lang, title, item in ARTICLES
         if chance.random() < (0.95 if lang == "en" else 0.6)
     ]
-    rows += [("Q10", "en", "Page_1"), ("Q2", "en", "Also_Page_1"), ("Q999", "xx", "Unread"), rows[3]]
-    rows += [(f"Q{number}", "en", f"Rare_{number}") for number in range(40, 70)]
+    rows += [("Q10", "en", "Page_1"), ("Q2", "en", "Also_Page_1"), ("Q999", "xx", "Unread")]
+    rows += [rows[3]] + [(f"Q{number}", "en", f"Rare_{number}") for number in range(40, 70)]
     return _with_copies(rows, ("Q41", "de", "Rare_41"))
 
 
 def _redirects(chance):
-    rows = [("en", f"Alias_{title}", 0, title, chance.choice([0, 0, 0, 4, None])) for title in TITLES]
+    namespaces = [0, 0, 0, 4, None]
+    rows = [("en", f"Alias_{title}", 0, title, chance.choice(namespaces)) for title in TITLES]
     rows += [("en", f"Chain_{hop}", 0, f"Chain_{hop + 1}", 0) for hop in range(17)]
     rows += [("de", f"Chain_{hop}", 0, f"Chain_{hop % 5 + 1}", 0) for hop in range(6)]
     rows += [("en", "Twice", 0, target, 0) for target in ("Page_3", "Page_2", "Page_2", None)]
@@ -183,9 +185,9 @@ def _redirects(chance):
 
 
 def _page_props(chance):
-    names = ["disambiguation", "Disambiguation", "page_image"]
+    spaces, names = [0, 1, None], ["disambiguation", "Disambiguation", "page_image"]
     rows = [
-        (lang, chance.choice([title, title, None]), chance.choice([0, 1, None]), chance.choice(names))
+        (lang, chance.choice([title, title, None]), chance.choice(spaces), chance.choice(names))
         for lang, title, _ in ARTICLES
     ]
     return _with_copies(rows, ("en", "Page_3", 0, "disambiguation"))
@@ -203,7 +205,8 @@ def _site_pages(chance):
 
 def _entity_json(chance):
     def entity(item):
-        sites = {f"{lang}wiki": {"title": chance.choice(TITLES)} for lang in chance.sample(LANGS, 4)}
+        langs = chance.sample(LANGS, 4)
+        sites = {f"{lang}wiki": {"title": chance.choice(TITLES)} for lang in langs}
         odd = chance.choice([{"title": 5}, {"title": ""}, {"title": None}, {}, "text", [], None])
         sites |= {chance.choice(["enwiki", "frwiki", "frwiki"]): odd, "enwikinotes": {"title": "N"}}
         return {"sitelinks": chance.choice([sites] * 6 + [[], {}, None, 3]), "id": item}
@@ -213,12 +216,14 @@ def _entity_json(chance):
         whole = json.dumps({"id": "Q3", "sitelinks": {"enwiki": {"title": "Never taken"}}})
         bodies = [json.dumps(entity(chance.choice(IDS))) + chance.choice(",, ") for _ in range(25)]
         bodies += ["[", "]", "", "null", f"[{whole}]", whole[:-1], whole + ",,", whole + " x"]
-        bodies += [whole + whole, f"{whole},{whole}", whole.replace('"', "'"), json.dumps(entity(7))]
+        bodies += [whole + whole, f"{whole},{whole}", whole.replace('"', "'")]
+        bodies.append(json.dumps(entity(7)))
         rows += [("dump", day, body) for body in bodies]
         for _ in range(30):
             entities = {item: entity(item) for item in chance.sample(IDS, 3)} | {"-1": "missing"}
             body = json.dumps({"entities": entities}, ensure_ascii=chance.random() < 0.5)
-            rows.append(("api", day, chance.choice([body] * 5 + [body[:-1], body + "}", f"[{body}]"])))
+            damaged = [body[:-1], body + "}", f"[{body}]"]
+            rows.append(("api", day, chance.choice([body] * 5 + damaged)))
         rows += [("api", day, body) for body in ("<html>", "{}", '{"entities":[]}', "")]
     return _with_copies(rows, rows[0])
 
@@ -240,11 +245,13 @@ def _token_vectors(chance):
 
 def _vector_lines(chance):
     items = [
-        f"Q{chance.randrange(70)} {' '.join(map(str, _vector(chance, place)))}{chance.choice(' \r')}"
+        f"Q{chance.randrange(70)} {' '.join(map(str, _vector(chance, place)))}"
+        + chance.choice(" \r")
         for place in range(120)
     ]
     small = ["a 1 2", "", "b 1", "c 1 2 3", "d nan 1", "e 1,5 2", "f 1e3 -.5", "g 1e999 1", "h 0 0"]
-    small += ["i  1", "j 1f 2", "k 0x1p3 1", "l +1. 2E-2", "\tm 1 2\r\n", "n 1\t 2", "a 3 4", "o - 1"]
+    small += ["i  1", "j 1f 2", "k 0x1p3 1", "l +1. 2E-2", "\tm 1 2\r\n"]
+    small += ["n 1\t 2", "a 3 4", "o - 1"]
     files = {
         "items.txt": ("all", ["120 50", *items]),
         "a b=c%.txt": ("de", [" 6 2\r", *small]),

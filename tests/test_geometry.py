@@ -49,7 +49,7 @@ def test_alignment_matches_the_best_rotation(spark, any_data_dir):
     older = dict(zip(*loaded.to_pydict().values()))
     current = dict(zip(*brute_force.stored_model(any_data_dir, "all")))
     tokens = [token for token in older if any(older[token]) and any(current.get(token, []))]
-    old, new = (brute_force.unit_rows(model[token] for token in tokens) for model in (older, current))
+    old, new = (brute_force.unit_rows(map(model.get, tokens)) for model in (older, current))
     left, _, right = np.linalg.svd(old.T @ new)
     found = by_token(vectors.align_release_vectors(spark, any_data_dir), tokens)
     assert np.allclose([row.agreement for row in found], (old @ left @ right * new).sum(axis=1))
@@ -75,7 +75,7 @@ def test_topic_clusters_are_settled(spark, any_data_dir):
     assert np.allclose([row.distance for row in found], distances[np.arange(len(units)), cluster])
     assert [row.cluster_size for row in found] == list(np.bincount(cluster)[cluster])
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.98
-    assert len({(*unit, number) for unit, number in zip(units, cluster)}) == len({*map(tuple, units)})
+    assert len(set(zip(map(tuple, units), cluster))) == len(set(map(tuple, units)))
 
 
 def test_no_cluster_stays_empty_after_a_bad_start(spark, awkward_data_dir, monkeypatch):
@@ -88,7 +88,7 @@ def test_families_are_the_components_of_mutual_neighbours(spark, any_data_dir):
     tokens, stored = brute_force.stored_model(any_data_dir, "all")
     units = brute_force.unit_rows(stored)
     near = [brute_force.best(units @ unit, 10, 0.7, place) for place, unit in enumerate(units)]
-    links = [(tokens[a], tokens[b]) for a, others in enumerate(near) for b in others if a in near[b]]
+    links = [(tokens[a], tokens[b]) for a, bs in enumerate(near) for b in bs if a in near[b]]
     families = brute_force.components(tokens, links)
     assert rows(vectors.similarity_components(spark, any_data_dir)) == sorted(
         (token, min(family), len(family)) for token, family in families.items()
@@ -97,7 +97,8 @@ def test_families_are_the_components_of_mutual_neighbours(spark, any_data_dir):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [f"chain{number}" for number in random.Random(0).sample(range(600), 600)]
-    links = [*zip(chain, chain[1:]), *(("hub", f"ray{number}") for number in range(300)), ("x", "y")]
+    star = [("hub", f"ray{number}") for number in range(300)]
+    links = [*zip(chain, chain[1:]), *star, ("x", "y")]
     labels = dict(rows(connected_components(spark.createDataFrame(links, ["node", "other"]))))
     assert sorted(Counter(labels.values()).values()) == [2, 301, 600]
     assert all(labels[left] == labels[right] for left, right in links)

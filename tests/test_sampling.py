@@ -35,7 +35,7 @@ def test_thinning_keeps_each_token_with_its_own_chance(spark, any_data_dir):
     lines, counts = frequent_part(any_data_dir)
     found = rows(corpus.subsample_tokens(spark, any_data_dir))
     assert [row[:3] for row in found] == sorted(
-        (no, position, token) for no, line in lines.items() for position, token in enumerate(line, 1)
+        (no, place, token) for no, line in lines.items() for place, token in enumerate(line, 1)
     )
     chances = {token: keep_chance(count, len(found)) for token, count in counts.items()}
     assert {token: chance for _, _, token, chance, _ in found} == pytest.approx(chances)
@@ -108,5 +108,6 @@ def test_expected_pairs_match_many_real_passes(spark):
         ]
         for i, center in enumerate(kept):
             radius = chance.randint(1, settings.window)
-            trained.update((center, other) for j, other in enumerate(kept) if 0 < abs(i - j) <= radius)
+            contexts = (other for j, other in enumerate(kept) if 0 < abs(i - j) <= radius)
+            trained.update((center, context) for context in contexts)
     assert weights == pytest.approx({pair: n / passes for pair, n in trained.items()}, rel=0.04)

@@ -26,7 +26,8 @@ def compass(spark):
 
 
 def ranking(found):
-    return [(name, round(score, 6)) for _, name, score in rows(found, "position", "neighbour", "score")]
+    in_order = rows(found, "position", "neighbour", "score")
+    return [(neighbour, round(score, 6)) for _, neighbour, score in in_order]
 
 
 @pytest.mark.parametrize(

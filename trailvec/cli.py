@@ -14,7 +14,7 @@ from trailvec.plans import corpora, daily, dimensions, models, request_log
 from trailvec.plans import release as stages
 from trailvec.rules import ALL_LANGUAGES, CLOSE, NEIGHBOURS, SIMILAR, ReaderRules, TrainingSettings
 from trailvec.session import get_session
-from trailvec.sources.files import IncompleteOutput, replace_table
+from trailvec.sources.files import IncompleteOutput
 from trailvec.sources.index_files import read_index
 from trailvec.sources.release import Release
 from trailvec.sources.tables import read_table, table_path
@@ -173,7 +173,7 @@ def build_index(spark: SparkSession, args: Namespace) -> None:
 def search(spark: SparkSession, args: Namespace) -> None:
     """Answer the vector searches in a data folder's lookups from the index in --source."""
     searches = read_table(spark, args.data, "lookups").select("lookup_id", "vector")
-    replace_table(search_index(read_index(spark, args.source), searches, ["lookup_id"]), args.out)
+    search_index(read_index(spark, args.source), searches, ["lookup_id"]).write.parquet(args.out)
 
 
 @command("data out")
@@ -249,15 +249,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 @command("name data", "out")
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query over a data folder, and store its result if --out is given."""
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query over a data folder; show its result, or store it in a new --out."""
     module, _, function = args.name.partition(".")
     try:
         run = getattr(import_module(f"trailvec.queries.{module}"), function)
     except (ModuleNotFoundError, AttributeError):
         raise ValueError(f"there is no query {args.name!r}") from None
     result = run(spark, args.data)
-    return replace_table(result, args.out) if args.out else result
+    return result.write.parquet(args.out) if args.out else result
 
 
 def _release(spark: SparkSession, args: Namespace) -> Release:

@@ -7,9 +7,9 @@ import numpy as np
 # Scores that agree to this many decimals are ties, which the earlier candidate wins.
 TIE_DECIMALS = 9
 
-SCORES_AT_ONCE = 1 << 21
-STRIPES_PER_MATCH = 8
-CROWDED_MATCHES = 32
+SCORES_AT_ONCE = 1 << 23
+MAX_STRIPE = 32
+CROWDED_MATCHES = 16
 
 
 class Matches(NamedTuple):
@@ -42,29 +42,45 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, n: int, floor: flo
     coarse = np.ascontiguousarray(candidates.T, np.float32)
     margins = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps + 10.0**-TIE_DECIMALS / lengths
     parts = []
-    rows_at_once = max(1, SCORES_AT_ONCE // len(candidates))
+    rows_at_once = max(1, SCORES_AT_ONCE // max(len(candidates), n * queries.shape[1]))
     for start in range(0, len(queries), rows_at_once):
         rows = slice(start, start + rows_at_once)
         cosines = directions[rows] @ coarse
-        bar = np.maximum(_reached_by_n(cosines, n), floor / lengths[rows]) - margins[rows]
-        passed = cosines >= np.clip(bar, -2, 2).astype(np.float32)[:, None]
-        if np.count_nonzero(passed) > CROWDED_MATCHES * n * len(passed):
-            passed &= _first_n(queries[rows] @ candidates.T, n, floor)
-        query, candidate = np.divmod(np.flatnonzero(passed), len(candidates))
+        query, candidate = _screen(cosines, n, floor / lengths[rows], margins[rows])
+        crowded = np.bincount(query, minlength=len(cosines)) > CROWDED_MATCHES * n
+        if crowded.any():
+            row, column = np.nonzero(_first_n(queries[rows][crowded] @ candidates.T, n, floor))
+            calm = ~crowded[query]
+            query = np.concatenate([query[calm], np.flatnonzero(crowded)[row]])
+            candidate = np.concatenate([candidate[calm], column])
         score = np.einsum("ij,ij->i", queries[rows][query], candidates[candidate])
         above = score > floor
         parts.append(Matches(query[above] + start, candidate[above], score[above]))
     return Matches.best_of(parts, n)
 
 
-def _reached_by_n(scores: np.ndarray, n: int) -> np.ndarray:
-    """For each row a score that at least `n` of its entries reach, found without sorting it."""
-    rows, columns = scores.shape
-    if columns < n:
-        return np.full(rows, -np.inf)
-    stripes = min(columns, STRIPES_PER_MATCH * n)
-    peaks = scores[:, : columns - columns % stripes].reshape(rows, -1, stripes).max(axis=1)
-    return np.partition(peaks, -n, axis=1)[:, -n]
+def _screen(
+    cosines: np.ndarray, n: int, floors: np.ndarray, margins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the entries that may be above the floor and among a row's `n` best.
+
+    A row is folded into stripes. Its n-th highest stripe is a bar that n entries reach, and only
+    the few stripes over that bar are looked into.
+    """
+    rows, columns = cosines.shape
+    depth = max(1, min(MAX_STRIPE, columns // (4 * n)))
+    stripes = columns // depth
+    folded = cosines[:, : depth * stripes].reshape(rows, depth, stripes)
+    peaks = folded.max(axis=1)
+    reached = np.partition(peaks, -n, axis=1)[:, -n] if stripes >= n else -np.inf
+    bar = (np.maximum(reached, floors) - margins)[:, None]
+    row, stripe = np.nonzero(peaks >= bar)
+    high, level = np.nonzero(folded[row, :, stripe] >= bar[row])
+    rest_row, rest = np.nonzero(cosines[:, depth * stripes :] >= bar)
+    return (
+        np.concatenate([row[high], rest_row]),
+        np.concatenate([level * stripes + stripe[high], depth * stripes + rest]),
+    )
 
 
 def _first_n(scores: np.ndarray, n: int, floor: float) -> np.ndarray:

@@ -73,7 +73,8 @@ def _whole_document(text: Column, schema: str) -> Column:
 
     `from_json` stops reading at the end of the first value. Inside an array it has to go on.
     """
-    documents = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    documents = F.from_json(wrapped, f"array<{schema}>", _STRICT)
     alone = F.filter(F.array(documents), lambda found: (F.size(found) == 2) & found[1].isNull())
     return F.get(F.get(alone, 0), 0)
 

@@ -26,7 +26,7 @@ def pagerank(corpus: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoints.advance(scores)
         scores = (
-            salted_join(edges, scores, ["token"], "inner", is_hub)
+            salted_join(edges, scores.hint("shuffle_hash"), ["token"], "inner", is_hub)
             .groupBy(F.expr("target AS token"))
             .agg(F.expr("sum(weight * score) AS score"))
         )

@@ -87,8 +87,8 @@ def decode_histories(lines: DataFrame) -> DataFrame:
 
 def parse_timestamps(histories: DataFrame) -> DataFrame:
     """Turn the times of decoded `requests` into timestamps, dropping records where that fails."""
-    parsed = F.transform("requests", lambda request: request.withField("ts", parse_time(request.ts)))
-    return histories.withColumn("requests", F.filter(parsed, lambda request: request.ts.isNotNull()))
+    parsed = F.transform("requests", lambda record: record.withField("ts", parse_time(record.ts)))
+    return histories.withColumn("requests", F.filter(parsed, lambda record: record.ts.isNotNull()))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -109,6 +109,15 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def record_damage(lines: DataFrame) -> DataFrame:
+    """The records and lines per `status`: `accepted`, or the reason for rejecting a record."""
+    status = F.expr("coalesce(reason, 'accepted') AS status")
+    per_line = parse_records(lines).groupBy(status, "line_no").count()
+    return per_line.groupBy("status").agg(
+        F.expr("sum(count) AS n_records"), F.expr("count(*) AS n_lines")
+    )
+
+
 def _fields(record: Column) -> Column:
     return F.split(record, re.escape(FIELD_SEPARATOR))
 

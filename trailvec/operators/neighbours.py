@@ -18,7 +18,7 @@ from trailvec.functions.matrices import to_matrix
 from trailvec.functions.scoring import TIE_DECIMALS, Matches, best_matches
 from trailvec.functions.vectors import is_complete
 from trailvec.operators.ranking import top_per_group
-from trailvec.operators.skew import join_dimension, measured
+from trailvec.operators.skew import join_dimension, measured, shuffle_partitions
 from trailvec.operators.vectors import unit_vectors
 from trailvec.rules import NEIGHBOURS, SIMILAR
 
@@ -103,12 +103,17 @@ def _tiles(
         sized = rows.withColumns(dict(zip(grid.columns, map(F.lit, grid.first()))))
     own_row = "pmod(_hash, _height) * _width + _other"
     own_column = "_other * _width + pmod(_hash, _width)"
+    # Tiles are few and equally heavy, so they are dealt out in turn rather than hashed.
+    tasks = shuffle_partitions(searches.sparkSession)
+    task = F.pmod(F.hash(F.lit(0), *within) + F.col("_tile"), F.lit(tasks)).cast("int")
     return (
         sized.where("_height > 0 AND _width > 0")
         .selectExpr("*", "explode(sequence(0, if(_asks, _width, _height) - 1)) AS _other")
         .selectExpr("*", f"if(_asks, {own_row}, {own_column}) AS _tile")
         .drop("_hash", "_height", "_width", "_other")
-        .groupBy(*within, "_tile")
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", *within, "_tile")
     )
 
 

@@ -10,7 +10,6 @@ from trailvec.functions.text import evaluated_once, requested_title
 from trailvec.operators.redirects import article_redirects
 from trailvec.operators.skew import fits_broadcast, join_dimension, measured
 from trailvec.rules import LOG_DAY, ReaderRules
-from trailvec.sources.scratch import materialize
 
 
 def is_human_view(rules: ReaderRules = ReaderRules()) -> Column:
@@ -148,19 +147,13 @@ def filter_titles(views: DataFrame, rules: ReaderRules = ReaderRules()) -> DataF
     return views.where(has_clean_title(rules))
 
 
-def publishable_pageviews(
-    requests: DataFrame,
-    redirects: DataFrame,
-    sitelinks: DataFrame,
-    page_props: DataFrame,
-    rules: ReaderRules = ReaderRules(),
+def publishable_views(
+    views: DataFrame, page_props: DataFrame, rules: ReaderRules = ReaderRules()
 ) -> DataFrame:
-    """Readers' views of real articles whose item has enough readers.
+    """The views of real articles whose item has enough readers. `views` is read more than once.
 
     Readers are counted before any page is excluded. The bounds on a client's number of views
     come after this, in `trailvec.operators.histories`.
     """
-    readers = materialize(reader_pageviews(requests, redirects, sitelinks, rules))
-    supported = keep_supported_items(readers, rules)
-    articles = filter_titles(exclude_disambiguation(supported, page_props, readers), rules)
-    return articles.select(*readers.columns)
+    articles = exclude_disambiguation(keep_supported_items(views, rules), page_props, views)
+    return filter_titles(articles, rules).select(*views.columns)

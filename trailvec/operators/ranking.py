@@ -20,10 +20,14 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, n: int) ->
     return rows.withColumn("position", position).where(f"position <= {n}")
 
 
+def sort_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in order, within and across partitions, so that files written from them are too."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1, by a sort that is spread over the cluster."""
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_parts(ranges, keys, F.spark_partition_id(), name)
+    return number_parts(sort_in_ranges(rows, [*keys, *order]), keys, F.spark_partition_id(), name)
 
 
 def number_parts(rows: DataFrame, keys: Sequence[str], part: Column, name: str) -> DataFrame:

@@ -45,7 +45,8 @@ def collapse_reloads(histories: DataFrame) -> DataFrame:
 def split_at_pauses(histories: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """One row per session. A pause of exactly the gap does not end one."""
     pause = "unix_seconds(get(requests, i).ts) - unix_seconds(get(requests, i - 1).ts)"
-    cuts = f"filter(sequence(0, size(requests)), i -> coalesce({pause} > {rules.gap_seconds}, true))"
+    # Both ends of the history have no pause, and count as cuts.
+    cuts = f"filter(sequence(0, size(requests)), i -> ({pause} > {rules.gap_seconds}) IS NOT FALSE)"
     pieces = """transform(
         slice(cuts, 2, size(cuts)), (stop, i) -> slice(requests, cuts[i] + 1, stop - cuts[i]))"""
     cut = histories.withColumn("cuts", F.expr(cuts))

@@ -39,11 +39,11 @@ def merge_spans(
     )
 
 
-def sessions_in_reach(sessions: DataFrame, views: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions whose `end_day` is late enough for any of these views to extend them."""
+def sessions_in_reach(sessions: DataFrame, views: DataFrame, gap_seconds: int) -> DataFrame | None:
+    """The sessions whose `end_day` lets these views extend them; None without any timed view."""
     earliest = F.min("ts") - F.expr(f"INTERVAL {gap_seconds} SECONDS")
     first_day = views.select(utc_day(earliest)).first()[0]
-    return sessions.where(F.col("end_day") >= F.lit(first_day).cast("date"))
+    return None if first_day is None else sessions.where(F.col("end_day") >= first_day)
 
 
 def gap_sweep(

@@ -167,9 +167,9 @@ def blocklist_impact(
             .agg(
                 F.expr("sum(copies) AS n_views"),
                 F.expr("collect_set(id) AS ids"),
-                F.bool_or(listed).alias("session"),
+                F.bool_or(listed).alias("in_session"),
             )
-            .withColumn("client", F.bool_or("session").over(Window.partitionBy(*client)))
+            .withColumn("in_history", F.bool_or("in_session").over(Window.partitionBy(*client)))
             .where(F.col("n_views").between(rules.min_length, rules.max_length))
         )
 
@@ -177,9 +177,9 @@ def blocklist_impact(
         views, client, ["ts", "id"], usable_sessions, _pause() > rules.gap_seconds
     )
     policies = F.lit(list(BLOCKLIST_POLICIES))
-    survived = F.slice(policies, 1, F.expr("CASE WHEN session THEN 1 WHEN client THEN 2 ELSE 3 END"))
+    survived = F.expr("CASE WHEN in_session THEN 1 WHEN in_history THEN 2 ELSE 3 END")
     counts = (
-        sessions.withColumn("policy", F.explode(survived))
+        sessions.withColumn("policy", F.explode(F.slice(policies, 1, survived)))
         .selectExpr("*", "posexplode(ids) AS (place, id)")
         .groupBy("policy")
         .agg(

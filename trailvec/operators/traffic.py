@@ -16,7 +16,7 @@ from trailvec.sources.scratch import materialize
 # The statuses of requests that no later stage can use.
 UNUSABLE = ("no_time", "no_host", "no_path", "bad_escape")
 
-# The cleaning rules in order. The first three judge requests, the others mapped views.
+# The cleaning rules in order. The first three apply to requests, the others to mapped views.
 FUNNEL_STAGES = (
     "in_range",
     "human",
@@ -158,8 +158,8 @@ def request_funnel(
 def _request_stages(requests: DataFrame, rules: ReaderRules) -> DataFrame:
     titled = F.when(requested_title(F.col("uri_path")) != "", _stage("titled"))
     human = F.when(pageviews.is_human_view(rules), titled.otherwise(_stage("human")))
-    passed = human.otherwise(_stage("in_range"))
-    return requests.select(*rules.client, _stage("in_range").alias("entered"), passed.alias("passed"))
+    passed = human.otherwise(_stage("in_range")).alias("passed")
+    return requests.select(*rules.client, _stage("in_range").alias("entered"), passed)
 
 
 def _view_stages(

@@ -10,8 +10,8 @@ from trailvec.sources.scratch import materialize
 from trailvec.sources.text import replace_text
 
 
-def store_history_records(lines: DataFrame, path: str) -> DataFrame:
-    """Replace `path` by the records of history lines, and return the accepted ones.
+def store_history_records(lines: DataFrame, out: str) -> DataFrame:
+    """Replace `<out>/records` by the records of history lines, and return the accepted ones.
 
     The table is divided by `status`: `accepted`, or the reason for rejecting a record. Rejected
     records keep their text.
@@ -22,18 +22,18 @@ def store_history_records(lines: DataFrame, path: str) -> DataFrame:
             "status": F.expr("coalesce(reason, 'accepted')"),
         }
     )
-    stored = replace_table(records.drop("reason"), path, ["status"])
+    stored = replace_table(records.drop("reason"), f"{out}/records", ["status"])
     return stored.where("status = 'accepted'").drop("record", "status")
 
 
 def store_language_corpora(
     views: DataFrame,
-    path: str,
+    out: str,
     reader_rules: ReaderRules = ReaderRules(),
     session_rules: SessionRules = SessionRules(),
 ) -> DataFrame:
-    """Replace `path` by one gzip title corpus per language in the views; returns the sessions."""
+    """Replace `<out>/corpora` by one gzip title corpus per language; returns the sessions."""
     readers = histories.client_histories(views, reader_rules)
     corpora = materialize(sessions.language_corpora(readers, session_rules))
-    replace_text(corpora.select("lang", "line"), path, ["lang"], compression="gzip")
+    replace_text(corpora.select("lang", "line"), f"{out}/corpora", ["lang"], compression="gzip")
     return corpora

@@ -71,8 +71,9 @@ class DailySessions:
         """Add the views that were logged on one day."""
         logged = views.where(logged_between(day, day))
 
-        def compute(stored: DataFrame) -> Change:
-            in_reach = sessions_in_reach(stored, logged, self._gap)
+        def compute(stored: DataFrame) -> Change | None:
+            if (in_reach := sessions_in_reach(stored, logged, self._gap)) is None:
+                return None
             fresh = activity_spans(logged, self._gap, F.expr("count(*) AS n_views"))
             spans = in_reach.drop("end_day").unionByName(fresh)
             merged = merge_spans(spans, self._gap, F.expr("sum(n_views) AS n_views"))

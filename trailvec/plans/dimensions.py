@@ -56,9 +56,14 @@ class SitelinkTable:
 
     @scratch_scope()
     def merge_dump(self, lines: DataFrame, day: date) -> None:
-        """Give every item that a day's dump lists exactly the sitelinks that it lists."""
+        """Give every item that a day's dump lists exactly the sitelinks that it lists.
+
+        Dumps must be merged oldest first. Merging one again changes nothing.
+        """
 
         def compute(stored: DataFrame) -> Change:
+            if any(name > day.isoformat() for name in set(self._table.changes()) - {"start"}):
+                raise ValueError(f"a later dump than that of {day} has already been merged")
             entities = _accept(lines, f"{self._path}/rejected/as_of={day}")
             listed = entities.select("id").distinct()
             touched = self._table.partitions_of(_bucketed(entities))

@@ -15,7 +15,7 @@ from trailvec.operators import histories, pageviews, sessions, training
 from trailvec.operators.corpus import count_tokens
 from trailvec.rules import ReaderRules, SessionRules, TrainingSettings
 from trailvec.sources.release import Release
-from trailvec.sources.scratch import scratch_scope
+from trailvec.sources.scratch import materialize, scratch_scope
 from trailvec.sources.tables import read_days, read_table
 
 # The stages in the order in which they run, with the arguments that each needs.
@@ -35,6 +35,17 @@ def release_inputs(
     return [requests, *(read_table(spark, data_dir, table) for table in tables)]
 
 
+def _publishable_views(
+    requests: DataFrame,
+    redirects: DataFrame,
+    sitelinks: DataFrame,
+    page_props: DataFrame,
+    rules: ReaderRules,
+) -> DataFrame:
+    readers = materialize(pageviews.reader_pageviews(requests, redirects, sitelinks, rules))
+    return pageviews.publishable_views(readers, page_props, rules)
+
+
 @scratch_scope()
 def build_views(
     release: Release,
@@ -44,8 +55,7 @@ def build_views(
     rules: ReaderRules = ReaderRules(),
 ) -> None:
     """Store the eligible readers' views as typed rows, for analyses that need clients and times."""
-    inputs = release_inputs(release.spark, data_dir, first_day, last_day)
-    views = pageviews.publishable_pageviews(*inputs, rules)
+    views = _publishable_views(*release_inputs(release.spark, data_dir, first_day, last_day), rules)
     release.write_views(histories.bound_client_activity(views, rules))
 
 
@@ -58,8 +68,7 @@ def build_histories(
     rules: ReaderRules = ReaderRules(),
 ) -> None:
     """Store one anonymous history per eligible reader of these log days."""
-    inputs = release_inputs(release.spark, data_dir, first_day, last_day)
-    views = pageviews.publishable_pageviews(*inputs, rules)
+    views = _publishable_views(*release_inputs(release.spark, data_dir, first_day, last_day), rules)
     release.write_histories(histories.encode_histories(histories.client_histories(views, rules)))
 
 
@@ -104,21 +113,23 @@ def run_release(
 ) -> None:
     """Run the chosen stages in order. None starts unless all have their arguments.
 
-    Outputs are replaced. With `resume`, those that a stopped run has completed are kept instead.
+    Outputs are replaced. With `resume`, those that are complete and no older than their input
+    are kept instead, so that a stopped run goes on where it was.
     """
     _check_stages(
         stages, data_dir=data_dir, first_day=first_day, last_day=last_day, langs=langs, dims=dims
     )
-    corpora = set(release.stored_corpora() if resume else ())
-    models = set(release.stored_models() if resume else ())
     if "histories" in stages and not (resume and release.has_histories()):
         build_histories(release, data_dir, first_day, last_day, reader_rules)
-        corpora = set()
-    if "corpora" in stages and (open_langs := [lang for lang in langs if lang not in corpora]):
-        build_corpora(release, open_langs, session_rules)
-        models -= set(product(open_langs, dims))
-    if "models" in stages and (open_models := set(product(langs, dims)) - models):
-        build_models(release, *zip(*sorted(open_models)), settings)
+    if "corpora" in stages:
+        due = [lang for lang in langs if not (resume and release.has_current_corpus(lang))]
+        if due:
+            build_corpora(release, due, session_rules)
+    if "models" in stages:
+        models = product(langs, dims)
+        due = [model for model in models if not (resume and release.has_current_model(*model))]
+        if due:
+            build_models(release, [lang for lang, _ in due], [dim for _, dim in due], settings)
 
 
 def _check_stages(stages: Sequence[str], **arguments: object) -> None:

@@ -17,8 +17,8 @@ def store_by_day(requests: DataFrame, data_dir: str) -> None:
     replace_partitions(checked, table_path(data_dir, "request_log"), LOG_DAY)
 
 
-def audit(spark: SparkSession, log_path: str, quarantine_path: str) -> DataFrame:
-    """Check a log's schema, put its unusable rows in quarantine, and count rows by status."""
+def audit(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    """Check a log's schema, put its unusable rows in `<out>/quarantine`, and count by status."""
     requests = check_schema(spark.read.parquet(log_path), "request_log")
-    replace_table(traffic.unusable_requests(requests), quarantine_path)
+    replace_table(traffic.unusable_requests(requests), f"{out}/quarantine")
     return traffic.status_counts(requests)

@@ -1,19 +1,14 @@
 """The results of the queries in `releases`, stated in DuckDB's SQL."""
 
-from trailvec.queries.sessions_sql import HISTORY_RECORDS, PUBLISHED_SESSIONS
-from trailvec.queries.traffic_sql import CLEANED_VIEWS, CLIENT
+from trailvec.queries.sessions_sql import ENCODED_HISTORIES, HISTORY_RECORDS, PUBLISHED_SESSIONS
+from trailvec.queries.traffic_sql import CLEANED_VIEWS
 
 _HISTORY = """
 SELECT line_no AS who, id, lang, title, CASE WHEN is_timed THEN epoch(ts) END AS at_second,
        row_number() OVER (ORDER BY written, id, lang, title) AS place
 FROM records"""
 
-READER_HISTORIES_SQL = f"""WITH {CLEANED_VIEWS}
-SELECT coalesce(string_agg(
-           'ts|' || strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d %H:%M:%S')
-           || '|id|' || id || '|title|' || title || '|lang|' || lang,
-           '||' ORDER BY ts, id, lang, title), '') AS requests
-FROM bounded GROUP BY {CLIENT}"""
+READER_HISTORIES_SQL = f"WITH {CLEANED_VIEWS} {ENCODED_HISTORIES}"
 
 ITEM_CORPUS_SQL = f"""WITH {HISTORY_RECORDS}, history AS ({_HISTORY}), {PUBLISHED_SESSIONS}
 SELECT ids AS line, n AS n_tokens FROM published"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailvec.operators import histories, readership, sessions, spans, timelines
+from trailvec.operators import histories, pageviews, readership, sessions, spans, timelines
 from trailvec.plans import corpora, daily
 from trailvec.rules import ALL_LANGUAGES
 from trailvec.sources.scratch import scratch_folder
@@ -14,10 +14,22 @@ def client_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.client_histories(read_table(spark, data_dir, "article_views"))
 
 
+def encode_view_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anonymous, encoded histories from views that are already mapped, when the log is gone."""
+    views = read_table(spark, data_dir, "article_views")
+    cleaned = pageviews.publishable_views(views, read_table(spark, data_dir, "page_props"))
+    return histories.encode_histories(histories.client_histories(cleaned))
+
+
+def history_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records and lines of the stored histories each kind of damage costs."""
+    return histories.record_damage(read_table(spark, data_dir, "history_lines"))
+
+
 def parse_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history lines as typed request rows, with the damaged records set aside."""
     lines = read_table(spark, data_dir, "history_lines")
-    return corpora.store_history_records(lines, f"{scratch_folder(spark)}/records")
+    return corpora.store_history_records(lines, scratch_folder(spark))
 
 
 def collapse_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +50,7 @@ def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title corpus of every language, built and stored in one run."""
     views = read_table(spark, data_dir, "article_views")
-    return corpora.store_language_corpora(views, f"{scratch_folder(spark)}/corpora")
+    return corpora.store_language_corpora(views, scratch_folder(spark))
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

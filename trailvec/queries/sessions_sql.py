@@ -1,6 +1,6 @@
 """The results of the queries in `sessions`, stated in DuckDB's SQL."""
 
-from trailvec.queries.traffic_sql import CLIENT
+from trailvec.queries.traffic_sql import CLIENT, PUBLISHABLE_VIEWS
 
 # `who` is the client as one value, and `place` orders its views.
 TIMED_VIEWS = f"""
@@ -45,6 +45,13 @@ published AS (
           FROM paused)
     GROUP BY who, cuts HAVING n BETWEEN 2 AND 29)"""
 
+ENCODED_HISTORIES = f"""
+SELECT coalesce(string_agg(
+           'ts|' || strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d %H:%M:%S')
+           || '|id|' || id || '|title|' || title || '|lang|' || lang,
+           '||' ORDER BY ts, id, lang, title), '') AS requests
+FROM bounded GROUP BY {CLIENT}"""
+
 _ORDINARY = f"""ordinary AS (
     SELECT struct_pack({CLIENT}) AS who FROM article_views
     GROUP BY ALL HAVING count(*) BETWEEN 2 AND 1000)"""
@@ -68,6 +75,14 @@ SELECT {CLIENT}, count(*) AS n_views,
                 FILTER (ts IS NOT NULL), []) AS requests
 FROM article_views GROUP BY ALL HAVING count(*) BETWEEN 2 AND 1000"""
 
+VIEW_HISTORIES_SQL = f"WITH readers AS (FROM article_views),{PUBLISHABLE_VIEWS} {ENCODED_HISTORIES}"
+
+HISTORY_DAMAGE_SQL = f"""WITH {HISTORY_RECORDS}
+SELECT CASE WHEN len(fields) % 2 = 1 THEN 'odd_field_count' WHEN id IS NULL THEN 'missing_field'
+            WHEN is_timed THEN 'accepted' ELSE 'bad_time' END AS status,
+       count(*) AS n_records, count(DISTINCT line_no) AS n_lines
+FROM pieces LEFT JOIN records USING (line_no, record_no) GROUP BY ALL"""
+
 HISTORY_RECORDS_SQL = f"""WITH {HISTORY_RECORDS}
 SELECT line_no, record_no, ts AT TIME ZONE 'UTC' AS ts, id, lang, title
 FROM records WHERE is_timed"""

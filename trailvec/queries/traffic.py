@@ -30,8 +30,7 @@ def scan_request_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's faulty and repeated rows, and put the unusable ones in quarantine."""
-    quarantine = f"{scratch_folder(spark)}/quarantine"
-    return request_log.audit(spark, table_path(data_dir, "request_log"), quarantine)
+    return request_log.audit(spark, table_path(data_dir, "request_log"), scratch_folder(spark))
 
 
 def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,8 @@ canonical AS (
           FROM titled LEFT JOIN hops USING (lang, raw_title))
     JOIN sitelinks USING (lang, title))"""
 
-CLEANED_VIEWS = f"""{CANONICAL_VIEWS},
-in_range AS (SELECT * FROM request_log WHERE {_IN_RELEASE}),
-mapped AS (SELECT * FROM canonical WHERE {_IN_RELEASE}),
-readers AS (
-    SELECT * FROM mapped
-    ANTI JOIN (SELECT * FROM in_range WHERE contains(uri_query, 'action=edit')) USING ({CLIENT})),
+# From the views in `readers` to those of the eligible ones.
+PUBLISHABLE_VIEWS = f"""
 items AS (
     SELECT id, count(DISTINCT ({CLIENT})) AS n_clients, count(*) AS n_views,
            n_clients >= 50 AS supported
@@ -58,6 +54,14 @@ clean_titles AS (
 bounded AS (
     SELECT * FROM clean_titles QUALIFY count(*) OVER (PARTITION BY {CLIENT}) BETWEEN 2 AND 1000)"""
 
+CLEANED_VIEWS = f"""{CANONICAL_VIEWS},
+in_range AS (SELECT * FROM request_log WHERE {_IN_RELEASE}),
+mapped AS (SELECT * FROM canonical WHERE {_IN_RELEASE}),
+readers AS (
+    SELECT * FROM mapped
+    ANTI JOIN (SELECT * FROM in_range WHERE contains(uri_query, 'action=edit')) USING ({CLIENT})),
+{PUBLISHABLE_VIEWS}"""
+
 DAILY_VOLUMES_SQL = f"""
 SELECT make_date(year, month, day) AS log_day, count(*) AS n_requests,
        count(*) FILTER (is_pageview) AS n_pageviews, min(ts) AS first_ts, max(ts) AS last_ts

@@ -16,7 +16,7 @@ from trailvec.operators import (
     vector_text,
     vectors,
 )
-from trailvec.operators.ranking import number_rows
+from trailvec.operators.ranking import number_rows, sort_in_ranges
 from trailvec.plans import models
 from trailvec.rules import ALL_LANGUAGES
 from trailvec.sources import text
@@ -32,8 +32,7 @@ def item_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model as text, and read its lines back in order."""
-    path = f"{scratch_folder(spark)}/text"
-    models.export_text(read_table(spark, data_dir, "token_vectors"), path)
+    path = models.export_text(read_table(spark, data_dir, "token_vectors"), scratch_folder(spark))
     return text.read_documents(spark, path).withColumnRenamed("file_name", "lang")
 
 
@@ -102,10 +101,10 @@ def approx_neighbour_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index of the item model, and answer the looked-up vectors from it."""
-    path = f"{scratch_folder(spark)}/index"
-    models.store_index(item_model(spark, data_dir), path)
+    folder = scratch_folder(spark)
+    models.store_index(item_model(spark, data_dir), folder)
     searches = read_table(spark, data_dir, "lookups").select("lookup_id", "vector")
-    found = index.search_index(read_index(spark, path), searches, ["lookup_id"])
+    found = index.search_index(read_index(spark, folder), searches, ["lookup_id"])
     return found.select("lookup_id", "neighbour", "position", "score")
 
 
@@ -149,7 +148,7 @@ def release_neighbour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_release_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archived item model in the current coordinates, and show which items moved."""
     older, current = _archived_item_model(spark, data_dir), item_model(spark, data_dir)
-    aligned = models.store_aligned(older, current, f"{scratch_folder(spark)}/aligned")
+    aligned = models.store_aligned(older, current, scratch_folder(spark))
     return comparison.agreement(aligned, current)
 
 
@@ -186,7 +185,7 @@ def _archived_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpack(archive: DataFrame, folder: str) -> str:
     """Write archived lines out as the text files that they came from, and return where."""
-    lines = archive.withColumn("line", F.btrim("line", F.lit(text.LINE_END)))
-    ordered = text.in_document_order(lines, ["file_name"], "line_no")
-    text.replace_text(ordered, f"{folder}/text", ["file_name"])
+    ordered = sort_in_ranges(archive, ["file_name", "line_no"])
+    lines = ordered.select("file_name", F.btrim("line", F.lit(text.LINE_END)).alias("line"))
+    text.replace_text(lines, f"{folder}/text", ["file_name"])
     return f"{folder}/text"

@@ -65,9 +65,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the job that wrote a folder ran to its end."""
-    return exists(spark, f"{folder}/{DONE_MARKER}")
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the job that wrote a folder ran to its end, in milliseconds; None if it has not."""
+    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
+    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+
+
+def is_complete(spark: SparkSession, folder: str, after: str | None = None) -> bool:
+    """Whether a folder was written to its end, and no earlier than the folder `after` was."""
+    done = completed_at(spark, folder)
+    return done is not None and (after is None or done >= (completed_at(spark, after) or 0))
 
 
 def require_complete(spark: SparkSession, folder: str, remedy: str) -> str:

@@ -12,8 +12,8 @@ ENTRY_SCHEMA = "token string, vector array<double>, cell int"
 CENTRE_SCHEMA = "cell bigint, centre array<double>, probes bigint, shards bigint"
 
 
-def write_index(index: VectorIndex, path: str) -> None:
-    """Replace the index at a path."""
+def write_index(index: VectorIndex, folder: str) -> None:
+    """Replace the `index` in a folder."""
     cells = len(index.centres)
     columns = {
         "cell": np.arange(cells),
@@ -23,15 +23,15 @@ def write_index(index: VectorIndex, path: str) -> None:
     }
     centres = index.entries.sparkSession.createDataFrame(pa.table(columns), CENTRE_SCHEMA)
     # The centres go inside the entries' folder and last, so old ones never meet new entries.
-    files.replace_table(index.entries.orderBy("cell", "token"), path)
-    files.replace_table(centres, f"{path}/_cells/centres")
+    files.replace_table(index.entries.orderBy("cell", "token"), f"{folder}/index")
+    files.replace_table(centres, f"{folder}/index/_cells/centres")
 
 
-def read_index(spark: SparkSession, path: str) -> VectorIndex:
+def read_index(spark: SparkSession, folder: str) -> VectorIndex:
     """The index that `write_index` stored."""
-    folder = files.require_complete(spark, f"{path}/_cells/centres", "build the index first")
-    centres = spark.read.schema(CENTRE_SCHEMA).parquet(folder).toArrow().sort_by("cell")
-    entries = spark.read.schema(ENTRY_SCHEMA).parquet(path)
+    path = files.require_complete(spark, f"{folder}/index/_cells/centres", "build the index first")
+    centres = spark.read.schema(CENTRE_SCHEMA).parquet(path).toArrow().sort_by("cell")
+    entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/index")
     if not len(centres):
         return VectorIndex(entries, np.empty((0, 0)), 0, 1)
     probes, shards = (centres[name][0].as_py() for name in ("probes", "shards"))

@@ -42,14 +42,23 @@ class MergedTable:
         """The partitions that some rows fall in. A table has few: days, batches or buckets."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def change(self, name: str, compute: Callable[[DataFrame], Change]) -> None:
-        """Apply the change that `compute` derives from the table, unless `name` is already done."""
+    def changes(self) -> list[str]:
+        """The names of the changes that are done, sorted."""
+        self._finish_staged_change()
+        return files.list_names(self._spark, self._done)
+
+    def change(self, name: str, compute: Callable[[DataFrame], Change | None]) -> None:
+        """Apply the change that `compute` derives from the table, unless `name` is already done.
+
+        If `compute` finds nothing to change, the name stays free for when its input has arrived.
+        """
         stored = self.read()
         if files.exists(self._spark, f"{self._done}/{files.folder_name(name)}"):
             return
-        partitions, rows = compute(stored)
-        in_few_files = rows.select(*stored.columns).hint("rebalance", self._partition)
-        files.replace_table(in_few_files, self._staged)
+        if (change := compute(stored)) is None:
+            return
+        partitions, rows = change
+        files.replace_table(rows.select(*stored.columns), self._staged)
         note = {"name": name, "partitions": sorted(map(str, partitions))}
         files.write_note(self._spark, f"{self._staged}/_change.json", json.dumps(note))
         files.write_note(self._spark, f"{self._staged}/_READY")
@@ -60,12 +69,18 @@ class MergedTable:
     ) -> None:
         """Replace the partitions that `updates` fall in by `combine(their rows, updates)`."""
 
-        def compute(stored: DataFrame) -> Change:
-            touched = self.partitions_of(updates)
+        def compute(stored: DataFrame) -> Change | None:
+            if not (touched := self.partitions_of(updates)):
+                return None
             return touched, combine(stored.where(F.col(self._partition).isin(touched)), updates)
 
         self.change(name, compute)
 
+    def add_partitions(self, rows: DataFrame) -> None:
+        """Write partitions that do not derive from the table. That can be repeated as it is."""
+        self._finish_staged_change()
+        files.replace_partitions(rows, self._rows, [self._partition])
+
     def _finish_staged_change(self) -> None:
         if not files.exists(self._spark, f"{self._staged}/_READY"):
             return

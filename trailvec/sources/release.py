@@ -74,6 +74,10 @@ class Release:
 
         return reduce(DataFrame.union, map(corpus, langs))
 
+    def has_current_corpus(self, lang: str) -> bool:
+        """Whether a corpus is stored in full and is no older than the histories."""
+        return files.is_complete(self.spark, self._corpus_folder(lang), f"{self.path}/histories")
+
     def stored_corpora(self) -> list[str]:
         """The languages whose corpus is stored in full."""
         langs = self._partition_values(f"{self.path}/corpora")
@@ -84,7 +88,7 @@ class Release:
         keys = list(product(langs, dims))
         files.replace_partitions(models, f"{self.path}/vectors", _MODEL_KEYS, keys)
         stored = self._load_models(keys)
-        lines = text.in_document_order(format_lines(stored, _MODEL_KEYS), _MODEL_KEYS, "rank")
+        lines = format_lines(stored, _MODEL_KEYS)
         files.replace_partitions(lines, f"{self.path}/vector_text", _MODEL_KEYS, keys, "text")
         filled = {tuple(row) for row in stored.select(*_MODEL_KEYS).distinct().collect()}
         for lang, dim in keys:
@@ -100,6 +104,11 @@ class Release:
             self._require(self._model_folder("vectors", lang, dim), "models")
         return self._load_models(keys)
 
+    def has_current_model(self, lang: str, dim: int) -> bool:
+        """Whether a model is stored in full and is no older than its corpus."""
+        folder = self._model_folder("vectors", lang, dim)
+        return files.is_complete(self.spark, folder, self._corpus_folder(lang))
+
     def stored_models(self) -> list[tuple[str, int]]:
         """The languages and dimensions of the models that are stored in full."""
         return [

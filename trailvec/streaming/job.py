@@ -23,6 +23,10 @@ class StreamJob(ABC):
     source_table: str
     fixed_tables: tuple[str, ...] = ()
 
+    # Whether `take_in` may read a batch more or less than once. Spark's state has to see a batch
+    # exactly once, so it is then stored first.
+    rereads_batches = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -64,6 +68,6 @@ class StreamJob(ABC):
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # Storing the batch runs the stream's state exactly once, even if `take_in` skips it.
         with scratch_scope():
-            self.take_in(materialize(batch, self.spark), batch_no)
+            rows = materialize(batch, self.spark) if self.rereads_batches else batch
+            self.take_in(rows, batch_no)

@@ -21,6 +21,7 @@ class CanonicalViews(StreamJob):
 
     source_table = "request_log"
     fixed_tables = ("redirects", "sitelinks")
+    rereads_batches = False
 
     def __init__(
         self, spark: SparkSession, path: str, redirects: DataFrame, sitelinks: DataFrame
@@ -63,14 +64,15 @@ class ReaderViews(StreamJob):
         new = materialize(editing.join(known, list(CLIENT), "left_anti"))
         replace_partitions(new.withColumn("batch", number), f"{self.path}/editors", ["batch"])
 
-        def compute(stored: DataFrame) -> Change:
+        def withdraw(stored: DataFrame) -> Change | None:
             tainted = self._views.partitions_of(join_dimension(stored, new, CLIENT, "left_semi"))
             cleared = pageviews.exclude_editors(stored.where(F.col("batch").isin(tainted)), new)
-            views = pageviews.canonical_pageviews(batch, *self._dimensions)
-            fresh = pageviews.exclude_editors(views, self.editors(), sample_from=batch)
-            return tainted, cleared.unionByName(fresh.withColumn("batch", number))
+            return (tainted, cleared) if tainted else None
 
-        self._views.change(str(batch_no), compute)
+        self._views.change(str(batch_no), withdraw)
+        views = pageviews.canonical_pageviews(batch, *self._dimensions)
+        readers = pageviews.exclude_editors(views, self.editors(), sample_from=batch)
+        self._views.add_partitions(readers.withColumn("batch", number))
 
     def editors(self) -> DataFrame:
         """The editors so far, each with the `batch` in which it first edited."""

@@ -32,6 +32,7 @@ class ReadingSessions(StreamJob):
     """
 
     source_table = "article_views"
+    rereads_batches = False
 
     def __init__(
         self, spark: SparkSession, path: str, rules: SessionRules = SessionRules()
@@ -47,7 +48,8 @@ class ReadingSessions(StreamJob):
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
         replace_partitions(batch.withColumn("batch", F.lit(batch_no)), self._views, ["batch"])
-        self._sessions.change(str(batch_no), lambda stored: self._extend(stored, batch))
+        views = self._stored_views().where(F.col("batch") == batch_no)
+        self._sessions.change(str(batch_no), lambda stored: self._extend(stored, views))
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         super().catch_up(source, files_per_batch)
@@ -61,9 +63,13 @@ class ReadingSessions(StreamJob):
     def read(self) -> DataFrame:
         return read_if_present(self.spark, f"{self.path}/corpus", _CORPUS_SCHEMA)
 
-    def _extend(self, stored: DataFrame, batch: DataFrame) -> Change:
+    def _stored_views(self) -> DataFrame:
+        return read_if_present(self.spark, self._views, _VIEW_SCHEMA)
+
+    def _extend(self, stored: DataFrame, batch: DataFrame) -> Change | None:
         gap = self._rules.gap_seconds
-        in_reach = sessions_in_reach(stored, batch, gap)
+        if (in_reach := sessions_in_reach(stored, batch, gap)) is None:
+            return None
         blocked = F.bool_or(F.col("id").isin(*self._rules.blocklist)).alias("spoiled")
         fresh = activity_spans(batch, gap, blocked, client=["client"])
         sessions = materialize(
@@ -84,7 +90,7 @@ class ReadingSessions(StreamJob):
         """The sessions with their `ids` taken from the stored views, reloads collapsed."""
         gap, longest = self._rules.gap_seconds, self._rules.max_length
         since = sessions.select(F.min("start_ts")).scalar()
-        views = read_if_present(self.spark, self._views, _VIEW_SCHEMA).where(F.col("ts") >= since)
+        views = self._stored_views().where(F.col("ts") >= since)
         # A client's time slot belongs to at most one session, which makes this an equi-join.
         slots = F.explode(F.sequence(time_slot("start_ts", gap), time_slot("end_ts", gap)))
         members = join_dimension(
