@@ -1,16 +1,15 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import awkward_tables, write_tables
-from trailvec.operators import skew
+from tests.support import pretending_to_be_large, setting
 from trailvec.session import get_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -53,26 +52,14 @@ def empty_data_dir(spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Sends small tables down the paths for large ones: no broadcasts, hot keys, many parts."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "3")
-    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
-    monkeypatch.setattr(skew, "HOT_ROWS", 3)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
+def as_if_large(spark):
+    with pretending_to_be_large(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

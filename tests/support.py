@@ -1,12 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
+from trailvec.operators import skew
 from trailvec.sources.tables import SCHEMAS
 
 START = datetime(2024, 2, 27, tzinfo=UTC)
@@ -16,6 +19,31 @@ def at(minutes):
     return START + timedelta(minutes=minutes)
 
 
+@contextmanager
+def setting(spark, name, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def pretending_to_be_large(spark):
+    """Sends small tables down the paths for large ones: no broadcasts, hot keys, many parts."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "3"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        patch.setattr(skew, "HOT_ROWS", 3)
+        patch.setattr(skew, "MAX_HOT_KEYS", 20)
+        yield
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB's SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -37,11 +65,11 @@ def rows(frame, *columns):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and the same rows in any order."""
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert _close(found_row, wanted_row), f"{found_row} is not {wanted_row}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def _sorted_rows(table):

@@ -121,9 +121,20 @@ def test_the_map_keeps_far_more_neighbours_than_a_projection(spark, data_dir):
     assert kept > 2 * kept_neighbours(stored, projected(stored, 2))
 
 
-def test_the_map_places_equal_and_zero_vectors_too(spark, awkward_data_dir, as_if_large):
-    tokens, _ = brute_force.stored_model(awkward_data_dir, "all")
-    found = by_token(vectors.neighbour_map_2d(spark, awkward_data_dir), tokens)
+def test_the_title_map_keeps_the_neighbours_of_the_reduced_model(spark, data_dir):
+    tokens, stored = brute_force.stored_model(data_dir, "en")
+    found = by_token(vectors.title_map_2d(spark, data_dir), tokens)
+    assert [row.label for row in found] == [token.replace("_", " ") for token in tokens]
+    points = np.array([(row.x, row.y) for row in found])
+    assert kept_neighbours(projected(stored, 20), points) > 0.65
+
+
+@pytest.mark.parametrize(
+    ("query", "lang"), [(vectors.neighbour_map_2d, "all"), (vectors.title_map_2d, "en")]
+)
+def test_maps_place_equal_and_zero_vectors_too(spark, awkward_data_dir, as_if_large, query, lang):
+    tokens, _ = brute_force.stored_model(awkward_data_dir, lang)
+    found = by_token(query(spark, awkward_data_dir), tokens)
     assert np.isfinite([(row.x, row.y) for row in found]).all()
 
 
@@ -136,6 +147,7 @@ def test_the_map_places_equal_and_zero_vectors_too(spark, awkward_data_dir, as_i
         vectors.topic_clusters,
         vectors.similarity_components,
         vectors.neighbour_map_2d,
+        vectors.title_map_2d,
     ],
 )
 def test_an_empty_model_gives_no_rows(spark, empty_data_dir, query):

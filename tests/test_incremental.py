@@ -81,7 +81,9 @@ def test_late_views_join_split_and_spoil_published_sessions(spark, tmp_path):
         assert rows(job.catch_up(source), "line") == expected
 
 
-@pytest.mark.parametrize("marker", ["_READY", "2024-02-28"], ids=["while staging", "after copying"])
+@pytest.mark.parametrize(
+    "marker", ["_change.json", "2024-02-28"], ids=["while staging", "after copying"]
+)
 def test_a_stopped_or_repeated_day_counts_once(spark, tmp_path, marker):
     views = [view(27, 0), view(28, 5), view(28, 1440)]
     views = spark.createDataFrame(views, SCHEMAS["article_views"]).coalesce(1)

@@ -76,11 +76,11 @@ def test_an_item_needs_fifty_distinct_clients(table):
     assert rows(kept, "title") == ["Enough"] * 50
 
 
-def test_title_patterns_are_case_sensitive_and_can_be_changed(table):
+def test_title_markers_are_case_sensitive_and_can_be_changed(table):
     titles = ["Disambiguation", "Trek:_Voyage", "X_(disambiguation)"]
     views = table("article_views", [view(title) for title in titles])
     assert rows(pageviews.filter_titles(views), "title") == titles[:1]
-    assert rows(pageviews.filter_titles(views, ReaderRules(title_patterns=())), "title") == titles
+    assert rows(pageviews.filter_titles(views, ReaderRules(title_markers=())), "title") == titles
 
 
 def test_a_client_needs_two_to_a_thousand_views(table):

@@ -36,7 +36,7 @@ def best_matches(queries: np.ndarray, candidates: np.ndarray, n: int, floor: flo
     Candidates are at most of length 1. All pairs are screened in single precision, with a margin
     wider than its error; the few that pass are scored in double precision.
     """
-    lengths = np.linalg.norm(queries, axis=1)
+    lengths = np.hypot.reduce(queries, axis=1)
     lengths[lengths == 0] = 1
     directions = (queries / lengths[:, None]).astype(np.float32)
     coarse = np.ascontiguousarray(candidates.T, np.float32)

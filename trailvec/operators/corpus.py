@@ -16,6 +16,8 @@ from trailvec.operators.skew import join_dimension, measured
 from trailvec.rules import NEIGHBOURS, TrainingSettings
 from trailvec.sources.scratch import materialize
 
+TOKENS_PER_PIECE = 64
+
 
 def occurrences(corpus: DataFrame) -> DataFrame:
     """One row per `token` of every line, with its `offset` in the line from 0."""
@@ -122,19 +124,14 @@ def token_transitions(corpus: DataFrame) -> DataFrame:
 def coread_tokens(corpus: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     """For each token of one corpus, the `n` others that share most lines with it, and the lift.
 
-    Lines with the same set of tokens are counted first and paired once, in one direction only.
+    Lines with the same set of tokens are counted first and paired once. The counts are summed
+    within each task, so only distinct pairs are shuffled.
     """
     tokens = F.sort_array(F.array_distinct(line_tokens("line")))
     baskets = materialize(corpus.groupBy(tokens.alias("tokens")).agg(F.expr("count(*) AS n")))
     n_lines = baskets.where("size(tokens) > 0").selectExpr("double(sum(n))").scalar()
-    members = baskets.selectExpr("*", "posexplode(tokens) AS (offset, token)")
-    both_ways = "stack(2, token, neighbour, neighbour, token) AS (token, neighbour)"
-    shared = (
-        members.selectExpr("*", "explode(slice(tokens, 1, offset)) AS neighbour")
-        .groupBy("token", "neighbour")
-        .agg(F.expr("sum(n) AS n_shared"))
-        .selectExpr(both_ways, "n_shared")
-    )
+    members = baskets.selectExpr("n", "explode(tokens) AS token")
+    shared = _shared_lines(baskets)
     best = top_per_group(shared, ["token"], [F.desc("n_shared"), "neighbour"], n)
     lines = members.groupBy("token").agg(F.expr("sum(n) AS token_lines"))
     counted = join_dimension(
@@ -145,3 +142,28 @@ def coread_tokens(corpus: DataFrame, n: int = NEIGHBOURS) -> DataFrame:
     )
     lift = F.col("n_shared") * n_lines / F.expr("double(token_lines) * neighbour_lines")
     return counted.select("token", "position", "neighbour", "n_shared", lift.alias("lift"))
+
+
+def _shared_lines(baskets: DataFrame) -> DataFrame:
+    """`n_shared` of every `token` and `neighbour` that meet in a set of `tokens` with weight `n`.
+
+    Each token is paired with those before it. A large set is first cut into pieces, each with the
+    tokens before it, which are spread over the cluster.
+    """
+    starts = f"explode(sequence(0, size(tokens) - 1, {TOKENS_PER_PIECE})) AS start"
+    pieces = (
+        baskets.where(f"size(tokens) > {TOKENS_PER_PIECE}")
+        .selectExpr("*", starts)
+        .selectExpr(f"slice(tokens, 1, start + {TOKENS_PER_PIECE}) AS tokens", "n", "start")
+        .repartition("tokens")
+    )
+    whole = baskets.where(f"size(tokens) <= {TOKENS_PER_PIECE}").withColumn("start", F.lit(0))
+    both_ways = "stack(2, token, neighbour, neighbour, token) AS (token, neighbour)"
+    return (
+        whole.unionByName(pieces)
+        .selectExpr("*", "posexplode(slice(tokens, start + 1, size(tokens))) AS (offset, token)")
+        .selectExpr("n", "token", "explode(slice(tokens, 1, start + offset)) AS neighbour")
+        .groupBy("token", "neighbour")
+        .agg(F.expr("sum(n) AS n_shared"))
+        .selectExpr(both_ways, "n_shared")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailvec.operators.corpus import count_tokens, token_transitions
 from trailvec.operators.neighbours import neighbour_table
-from trailvec.operators.skew import hot_keys, is_hot, join_dimension, salted_join
+from trailvec.operators.skew import join_dimension, salted_join, salts_per_key
 from trailvec.rules import CLOSE, NEIGHBOURS
 from trailvec.sources.scratch import LoopState, materialize
 
@@ -19,14 +19,13 @@ def pagerank(corpus: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         "from_token AS token", "to_token AS target", f"{damping}D * probability AS weight"
     )
     edges, scores = _with_even_share(nodes, steps, damping)
-    hubs = hot_keys(edges, ["token"])
-    is_hub = is_hot(["token"], hubs) if hubs else None
+    salts = salts_per_key(edges, ["token"])
     checkpoints = LoopState()
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoints.advance(scores)
         scores = (
-            salted_join(edges, scores.hint("shuffle_hash"), ["token"], "inner", is_hub)
+            salted_join(edges, scores.hint("shuffle_hash"), ["token"], "inner", salts)
             .groupBy(F.expr("target AS token"))
             .agg(F.expr("sum(weight * score) AS score"))
         )

@@ -4,7 +4,8 @@ Points start at their principal components. Each is then pulled towards its near
 and pushed away from random other points, as in Tang et al. (2016), "Visualizing Large-scale and
 High-dimensional Data". A task moves one region of similar tokens many times over, against fixed
 copies of their neighbours elsewhere and of a small sample of the whole map; between such sweeps
-the regions exchange positions.
+the regions exchange positions. The map starts small, where neighbours find each other quickly,
+and is stretched between sweeps until there is room for every point.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailvec.functions.hashing import random_share
-from trailvec.operators.index import build_index, search_index
+from trailvec.operators.index import VectorIndex, build_index, search_index
 from trailvec.operators.linear import principal_components
 from trailvec.operators.ranking import number_rows
 from trailvec.rules import NEIGHBOURS
@@ -29,6 +30,8 @@ LANDMARKS = 4_000
 GRAPH_RECALL = 0.9
 MOVES_PER_SWEEP = 25
 SWEEPS_PER_CHECKPOINT = 6
+START_SCALE = 10
+POINTS_AT_START_SCALE = 1_000
 PUSHES = 5
 MAX_FORCE = 4.0
 
@@ -37,45 +40,56 @@ def neighbour_map(
     model: DataFrame, n: int = NEIGHBOURS, sweeps: int = 12, seed: int = 0
 ) -> DataFrame:
     """Every `token` of one model, with its `rank`, at a point `x`, `y`."""
-    size = model.count()
+    size = max(1, model.count())
     cores = model.sparkSession.sparkContext.defaultParallelism
     regions = max(2, min(cores, size // MIN_REGION_ROWS), math.ceil(size / MAX_REGION_ROWS))
     index = build_index(model, GRAPH_RECALL, n, None, seed)
-    placed = principal_components(model.select("token", "rank", "vector"), 2).join(
-        index.entries.select("token", "cell"), "token", "left"
-    )
-    points = materialize(
-        number_rows(placed, [], ["cell", "token"], "place").selectExpr(
-            "token",
-            "rank",
-            f"int((place - 1) * {regions} DIV {max(1, size)}) AS region",
-            f"coords[0] * {math.sqrt(size)}D AS x",
-            f"coords[1] * {math.sqrt(size)}D AS y",
-        )
-    )
+    points = materialize(_first_points(model, index, regions / size))
     links = materialize(
         search_index(index, index.entries.drop("cell"), ["token"], n, None)
         .join(points, "token")
         .selectExpr("region AS task", "token", "neighbour")
     )
-    watchers = links.groupBy(F.expr("neighbour AS token")).agg(F.expr("collect_set(task) AS tasks"))
     is_landmark = random_share(f"landmark {seed}", "token") * size < LANDMARKS
-    tasks = F.when(is_landmark, F.expr(f"sequence(0, {regions - 1})")).otherwise(
-        F.expr("array_union(array(region), coalesce(tasks, array()))")
-    )
-    state = points.join(watchers, "token", "left")
-    state = state.withColumns({"tasks": tasks, "is_landmark": is_landmark})
+    state = _with_tasks(points.withColumn("is_landmark", is_landmark), links, regions)
+    stretch = max(1, size / POINTS_AT_START_SCALE) ** (1 / (2 * sweeps))
     checkpoints = LoopState()
     for sweep in range(sweeps):
         if sweep and sweep % SWEEPS_PER_CHECKPOINT == 0:
             state = checkpoints.advance(state)
         rates = 1 - (sweep + np.arange(MOVES_PER_SWEEP) / MOVES_PER_SWEEP) / sweeps
-        state = _sweep(state, links, regions, rates, [seed, sweep])
+        state = _sweep(state, links, regions, stretch, rates, [seed, sweep])
     return state.select("token", "rank", "x", "y")
 
 
+def _first_points(model: DataFrame, index: VectorIndex, regions_per_token: float) -> DataFrame:
+    """Tokens at their principal components, in equal regions that keep index cells together."""
+    placed = principal_components(model.select("token", "rank", "vector"), 2)
+    in_cells = placed.join(index.entries.select("token", "cell"), "token", "left")
+    return number_rows(in_cells, [], ["cell", "token"], "place").selectExpr(
+        "token",
+        "rank",
+        f"int((place - 1) * {regions_per_token}D) AS region",
+        f"coords[0] * {START_SCALE} AS x",
+        f"coords[1] * {START_SCALE} AS y",
+    )
+
+
+def _with_tasks(points: DataFrame, links: DataFrame, regions: int) -> DataFrame:
+    """Add the `tasks` that need a point: its own, those that link to it, or all for a landmark."""
+    linking = links.groupBy(F.expr("neighbour AS token")).agg(F.expr("collect_set(task) AS tasks"))
+    nearby = "array_union(array(region), coalesce(tasks, array()))"
+    tasks = F.expr(f"if(is_landmark, sequence(0, {regions - 1}), {nearby})")
+    return points.join(linking, "token", "left").withColumn("tasks", tasks)
+
+
 def _sweep(
-    state: DataFrame, links: DataFrame, regions: int, rates: np.ndarray, seed: list[int]
+    state: DataFrame,
+    links: DataFrame,
+    regions: int,
+    stretch: float,
+    rates: np.ndarray,
+    seed: list[int],
 ) -> DataFrame:
     """Show every point to the `tasks` that need it, and let each move its own region."""
 
@@ -88,7 +102,7 @@ def _sweep(
             pc.index_in(edges[end], points["token"].combine_chunks()).to_numpy()
             for end in ("token", "neighbour")
         )
-        at = points["x"].to_numpy() + 1j * points["y"].to_numpy()
+        at = stretch * (points["x"].to_numpy() + 1j * points["y"].to_numpy())
         for rate in rates:
             others = random.choice(landmarks, (len(own), PUSHES))
             local = random.random(others.shape) < 1 / regions

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trailvec.functions.text import evaluated_once, requested_title
 from trailvec.operators.redirects import article_redirects
-from trailvec.operators.skew import fits_broadcast, join_dimension, measured
+from trailvec.operators.skew import fits_broadcast, join_dimension, join_with_copies, measured
 from trailvec.rules import LOG_DAY, ReaderRules
 
 
@@ -20,12 +20,12 @@ def is_human_view(rules: ReaderRules = ReaderRules()) -> Column:
 
 def is_edit(rules: ReaderRules = ReaderRules()) -> Column:
     """True for a request that opens an edit form."""
-    return F.col("uri_query").contains(rules.edit_pattern)
+    return F.col("uri_query").contains(rules.edit_marker)
 
 
 def has_clean_title(rules: ReaderRules = ReaderRules()) -> Column:
-    """True if `title` holds none of the patterns that mark pages other than articles."""
-    absent = (~F.col("title").contains(pattern) for pattern in rules.title_patterns)
+    """True if `title` holds none of the markers of pages other than articles."""
+    absent = (~F.col("title").contains(marker) for marker in rules.title_markers)
     return reduce(lambda left, right: left & right, absent, F.lit(True))
 
 
@@ -49,13 +49,13 @@ def resolve_redirects(views: DataFrame, redirects: DataFrame) -> DataFrame:
     A name with several redirect rows gives one view for each.
     """
     hops = article_redirects(redirects).withColumnRenamed("source", "raw_title")
-    joined = join_dimension(views, hops, ["lang", "raw_title"], "left")
+    joined = join_with_copies(views, hops, ["lang", "raw_title"], "left")
     return joined.withColumn("title", F.expr("coalesce(target, raw_title)")).drop("target")
 
 
 def attach_item_ids(views: DataFrame, sitelinks: DataFrame) -> DataFrame:
     """Add `id`, the article's item. Views of articles without one are dropped."""
-    return join_dimension(views, sitelinks.select("lang", "title", "id"), ["lang", "title"])
+    return join_with_copies(views, sitelinks.select("lang", "title", "id"), ["lang", "title"])
 
 
 def canonical_pageviews(
@@ -74,7 +74,7 @@ def canonical_pageviews(
         aliases = article_redirects(redirects).selectExpr("lang", "source AS raw_title")
         names = aliases.union(sitelinks.select("lang", "title")).distinct()
         articles = attach_item_ids(resolve_redirects(names, redirects), sitelinks)
-        mapped = join_dimension(views, articles, ["lang", "raw_title"])
+        mapped = join_with_copies(views, articles, ["lang", "raw_title"])
     return mapped.select(*carried, "title", "id")
 
 
@@ -137,7 +137,7 @@ def disambiguation_pages(page_props: DataFrame) -> DataFrame:
 def exclude_disambiguation(
     views: DataFrame, page_props: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Drop the views of disambiguation pages. Each language's article is judged on its own."""
+    """Drop the views of disambiguation pages. Each language's article stands for itself."""
     pages = measured(disambiguation_pages(page_props))
     return join_dimension(views, pages, ["lang", "title"], "left_anti", sample_from=sample_from)
 

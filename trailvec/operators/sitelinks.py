@@ -35,7 +35,7 @@ def items_to_titles(searches: DataFrame, sitelinks: DataFrame) -> DataFrame:
 
 def excluded_articles(sitelinks: DataFrame, page_props: DataFrame) -> DataFrame:
     """The mapped articles that never enter a corpus, with one flag for each reason."""
-    word, colon = ReaderRules.title_patterns
+    word, colon = ReaderRules.title_markers
     marked = disambiguation_pages(page_props).withColumn("marked", F.lit(True))
     return (
         sitelinks.select("lang", "title")

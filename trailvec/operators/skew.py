@@ -1,5 +1,7 @@
 """Joins that hold up when one key, such as the front page or a gateway, has most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,10 +9,14 @@ from pyspark.sql import functions as F
 
 from trailvec.sources.scratch import materialize
 
+# A key is hot from this many rows on, as estimated from a sample. Only the hottest are salted;
+# any other key then holds less than 0.02% of the rows.
 SAMPLE_SHARE = 0.01
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 5_000
-MIN_SALTS = 32
+
+# The numbers of salts are powers of this, so that few lists of keys need to be tested.
+SALT_STEP = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within `spark.sql.autoBroadcastJoinThreshold`, so Spark broadcasts it."""
+    """Whether the size of `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -33,33 +39,40 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with the most rows, judged from a sample.
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a row's key should be split: 1 unless it is hot. None if no key is.
 
-    The list only decides which way a row takes, never whether it is kept.
+    This only decides which way a row takes, never whether it is kept.
     """
-    counts = rows.sample(SAMPLE_SHARE, 0).selectExpr(f"{_hash(keys)} AS key").groupBy("key").count()
-    hot = counts.where(f"count >= {HOT_ROWS * SAMPLE_SHARE}").orderBy(F.desc("count"), "key")
-    return [row.key for row in hot.limit(MAX_HOT_KEYS).collect()]
-
-
-def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
-    """True for the rows whose key is in a non-empty result of `hot_keys`."""
-    return F.expr(f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})")
+    key = f"xxhash64({', '.join(f'CAST(`{name}` AS string)' for name in keys)})"
+    hottest = (
+        rows.sample(SAMPLE_SHARE, 0)
+        .groupBy(F.expr(f"{key} AS key"))
+        .agg(F.expr(f"count(*) / {HOT_ROWS * SAMPLE_SHARE}D AS heat"))
+        .where("heat >= 1")
+        .orderBy(F.desc("heat"), "key")
+        .limit(MAX_HOT_KEYS)
+    )
+    enough = 4 * shuffle_partitions(rows.sparkSession)
+    tiers = defaultdict(list)
+    for row in hottest.collect():
+        salts = SALT_STEP ** (1 + round(math.log(row.heat, SALT_STEP)))
+        tiers[min(salts, enough)].append(f"{row.key}L")
+    cases = (f"WHEN {key} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in tiers.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if tiers else None
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, hot: Column | None
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, salts: Column | None
 ) -> DataFrame:
-    """A shuffle join that spreads the facts for which `hot` holds over all partitions."""
-    if hot is None:
+    """A shuffle join that splits each key's facts as `salts_per_key` has advised."""
+    if salts is None:
         return facts.join(dimension, list(on), how)
-    salts = max(MIN_SALTS, shuffle_partitions(facts.sparkSession))
     # The partition number spreads even exact copies, and stays the same when a task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
+        facts.withColumn("_salt", F.when(salts > 1, salt).otherwise(0))
         .join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how)
         .drop("_salt")
     )
@@ -76,22 +89,33 @@ def join_dimension(
 ) -> DataFrame:
     """Join skewed facts to a table with few rows per key: inner, left, semi or anti.
 
-    A dimension within the session's broadcast limit is left to Spark to broadcast. Beyond the
-    limit both sides are shuffled and the hot keys are salted. They are looked for in
-    `sample_from` where a table with the same keys is cheaper to read than the facts.
+    A dimension within the session's broadcast limit is broadcast. Beyond the limit both sides are
+    shuffled and the hot keys are salted. They are looked for in `sample_from` where a table with
+    the same keys is cheaper to read than the facts.
+    """
+    keys = list(on)
+    if nulls_equal:
+        if how not in ("left_semi", "left_anti"):
+            raise ValueError("null keys can only be matched in semi and anti joins")
+        keys, key = ["_key"], F.struct(*on).alias("_key")
+        facts, dimension = facts.select("*", key), dimension.select("*", key)
+    if fits_broadcast(dimension):
+        joined = facts.join(F.broadcast(dimension), keys, how)
+    else:
+        salts = salts_per_key(facts if sample_from is None else sample_from, on)
+        joined = salted_join(facts, dimension, keys, how, salts)
+    return joined.drop("_key") if nulls_equal else joined
+
+
+def join_with_copies(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As `join_dimension`, inner or left, for a table in which a row may come any number of times.
+
+    Copies are counted before a shuffle and multiplied out again after it.
     """
-    hot = None
-    if not fits_broadcast(dimension):
-        found = hot_keys(facts if sample_from is None else sample_from, on)
-        hot = is_hot(on, found) if found else None
-    if not nulls_equal:
-        return salted_join(facts, dimension, on, how, hot)
-    if how not in ("left_semi", "left_anti"):
-        raise ValueError("null keys can only be matched in semi and anti joins")
-    key = F.struct(*on)
-    keyed = facts.withColumn("_key", key), dimension.withColumn("_key", key)
-    return salted_join(*keyed, ["_key"], how, hot).drop("_key")
-
-
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'CAST(`{key}` AS string)' for key in keys)})"
+    if fits_broadcast(dimension):
+        return join_dimension(facts, dimension, on, how)
+    counted = dimension.groupBy(*dimension.columns).agg(F.expr("count(*) AS _copies"))
+    each_copy = F.expr("explode(sequence(1, coalesce(_copies, 1)))")
+    return join_dimension(facts, counted, on, how).withColumn("_copies", each_copy).drop("_copies")

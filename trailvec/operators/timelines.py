@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailvec.functions.times import seconds_between, time_slot
 from trailvec.operators.ranking import running_sum, top_per_group, with_previous, with_slice
-from trailvec.operators.skew import hot_keys, is_hot
+from trailvec.operators.skew import salts_per_key
 from trailvec.rules import CLIENT, VIEW_ORDER, SessionRules
 
 SLICE_SECONDS = 30
@@ -39,10 +39,10 @@ def along_timelines(
     """
     timed = views.where("ts IS NOT NULL").select(*keys, *order)
     rise = None if starts is None else (F.isnull("previous") | starts).cast("long")
-    hot = hot_keys(timed, keys)
-    if not hot:
+    salts = salts_per_key(timed, keys)
+    if salts is None:
         return summarize(_link_whole(timed, keys, order, rise))
-    busy = is_hot(keys, hot)
+    busy = salts > 1
     ordinary = summarize(_link_whole(timed.where(~busy), keys, order, rise))
     return ordinary.unionByName(summarize(_link_sliced(timed.where(busy), keys, order, rise)))
 

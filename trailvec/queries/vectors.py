@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailvec.functions.text import underscored
+from trailvec.functions.text import spaced, underscored
 from trailvec.operators import (
     clustering,
     comparison,
@@ -21,7 +21,7 @@ from trailvec.plans import models
 from trailvec.rules import ALL_LANGUAGES
 from trailvec.sources import text
 from trailvec.sources.index_files import read_index
-from trailvec.sources.scratch import scratch_folder
+from trailvec.sources.scratch import materialize, scratch_folder
 from trailvec.sources.tables import MODEL_WIDTH, read_language, read_table
 
 
@@ -177,6 +177,13 @@ def neighbour_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.neighbour_map(item_model(spark, data_dir))
 
 
+def title_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English model on a labelled nonlinear map, made from its 20 principal components."""
+    reduced = linear.principal_components(read_language(spark, data_dir, "token_vectors", "en"))
+    points = layout.neighbour_map(materialize(reduced.withColumnRenamed("coords", "vector")))
+    return points.select("token", spaced("token").alias("label"), "rank", "x", "y")
+
+
 def _archived_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = vector_text.parse_lines(read_table(spark, data_dir, "vector_lines"))
     comparable = (F.col("lang") == ALL_LANGUAGES) & (F.col("width") == MODEL_WIDTH)

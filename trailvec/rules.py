@@ -28,11 +28,11 @@ CLOSE = 0.7
 
 @dataclass(frozen=True)
 class ReaderRules:
-    """Which requests count as a reader's view of an article."""
+    """Which requests count as a reader's view of an article. Markers are plain substrings."""
 
     site_class: str = "encyclopedia"
-    edit_pattern: str = "action=edit"
-    title_patterns: tuple[str, ...] = ("disambig", ":")
+    edit_marker: str = "action=edit"
+    title_markers: tuple[str, ...] = ("disambig", ":")
     min_readers: int = 50
     min_views: int = 2
     max_views: int = 1000

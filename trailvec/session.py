@@ -1,22 +1,25 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster and their output easier to read.
-DEFAULTS = {
-    "spark.app.name": "trailvec",
+# These can only be given when Spark starts.
+AT_START = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one. The cluster's settings and `settings` beat `DEFAULTS`."""
-    conf = SparkConf()
+    """The running session, or a new one with these further settings."""
+    spark = SparkSession.builder.config(map=AT_START | (settings or {})).getOrCreate()
     for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).config(map=settings or {}).getOrCreate()
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -31,6 +31,7 @@ class MergedTable:
         self._partition = partition
         self._rows = f"{path}/rows"
         self._staged = f"{path}/staged"
+        self._note = f"{self._staged}/_change.json"
         self._done = f"{path}/done"
 
     def read(self) -> DataFrame:
@@ -60,8 +61,7 @@ class MergedTable:
         partitions, rows = change
         files.replace_table(rows.select(*stored.columns), self._staged)
         note = {"name": name, "partitions": sorted(map(str, partitions))}
-        files.write_note(self._spark, f"{self._staged}/_change.json", json.dumps(note))
-        files.write_note(self._spark, f"{self._staged}/_READY")
+        files.write_note(self._spark, self._note, json.dumps(note))
         self._finish_staged_change()
 
     def upsert(
@@ -82,9 +82,13 @@ class MergedTable:
         files.replace_partitions(rows, self._rows, [self._partition])
 
     def _finish_staged_change(self) -> None:
-        if not files.exists(self._spark, f"{self._staged}/_READY"):
+        if not files.exists(self._spark, self._note):
+            return
+        try:
+            note = json.loads(files.read_note(self._spark, self._note))
+        except json.JSONDecodeError:
+            # The run stopped while writing the note, before it touched the table.
             return
-        note = json.loads(files.read_note(self._spark, f"{self._staged}/_change.json"))
         marker = f"{self._done}/{note['name']}"
         if not files.exists(self._spark, marker):
             partitions = [[value] for value in note["partitions"]]

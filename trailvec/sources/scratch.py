@@ -50,10 +50,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table, and return that in its own or another session."""
-    spark = reader or rows.sparkSession
-    return _store(rows, scratch_folder(spark), spark)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that."""
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 class LoopState:
@@ -65,7 +64,7 @@ class LoopState:
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state and remove the one before."""
         folder = scratch_folder(rows.sparkSession)
-        stored = _store(rows, folder, rows.sparkSession)
+        stored = _store(rows, folder)
         if self._folder:
             system, location = locate(rows.sparkSession, self._folder)
             system.delete(location, True)
@@ -73,6 +72,6 @@ class LoopState:
         return stored
 
 
-def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,7 @@ from trailvec.operators.ranking import top_per_group
 from trailvec.rules import CLIENT, ReaderRules, TrainingSettings
 from trailvec.sources.merged_table import MergedTable, key_bucket
 from trailvec.sources.scratch import materialize
-from trailvec.streaming.job import StreamJob
+from trailvec.streaming.job import StreamJob, track_groups
 
 BUCKETS = 16
 
@@ -40,18 +40,15 @@ class HourlyTraffic(StreamJob):
         self._table = MergedTable(spark, f"{path}/hours", schema, "day")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.where("ts IS NOT NULL")
-            .select(
-                fingerprint(*arrivals.columns).alias("request"),
-                utc_hour("ts").alias("hour_start"),
-                F.expr("normalized_host.project AS lang"),
-                is_human_view().alias("is_view"),
-                is_edit().alias("is_edit"),
-            )
-            .dropDuplicates(["request"])
-            .drop("request")
+        request = (
+            fingerprint(*arrivals.columns).alias("request"),
+            utc_hour("ts").alias("hour_start"),
+            F.expr("normalized_host.project AS lang"),
+            is_human_view().alias("is_view"),
+            is_edit().alias("is_edit"),
         )
+        requests = track_groups(arrivals.where("ts IS NOT NULL"), request)
+        return requests.where("is_new").drop("request", "is_new")
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
         counts = batch.groupBy("hour_start", "lang", utc_day("hour_start").alias("day")).agg(
@@ -117,13 +114,13 @@ class ItemReaders(StreamJob):
         self._min_readers = min_readers
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        visits = arrivals.select("id", fingerprint(*CLIENT).alias("client"), "ts")
-        newcomers = visits.drop("ts").dropDuplicates().selectExpr("id", "1L AS n_clients")
-        both = visits.where("ts IS NOT NULL").unionByName(newcomers, allowMissingColumns=True)
-        return both.withColumn("bucket", key_bucket(["id"], BUCKETS))
+        visitor = ("id", fingerprint(*CLIENT).alias("client"))
+        return track_groups(arrivals, visitor, F.expr("min(ts) AS ts")).withColumns(
+            {"n_clients": F.expr("bigint(is_new)"), "bucket": key_bucket(["id"], BUCKETS)}
+        )
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.upsert(str(batch_no), batch, self._combine)
+        self._table.upsert(str(batch_no), materialize(batch), self._combine)
 
     def _combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         counts = (

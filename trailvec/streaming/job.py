@@ -1,15 +1,42 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailvec.sources.files import is_file
-from trailvec.sources.scratch import materialize, scratch_scope
+from trailvec.sources.scratch import scratch_scope
 from trailvec.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 64 << 30
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def track_groups(stream: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """The groups that each batch touches, with running `measures` and whether a group `is_new`.
+
+    Unlike `dropDuplicates`, an aggregate merges repeats within each task before the shuffle, so
+    it does not matter how often one row comes. A batch keeps its time when it runs again.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+    return stamped.groupBy(*keys).agg(is_new, *measures)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state out of the heap, unless set otherwise."""
+    with ExitStack() as undo:
+        if spark.conf.get(_STATE_STORE, None) is None:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+            undo.callback(spark.conf.unset, _STATE_STORE)
+        yield
+
 
 class StreamJob(ABC):
     """Takes the Parquet files that arrive in a folder into the tables under `path`.
@@ -23,10 +50,6 @@ class StreamJob(ABC):
     source_table: str
     fixed_tables: tuple[str, ...] = ()
 
-    # Whether `take_in` may read a batch more or less than once. Spark's state has to see a batch
-    # exactly once, so it is then stored first.
-    rereads_batches = True
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -37,7 +60,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring the job's tables up to date with one batch of prepared rows."""
+        """Bring the job's tables up to date with one batch of prepared rows.
+
+        If `prepare` keeps state, this must read the batch exactly once, even if it has seen it.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,13 +80,15 @@ class StreamJob(ABC):
             # A stream reads a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
-        query = (
-            self.prepare(reader.parquet(source))
-            .writeStream.foreachBatch(self._on_batch)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
+        with _state_on_disk(self.spark):
+            query = (
+                self.prepare(reader.parquet(source))
+                .writeStream.outputMode("update")
+                .foreachBatch(self._on_batch)
+                .option("checkpointLocation", f"{self.path}/checkpoint")
+                .trigger(availableNow=True)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
@@ -69,5 +97,4 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
-            rows = materialize(batch, self.spark) if self.rereads_batches else batch
-            self.take_in(rows, batch_no)
+            self.take_in(batch, batch_no)

@@ -21,7 +21,6 @@ class CanonicalViews(StreamJob):
 
     source_table = "request_log"
     fixed_tables = ("redirects", "sitelinks")
-    rereads_batches = False
 
     def __init__(
         self, spark: SparkSession, path: str, redirects: DataFrame, sitelinks: DataFrame

@@ -32,7 +32,6 @@ class ReadingSessions(StreamJob):
     """
 
     source_table = "article_views"
-    rereads_batches = False
 
     def __init__(
         self, spark: SparkSession, path: str, rules: SessionRules = SessionRules()
