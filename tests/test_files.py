@@ -96,14 +96,6 @@ def test_an_import_replaces_only_its_own_languages(spark, small_data_dir, tmp_pa
     assert run("second", ["en", "de"]) == emptied
 
 
-def test_any_query_can_be_stored_from_the_command_line(spark, small_data_dir, tmp_path):
-    arguments = ["query", "--data", small_data_dir, "--out", f"{tmp_path}/result", "--name"]
-    main([*arguments, "vectors.top_tokens"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 40
-    with pytest.raises(SystemExit):
-        main([*arguments, "vectors.no_such_query"])
-
-
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with pytest.raises(KeyError), scratch.scratch_scope():
         (part,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()

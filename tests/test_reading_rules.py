@@ -72,7 +72,8 @@ def test_any_edit_request_removes_a_client_unless_it_has_a_null_field(table):
 def test_an_item_needs_fifty_distinct_clients(table):
     views = [view("Few", client=str(number)) for number in range(49)]
     views += [view("Enough", client=str(number)) for number in range(50)] + [view("Reloaded")] * 60
-    kept = pageviews.keep_supported_items(table("article_views", views))
+    views = table("article_views", views)
+    kept = pageviews.keep_supported_items(views, pageviews.supported_items(views))
     assert rows(kept, "title") == ["Enough"] * 50
 
 

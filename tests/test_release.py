@@ -70,10 +70,10 @@ def test_text_and_binary_models_agree(release):
     assert np.allclose(numbers, [vector for _, _, vector in binary], rtol=0, atol=1e-6)
 
 
-def test_a_whole_release_lists_rare_tokens_without_vectors(spark, data_dir):
-    listing = releases.build_release(spark, data_dir).collect()
+def test_a_whole_release_lists_rare_tokens_without_vectors(spark, any_data_dir):
+    listing = releases.build_release(spark, any_data_dir).collect()
     for lang, sql in (("all", releases_sql.ITEM_CORPUS_SQL), ("en", releases_sql.TITLE_CORPUS_SQL)):
-        lines = [line.split(" ") for line in release_corpus(data_dir, sql)]
+        lines = [line.split(" ") for line in release_corpus(any_data_dir, sql)]
         frequent = brute_force.frequent_tokens(lines)
         for dim in releases.RELEASE_DIMS:
             model = {row.token: row for row in listing if (row.lang, row.dim) == (lang, dim)}

@@ -10,6 +10,7 @@ from trailvec.functions.text import evaluated_once, requested_title
 from trailvec.operators.redirects import article_redirects
 from trailvec.operators.skew import fits_broadcast, join_dimension, join_with_copies, measured
 from trailvec.rules import LOG_DAY, ReaderRules
+from trailvec.sources.scratch import materialize
 
 
 def is_human_view(rules: ReaderRules = ReaderRules()) -> Column:
@@ -54,8 +55,11 @@ def resolve_redirects(views: DataFrame, redirects: DataFrame) -> DataFrame:
 
 
 def attach_item_ids(views: DataFrame, sitelinks: DataFrame) -> DataFrame:
-    """Add `id`, the article's item. Views of articles without one are dropped."""
-    return join_with_copies(views, sitelinks.select("lang", "title", "id"), ["lang", "title"])
+    """Add the article's item, `id`, and whatever else `sitelinks` knows of it.
+
+    Views of articles without an item are dropped.
+    """
+    return join_with_copies(views, sitelinks, ["lang", "title"])
 
 
 def canonical_pageviews(
@@ -75,7 +79,7 @@ def canonical_pageviews(
         names = aliases.union(sitelinks.select("lang", "title")).distinct()
         articles = attach_item_ids(resolve_redirects(names, redirects), sitelinks)
         mapped = join_with_copies(views, articles, ["lang", "raw_title"])
-    return mapped.select(*carried, "title", "id")
+    return mapped.select(*carried, "title", *sitelinks.drop("lang", "title").columns)
 
 
 def editor_clients(requests: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:
@@ -123,9 +127,9 @@ def supported_items(views: DataFrame, rules: ReaderRules = ReaderRules()) -> Dat
     return measured(clients_per_item(views, rules).where("supported").select("id"))
 
 
-def keep_supported_items(views: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:
-    """Drop the views of items with too few readers."""
-    return join_dimension(views, supported_items(views, rules), ["id"], "left_semi")
+def keep_supported_items(views: DataFrame, supported: DataFrame) -> DataFrame:
+    """Keep the views of the items in `supported_items`."""
+    return join_dimension(views, supported, ["id"], "left_semi").select(*views.columns)
 
 
 def disambiguation_pages(page_props: DataFrame) -> DataFrame:
@@ -134,12 +138,19 @@ def disambiguation_pages(page_props: DataFrame) -> DataFrame:
     return marked.selectExpr("lang", "page_title AS title").dropna().distinct()
 
 
-def exclude_disambiguation(
-    views: DataFrame, page_props: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Drop the views of disambiguation pages. Each language's article stands for itself."""
-    pages = measured(disambiguation_pages(page_props))
-    return join_dimension(views, pages, ["lang", "title"], "left_anti", sample_from=sample_from)
+def mark_disambiguation(articles: DataFrame, page_props: DataFrame) -> DataFrame:
+    """Add `is_ambiguous` to rows with a `lang` and `title`. Each language stands for itself.
+
+    Marking the sitelinks, which hand the mark on to the views, saves a join of all views.
+    """
+    pages = measured(disambiguation_pages(page_props).withColumn("is_ambiguous", F.lit(True)))
+    marked = join_dimension(articles, pages, ["lang", "title"], "left")
+    return marked.selectExpr(*articles.columns, "is_ambiguous IS TRUE AS is_ambiguous")
+
+
+def exclude_disambiguation(marked: DataFrame) -> DataFrame:
+    """Drop the views that carry the mark of a disambiguation page."""
+    return marked.where("NOT is_ambiguous").drop("is_ambiguous")
 
 
 def filter_titles(views: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:
@@ -147,13 +158,13 @@ def filter_titles(views: DataFrame, rules: ReaderRules = ReaderRules()) -> DataF
     return views.where(has_clean_title(rules))
 
 
-def publishable_views(
-    views: DataFrame, page_props: DataFrame, rules: ReaderRules = ReaderRules()
-) -> DataFrame:
-    """The views of real articles whose item has enough readers. `views` is read more than once.
+def publishable_views(marked: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:
+    """Of views with `is_ambiguous`, those of real articles whose item has enough readers.
 
-    Readers are counted before any page is excluded. The bounds on a client's number of views
-    come after this, in `trailvec.operators.histories`.
+    Readers are counted before any page is excluded, so the views are read twice. The bounds on a
+    client's number of views come after this, in `trailvec.operators.histories`.
     """
-    articles = exclude_disambiguation(keep_supported_items(views, rules), page_props, views)
-    return filter_titles(articles, rules).select(*views.columns)
+    supported = supported_items(marked, rules)
+    kept = keep_supported_items(filter_titles(exclude_disambiguation(marked), rules), supported)
+    # The bounds read the result twice, and should not have to repeat a shuffle for that.
+    return kept if fits_broadcast(supported) else materialize(kept)

@@ -13,6 +13,7 @@ from trailvec.functions.times import seconds_between, time_slot
 from trailvec.operators.ranking import running_sum, top_per_group, with_previous, with_slice
 from trailvec.operators.skew import salts_per_key
 from trailvec.rules import CLIENT, VIEW_ORDER, SessionRules
+from trailvec.sources.scratch import materialize
 
 SLICE_SECONDS = 30
 
@@ -59,7 +60,7 @@ def _link_whole(
 def _link_sliced(
     views: DataFrame, keys: Sequence[str], order: Sequence[str], rise: Column | None
 ) -> DataFrame:
-    distinct = views.groupBy(*keys, *order).agg(F.expr("count(*) AS copies"))
+    distinct = materialize(views.groupBy(*keys, *order).agg(F.expr("count(*) AS copies")))
     linked = with_previous(with_slice(distinct, keys, time_slot("ts", SLICE_SECONDS)), order)
     numbered = linked if rise is None else running_sum(linked, order, rise, "stretch")
     return numbered.drop("_slice")

@@ -170,23 +170,24 @@ def _view_stages(
     rules: ReaderRules,
 ) -> DataFrame:
     editors = measured(pageviews.editor_clients(requests, rules))
-    views = pageviews.canonical_pageviews(requests, redirects, sitelinks, rules)
+    articles = measured(pageviews.mark_disambiguation(sitelinks, page_props))
+    views = pageviews.canonical_pageviews(requests, redirects, articles, rules)
     views = materialize(
-        join_dimension(views, editors, rules.client, "left", sample_from=requests).selectExpr(
-            *rules.client, "lang", "title", "id", "n_edit_requests IS NOT NULL AS by_editor"
+        join_dimension(views, editors, rules.client, "left", sample_from=requests).select(
+            *rules.client,
+            "id",
+            "is_ambiguous",
+            pageviews.has_clean_title(rules).alias("is_clean"),
+            F.isnotnull("n_edit_requests").alias("by_editor"),
         )
     )
     items = pageviews.supported_items(views.where("NOT by_editor"), rules)
-    pages = measured(pageviews.disambiguation_pages(page_props))
-    flagged = views
-    for table, flag in ((items, "supported"), (pages, "ambiguous")):
-        flags = table.withColumn(flag, F.lit(True))
-        flagged = join_dimension(flagged, flags, table.columns, "left", sample_from=views)
+    flagged = join_dimension(views, items.withColumn("supported", F.lit(True)), ["id"], "left")
     passed = (
         F.when(F.col("by_editor"), _stage("mapped"))
         .when(F.isnull("supported"), _stage("readers"))
-        .when(F.col("ambiguous"), _stage("supported"))
-        .when(~pageviews.has_clean_title(rules), _stage("unambiguous"))
+        .when(F.col("is_ambiguous"), _stage("supported"))
+        .when(~F.col("is_clean"), _stage("unambiguous"))
         .otherwise(_stage("clean_titles"))
     )
     return flagged.select(*rules.client, _stage("mapped").alias("entered"), passed.alias("passed"))

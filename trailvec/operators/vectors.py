@@ -52,8 +52,9 @@ def article_vectors(item_model: DataFrame, sitelinks: DataFrame) -> DataFrame:
     articles = (
         join_dimension(sitelinks, items.drop("vector"), ["id"])
         .groupBy("lang", "title")
-        .agg(F.expr("min(item_rank) AS item_rank"))
+        .agg(F.expr("min(struct(item_rank, id)) AS item"))
+        .select("lang", "title", "item.*")
     )
     ranked = number_rows(articles, ["lang"], ["item_rank", "title"], "rank")
-    with_vectors = join_dimension(ranked, items, ["item_rank"])
+    with_vectors = join_dimension(ranked, items.drop("item_rank"), ["id"])
     return with_vectors.select("lang", "title", "id", "rank", "vector")

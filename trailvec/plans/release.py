@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trailvec.functions.text import line_tokens
 from trailvec.operators import histories, pageviews, sessions, training
 from trailvec.operators.corpus import count_tokens
+from trailvec.operators.skew import measured
 from trailvec.rules import ReaderRules, SessionRules, TrainingSettings
 from trailvec.sources.release import Release
 from trailvec.sources.scratch import materialize, scratch_scope
@@ -42,8 +43,9 @@ def _publishable_views(
     page_props: DataFrame,
     rules: ReaderRules,
 ) -> DataFrame:
-    readers = materialize(pageviews.reader_pageviews(requests, redirects, sitelinks, rules))
-    return pageviews.publishable_views(readers, page_props, rules)
+    articles = measured(pageviews.mark_disambiguation(sitelinks, page_props))
+    readers = materialize(pageviews.reader_pageviews(requests, redirects, articles, rules))
+    return pageviews.publishable_views(readers, rules)
 
 
 @scratch_scope()

@@ -17,7 +17,8 @@ def client_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_view_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anonymous, encoded histories from views that are already mapped, when the log is gone."""
     views = read_table(spark, data_dir, "article_views")
-    cleaned = pageviews.publishable_views(views, read_table(spark, data_dir, "page_props"))
+    marked = pageviews.mark_disambiguation(views, read_table(spark, data_dir, "page_props"))
+    cleaned = pageviews.publishable_views(marked)
     return histories.encode_histories(histories.client_histories(cleaned))
 
 

@@ -13,8 +13,13 @@ from trailvec.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 64 << 30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap, so it is kept on disk unless set otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def track_groups(stream: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
@@ -29,12 +34,13 @@ def track_groups(stream: DataFrame, keys: Sequence[Column | str], *measures: Col
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep their state out of the heap, unless set otherwise."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Applies `STATE_DEFAULTS` to the streams that start inside the block."""
     with ExitStack() as undo:
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
-            undo.callback(spark.conf.unset, _STATE_STORE)
+        for name, value in STATE_DEFAULTS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
         yield
 
 
@@ -80,7 +86,7 @@ class StreamJob(ABC):
             # A stream reads a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = source.rpartition("/")
             source = f"{folder}{slash}{{{name}}}"
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             query = (
                 self.prepare(reader.parquet(source))
                 .writeStream.outputMode("update")
