@@ -69,6 +69,28 @@ def test_a_stream_survives_a_stop_and_rows_in_any_order(spark, awkward_data_dir,
     assert_same_rows(start().read().toArrow(), run_sql(awkward_data_dir, STREAMS[kind]))
 
 
+def test_an_editor_is_hidden_at_once_and_removed_when_the_run_ends(spark, tmp_path):
+    def request(client, query=""):
+        host = ("en", "encyclopedia")
+        return 2024, 2, 27, at(0), client, "ua", "-", host, "/wiki/A", query, True, "text", "user"
+
+    def stored_clients():
+        return rows(spark.read.parquet(f"{tmp_path}/out/views/rows"), "client_ip")
+
+    redirects = spark.createDataFrame([], SCHEMAS["redirects"])
+    sitelinks = spark.createDataFrame([("Q1", "en", "A")], SCHEMAS["sitelinks"])
+    job = ReaderViews(spark, f"{tmp_path}/out", redirects.coalesce(1), sitelinks.coalesce(1))
+    job.catch_up(write_part(tmp_path, "request_log", 0, [request("editor")]))
+    later = [request("editor", "?action=edit"), request("reader")]
+    source = write_part(tmp_path, "request_log", 1, later)
+    with stopping(ReaderViews, "finish_run"):
+        job.catch_up(source)
+    assert rows(job.read(), "client_ip") == ["reader"]
+    assert stored_clients() == ["editor", "reader"]
+    job.catch_up(source)
+    assert stored_clients() == ["reader"]
+
+
 def test_late_views_join_split_and_spoil_published_sessions(spark, tmp_path):
     job = ReadingSessions(spark, str(tmp_path / "out"))
     steps = [

@@ -13,7 +13,7 @@ from tests.support import rows, run_sql
 from trailvec.cli import main
 from trailvec.plans import release as stages
 from trailvec.queries import releases, releases_sql
-from trailvec.queries.traffic import RELEASE_DAYS
+from trailvec.queries.current import RELEASE_DAYS, RELEASE_DIMS
 from trailvec.rules import ReaderRules, TrainingSettings
 from trailvec.sources.files import IncompleteOutput
 from trailvec.sources.release import Release
@@ -75,7 +75,7 @@ def test_a_whole_release_lists_rare_tokens_without_vectors(spark, any_data_dir):
     for lang, sql in (("all", releases_sql.ITEM_CORPUS_SQL), ("en", releases_sql.TITLE_CORPUS_SQL)):
         lines = [line.split(" ") for line in release_corpus(any_data_dir, sql)]
         frequent = brute_force.frequent_tokens(lines)
-        for dim in releases.RELEASE_DIMS:
+        for dim in RELEASE_DIMS:
             model = {row.token: row for row in listing if (row.lang, row.dim) == (lang, dim)}
             counts = {token: row.n for token, row in model.items()}
             assert counts == brute_force.frequent_tokens(lines, 1)

@@ -13,6 +13,7 @@ from trailvec.functions.scoring import best_matches
 from trailvec.operators import index, neighbours
 from trailvec.operators.recommendations import similar_titles
 from trailvec.queries import vectors, vectors_sql
+from trailvec.queries.current import item_model
 from trailvec.sources.files import IncompleteOutput
 from trailvec.sources.index_files import read_index
 
@@ -127,7 +128,7 @@ def test_searches_from_a_stored_index(spark, any_data_dir):
 
 
 def test_a_search_looks_into_only_some_cells(spark, data_dir):
-    built = index.build_index(vectors.item_model(spark, data_dir))
+    built = index.build_index(item_model(spark, data_dir))
     assert built.probes <= len(built.centres) / 2
 
 

@@ -74,6 +74,7 @@ OPTIONS = {
     "min-score": {"type": float, "default": None, "help": "the cosine that they must exceed"},
     "table": {"choices": list(DAILY_TABLES), "help": "the table to keep"},
     "job": {"choices": list(STREAM_JOBS), "help": "the job to run"},
+    "files-per-batch": {"type": int, "default": None, "help": "all that have arrived by default"},
     "name": {"help": "a function in trailvec.queries, such as traffic.request_funnel"},
 }
 
@@ -240,12 +241,13 @@ def take_in(spark: SparkSession, args: Namespace) -> None:
     table.take_in(read_table(spark, args.data, "article_views"), args.day)
 
 
-@command("job data out")
+@command("job data out files-per-batch")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take in the files that have arrived in a data folder since the job's last run."""
     kind = STREAM_JOBS[args.job]
     fixed = (read_table(spark, args.data, table) for table in kind.fixed_tables)
-    kind(spark, args.out, *fixed).catch_up(table_path(args.data, kind.source_table))
+    source = table_path(args.data, kind.source_table)
+    kind(spark, args.out, *fixed).catch_up(source, args.files_per_batch)
 
 
 @command("name data", "out")

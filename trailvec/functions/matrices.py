@@ -28,9 +28,8 @@ def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The matrix that `pack` turned into this column."""
     if not len(packed):
         return np.zeros((0, width), np.float32)
-    fixed = pa.chunked_array(packed if isinstance(packed, pa.ChunkedArray) else [packed])
-    fixed = fixed.cast(pa.binary(4 * width)).combine_chunks()
-    numbers = np.frombuffer(
-        fixed.buffers()[1], np.float32, len(fixed) * width, 4 * width * fixed.offset
-    )
-    return numbers.reshape(-1, width)
+    fixed = packed.cast(pa.binary(4 * width))
+    if isinstance(fixed, pa.ChunkedArray):
+        fixed = fixed.combine_chunks()
+    data = fixed.buffers()[1].slice(4 * width * fixed.offset, 4 * width * len(fixed))
+    return np.frombuffer(data, np.float32).reshape(-1, width)

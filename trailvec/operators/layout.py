@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from trailvec.functions.hashing import random_share
 from trailvec.operators.index import VectorIndex, build_index, search_index
 from trailvec.operators.linear import principal_components
-from trailvec.operators.ranking import number_rows
 from trailvec.rules import NEIGHBOURS
 from trailvec.sources.scratch import LoopState, materialize
 
@@ -44,7 +43,7 @@ def neighbour_map(
     cores = model.sparkSession.sparkContext.defaultParallelism
     regions = max(2, min(cores, size // MIN_REGION_ROWS), math.ceil(size / MAX_REGION_ROWS))
     index = build_index(model, GRAPH_RECALL, n, None, seed)
-    points = materialize(_first_points(model, index, regions / size))
+    points = materialize(_first_points(model, index, regions))
     links = materialize(
         search_index(index, index.entries.drop("cell"), ["token"], n, None)
         .join(points, "token")
@@ -62,14 +61,14 @@ def neighbour_map(
     return state.select("token", "rank", "x", "y")
 
 
-def _first_points(model: DataFrame, index: VectorIndex, regions_per_token: float) -> DataFrame:
+def _first_points(model: DataFrame, index: VectorIndex, regions: int) -> DataFrame:
     """Tokens at their principal components, in equal regions that keep index cells together."""
     placed = principal_components(model.select("token", "rank", "vector"), 2)
     in_cells = placed.join(index.entries.select("token", "cell"), "token", "left")
-    return number_rows(in_cells, [], ["cell", "token"], "place").selectExpr(
+    return in_cells.repartitionByRange(regions, "cell", "token").selectExpr(
         "token",
         "rank",
-        f"int((place - 1) * {regions_per_token}D) AS region",
+        "spark_partition_id() AS region",
         f"coords[0] * {START_SCALE} AS x",
         f"coords[1] * {START_SCALE} AS y",
     )

@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 def number_parts(rows: DataFrame, keys: Sequence[str], part: Column, name: str) -> DataFrame:
     """Number the rows of each group from 1 in the order in which they already lie.
 
-    `part` orders a group's stretches, each of which lies unbroken in one partition.
+    `part` orders a group's stretches, each of which lies unbroken in one partition. Only the
+    sizes of a group's stretches meet in one task.
     """
     placed = materialize(rows.withColumns({"_part": part, "_row": F.monotonically_increasing_id()}))
     rows_so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy("_part"))

@@ -16,7 +16,8 @@ def select_corpora(histories: DataFrame, langs: Sequence[str]) -> DataFrame:
     """One history per client and named corpus, `lang`, with the requests that belong in it."""
     lang = F.col("lang")
     belongs = F.filter("requests", lambda request: (lang == ALL_LANGUAGES) | (lang == request.lang))
-    copies = histories.withColumn("lang", F.explode(F.lit(list(langs))))
+    read_in = F.array_append(F.col("requests.lang"), ALL_LANGUAGES)
+    copies = histories.withColumn("lang", F.explode(F.array_intersect(read_in, F.lit(list(langs)))))
     return copies.withColumn("requests", belongs)
 
 

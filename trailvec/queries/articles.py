@@ -1,21 +1,17 @@
 """Queries on the tables that describe articles and items."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.operators import entities, redirects, sitelinks
 from trailvec.plans import dimensions
+from trailvec.queries.current import DUMP_DAY
 from trailvec.rules import MAIN_LANGUAGES
 from trailvec.sources.files import replace_table
 from trailvec.sources.scratch import scratch_folder
 from trailvec.sources.tables import read_table
 from trailvec.sources.text import replace_text
 
-# The entity dump that belongs to the current release.
-DUMP_DAY = date(2024, 3, 4)
-
 
 def extract_sitelinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sitelinks in the entity dump of `DUMP_DAY`."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailvec.operators import corpus, evaluation, graphs, sampling
-from trailvec.rules import ALL_LANGUAGES, TrainingSettings
+from trailvec.queries.current import item_corpus
+from trailvec.rules import TrainingSettings
 from trailvec.sources.scratch import materialize
 from trailvec.sources.tables import read_language, read_table
 
@@ -75,11 +76,6 @@ def next_read_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.next_read_hits(lines, read_table(spark, data_dir, "token_vectors"))
 
 
-def item_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored corpus of item ids."""
-    return read_language(spark, data_dir, "session_lines", ALL_LANGUAGES)
-
-
 def _with_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = item_corpus(spark, data_dir)
     return lines, materialize(corpus.count_tokens(lines, TrainingSettings.min_count))

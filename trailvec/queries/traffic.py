@@ -1,25 +1,15 @@
 """Queries on the raw request log."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trailvec.functions.times import log_day
 from trailvec.operators import pageviews, sketches, traffic
 from trailvec.plans import request_log
 from trailvec.plans.release import build_views, release_inputs
-from trailvec.sources.release import Release
+from trailvec.queries.current import RELEASE_DAYS, scratch_release
 from trailvec.sources.scratch import scratch_folder
 from trailvec.sources.tables import read_days, read_table, table_path
 
-# The first and last log day of the current release.
-RELEASE_DAYS = (date(2024, 2, 26), date(2024, 3, 3))
-
-
-def scratch_release(spark: SparkSession) -> Release:
-    """A new, empty release for `RELEASE_DAYS`."""
-    return Release(spark, scratch_folder(spark), "_".join(map(date.isoformat, RELEASE_DAYS)))
-
 
 def scan_request_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log by day, and read back the volume of each of the release's days."""

@@ -18,6 +18,7 @@ from trailvec.operators import (
 )
 from trailvec.operators.ranking import number_rows, sort_in_ranges
 from trailvec.plans import models
+from trailvec.queries.current import item_model
 from trailvec.rules import ALL_LANGUAGES
 from trailvec.sources import text
 from trailvec.sources.index_files import read_index
@@ -25,11 +26,6 @@ from trailvec.sources.scratch import materialize, scratch_folder
 from trailvec.sources.tables import MODEL_WIDTH, read_language, read_table
 
 
-def item_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current model of items."""
-    return read_language(spark, data_dir, "token_vectors", ALL_LANGUAGES)
-
-
 def export_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model as text, and read its lines back in order."""
     path = models.export_text(read_table(spark, data_dir, "token_vectors"), scratch_folder(spark))

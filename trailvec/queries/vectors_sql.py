@@ -168,6 +168,15 @@ FROM english LEFT JOIN by_title USING (title) LEFT JOIN by_item USING (id)
 WHERE title IN (SELECT token FROM units WHERE lang = 'en')
   AND id IN (SELECT token FROM units WHERE lang = 'all')"""
 
+SIMILARITY_COMPONENTS_SQL = f"""WITH RECURSIVE {NEIGHBOURS},
+near AS (SELECT token, neighbour FROM neighbours WHERE lang = 'all' AND score > 0.7),
+mutual AS (FROM (FROM near INTERSECT SELECT neighbour, token FROM near)),
+reachable AS (
+    SELECT token, token AS reached FROM units WHERE lang = 'all'
+    UNION
+    SELECT r.token, neighbour FROM reachable r JOIN mutual m ON m.token = reached)
+SELECT token, min(reached) AS component, count(*) AS component_size FROM reachable GROUP BY token"""
+
 NEIGHBOUR_DRIFT_SQL = f"""WITH {UNITS}, {_FILES},
 older AS (
     SELECT * FROM loaded WHERE lang = 'all' AND width = 50

@@ -11,8 +11,6 @@ from trailvec.sources.files import is_file
 from trailvec.sources.scratch import scratch_scope
 from trailvec.sources.tables import SCHEMAS
 
-MAX_BATCH_BYTES = 64 << 30
-
 # State that never expires outgrows the heap, so it is kept on disk unless set otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,13 +73,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def finish_run(self) -> None:
+        """Work that goes through a whole table, and so is done once per run and not per batch."""
+
     def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in whatever has arrived in `source` since the last run, and return the result."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if is_file(self.spark, source):
             # A stream reads a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = source.rpartition("/")
@@ -99,6 +98,8 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        with scratch_scope():
+            self.finish_run()
         return self.read()
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:

@@ -8,7 +8,6 @@ from trailvec.operators.skew import join_dimension
 from trailvec.rules import CLIENT, LOG_DAY
 from trailvec.sources.files import read_if_present, replace_partitions
 from trailvec.sources.merged_table import Change, MergedTable
-from trailvec.sources.scratch import materialize
 from trailvec.sources.tables import CLIENT_SCHEMA, SCHEMAS
 from trailvec.streaming.job import StreamJob
 
@@ -41,7 +40,11 @@ class CanonicalViews(StreamJob):
 
 
 class ReaderViews(StreamJob):
-    """Keeps the views of readers, and withdraws a client's views once it turns out to edit."""
+    """Keeps the views of readers, and withdraws a client's views once it turns out to edit.
+
+    `read` leaves a new editor's earlier views out at once. They are removed from storage at the
+    end of the run, in one pass for all the run's editors.
+    """
 
     source_table = "request_log"
     fixed_tables = ("redirects", "sitelinks")
@@ -57,25 +60,37 @@ class ReaderViews(StreamJob):
         return arrivals.where(pageviews.is_human_view() | pageviews.is_edit())
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
-        number = F.lit(batch_no).cast("bigint")
-        known = self.editors().where(F.col("batch") < number)
+        number = F.lit(batch_no).alias("batch")
+        known = self.editors().where(F.col("batch") < batch_no)
         editing = pageviews.editor_clients(batch).select(*CLIENT).dropna()
-        new = materialize(editing.join(known, list(CLIENT), "left_anti"))
-        replace_partitions(new.withColumn("batch", number), f"{self.path}/editors", ["batch"])
-
-        def withdraw(stored: DataFrame) -> Change | None:
-            tainted = self._views.partitions_of(join_dimension(stored, new, CLIENT, "left_semi"))
-            cleared = pageviews.exclude_editors(stored.where(F.col("batch").isin(tainted)), new)
-            return (tainted, cleared) if tainted else None
-
-        self._views.change(str(batch_no), withdraw)
+        new = editing.join(known, list(CLIENT), "left_anti")
+        replace_partitions(new.select("*", number), f"{self.path}/editors", ["batch"])
         views = pageviews.canonical_pageviews(batch, *self._dimensions)
         readers = pageviews.exclude_editors(views, self.editors(), sample_from=batch)
-        self._views.add_partitions(readers.withColumn("batch", number))
+        self._views.add_partitions(readers.select("*", number))
+
+    def finish_run(self) -> None:
+        editors = self._editors_to_withdraw()
+
+        def withdraw(stored: DataFrame) -> Change:
+            theirs = join_dimension(stored, editors, CLIENT, "left_semi")
+            batches = self._views.partitions_of(theirs)
+            tainted = stored.where(F.col("batch").isin(batches))
+            return batches, pageviews.exclude_editors(tainted, editors)
+
+        if latest := editors.select(F.max("batch")).first()[0]:
+            self._views.change(str(latest), withdraw)
 
     def editors(self) -> DataFrame:
         """The editors so far, each with the `batch` in which it first edited."""
         return read_if_present(self.spark, f"{self.path}/editors", f"{CLIENT_SCHEMA}, batch bigint")
 
     def read(self) -> DataFrame:
-        return self._views.read().select(*VIEW_COLUMNS)
+        views = self._views.read().select(*VIEW_COLUMNS)
+        editors = self._editors_to_withdraw()
+        return views if editors.isEmpty() else pageviews.exclude_editors(views, editors)
+
+    def _editors_to_withdraw(self) -> DataFrame:
+        """The editors that may still have stored views. Those of batch 0 never had any."""
+        withdrawn_up_to = max(map(int, self._views.changes()), default=0)
+        return self.editors().where(F.col("batch") > withdrawn_up_to)

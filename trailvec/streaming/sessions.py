@@ -50,14 +50,13 @@ class ReadingSessions(StreamJob):
         views = self._stored_views().where(F.col("batch") == batch_no)
         self._sessions.change(str(batch_no), lambda stored: self._extend(stored, views))
 
-    def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
-        super().catch_up(source, files_per_batch)
+    def finish_run(self) -> None:
         lines = (
             self._sessions.read()
             .where(f"NOT spoiled AND size(ids) >= {self._rules.min_length}")
             .selectExpr("array_join(ids, ' ') AS line", "size(ids) AS n_tokens")
         )
-        return replace_table(lines, f"{self.path}/corpus")
+        replace_table(lines, f"{self.path}/corpus")
 
     def read(self) -> DataFrame:
         return read_if_present(self.spark, f"{self.path}/corpus", _CORPUS_SCHEMA)
