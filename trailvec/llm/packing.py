@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from trailvec.llm.batches import offsets_of, ranges, spaced_words, text_slices, whole_text
+from trailvec.llm.batches import offsets_of, ranges, text_slices, whole_text
+from trailvec.llm.encoding import Encoder
 from trailvec.operators.ranking import number_rows
 from trailvec.operators.skew import join_dimension
 from trailvec.sources.scratch import materialize
@@ -26,12 +26,6 @@ from trailvec.sources.scratch import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
-# A task remembers the ids of words up to about this many bytes, and encodes so many in one call.
-CACHE_BYTES = 64 << 20
-WORDS_PER_CALL = 2048
-
-_ID = np.dtype("<u4")
-_BYTES_PER_ENTRY = 150
 _PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -123,49 +117,6 @@ def cut_pieces(
     return texts.mapInArrow(cut, f"doc_id long, {_PIECE}" + ", ids array<int>" * with_ids)
 
 
-class Encoder:
-    """A tokenizer in one task. If it drops white space, each distinct word is encoded once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        probe = " One,  two\tthree's 45\r\n\n(six)\x0b\x0cand so on. "
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each begins and the last ends."""
-        if not self._by_word:
-            return _unpack([self._ids(text) for text in texts.to_pylist()])
-        words = spaced_words(texts)
-        entries = words.entries()
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in entries if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[first : first + WORDS_PER_CALL])
-        ids, offsets = _unpack([self._known[word] for word in entries])
-        sizes = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], sizes)], offsets_of(sizes)[words.offsets]
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, _ID).tobytes()
-        bounds = (_ID.itemsize * np.searchsorted(encoded.word_ids, range(len(words) + 1))).tolist()
-        self._known.update((w, ids[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
-        self._known_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(words)
-
-
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID.itemsize
-    return np.frombuffer(b"".join(packed), _ID), offsets_of(sizes)
-
-
 class Placement(NamedTuple):
     """Pieces of one length, numbered from 1, that go `per_sequence` into consecutive sequences."""
 

@@ -4,11 +4,12 @@ A word starts as one symbol per byte, and every merge leaves one symbol fewer. T
 wait in a heap by rank, and the symbols form a linked list, so a word of n bytes costs n log n.
 """
 
-import heapq
 import json
 import re
-from functools import lru_cache
+import string
+from heapq import heapify, heappop, heappush
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,25 @@ from tokenizers.pre_tokenizers import ByteLevel
 from trailvec.llm.batches import Words, map_texts, text_bytes, texts_from_bytes, whole_text
 
 # A task remembers the counts of this many words, of up to this many characters.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 CACHED_CHARS = 64
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-Ranks = dict[tuple[str, str], int]
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_GONE = -1
+
+
+class Merges(NamedTuple):
+    """`ranks[left][right]` is the rank of a pair of symbols, which merges into `results[rank]`.
+
+    Symbols below 256 are bytes. The last symbol merges with nothing, and marks a gap.
+    """
+
+    ranks: list[dict[int, int]]
+    results: list[int]
+    specials: list[str]
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -36,17 +49,17 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     texts count 0. Rows are treated one by one, so repeated rows stay repeated. Columns with the
     two names are replaced, and others are kept.
     """
-    rules = documents.sparkSession.sparkContext.broadcast(read_merge_rules(tokenizer_file))
+    merges = documents.sparkSession.sparkContext.broadcast(read_merges(tokenizer_file))
     return documents.withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("long"),
-            "n_tokens": map_texts(lambda: TokenCounter(*rules.value).count_texts, "long"),
+            "n_tokens": map_texts(lambda: TokenCounter(merges.value).count_texts, "long"),
         }
     )
 
 
-def read_merge_rules(tokenizer_file: str) -> tuple[Ranks, list[str]]:
-    """The rank of each mergeable pair and the special strings; raises on other kinds of model."""
+def read_merges(tokenizer_file: str) -> Merges:
+    """The merges and special strings of a tokenizer; raises on other kinds of model."""
     settings = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -58,77 +71,100 @@ def read_merge_rules(tokenizer_file: str) -> tuple[Ranks, list[str]]:
         or not splitter.get("use_regex", True)
         or any(map(model.get, extras))
         or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        or not all(re.fullmatch(r"<\S+>", token["content"]) for token in added)
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level byte-pair encoding")
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-    return ranks, [token["content"] for token in added]
-
-
-def count_merges(word: str, ranks: Ranks) -> int:
+    # Printable bytes stand for themselves in the file, and the others for 256, 257 and so on.
+    symbols = {sign: ord(sign) for sign in ByteLevel.alphabet() if ord(sign) < 256}
+    hidden = sorted(set(range(256)) - set(symbols.values()))
+    symbols |= {chr(256 + number): byte for number, byte in enumerate(hidden)}
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    results = [symbols.setdefault(left + right, len(symbols)) for left, right in pairs]
+    ranks: list[dict[int, int]] = [{} for _ in range(len(symbols) + 1)]
+    for rank, (left, right) in enumerate(pairs):
+        ranks[symbols[left]][symbols[right]] = rank
+    return Merges(ranks, results, [token["content"] for token in added])
+
+
+def count_merges(word: bytes, merges: Merges) -> int:
     """How many merges a word allows, taking the lowest rank first and then the leftmost pair."""
-    symbols: list[str | None] = [*word, None]
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(word)))
-    heap = [(ranks[pair], i) for i, pair in enumerate(zip(word, word[1:])) if pair in ranks]
-    heapq.heapify(heap)
-    merges = 0
+    size, rules, made = len(word), merges.ranks, merges.results
+    heap = [
+        rank * size + place
+        for place in range(size - 1)
+        if (rank := rules[word[place]].get(word[place + 1])) is not None
+    ]
+    heapify(heap)
+    symbols = [*word, _GONE]
+    after, before = list(range(1, size + 2)), list(range(-1, size))
+    count = 0
     while heap:
-        rank, left = heapq.heappop(heap)
+        rank, left = divmod(heappop(heap), size)
         right = after[left]
-        if ranks.get((symbols[left], symbols[right])) != rank:
+        if rules[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left] += symbols[right]
-        symbols[right] = None
-        after[left] = after[right]
-        before[after[left]] = left
-        merges += 1
-        for first, second in ((before[left], left), (left, after[left])):
-            if (rank := ranks.get((symbols[first], symbols[second]))) is not None:
-                heapq.heappush(heap, (rank, first))
-    return merges
+        count += 1
+        symbols[left] = merged = made[rank]
+        symbols[right] = _GONE
+        previous = before[left]
+        after[left] = following = after[right]
+        before[following] = left
+        if (rank := rules[symbols[previous]].get(merged)) is not None:
+            heappush(heap, rank * size + previous)
+        if (rank := rules[merged].get(symbols[following])) is not None:
+            heappush(heap, rank * size + left)
+    return count
 
 
 class TokenCounter:
     """Counts the tokens of one task's texts, merging each distinct word once."""
 
-    def __init__(self, ranks: Ranks, specials: list[str]) -> None:
-        longest_first = sorted(specials, key=len, reverse=True)
+    def __init__(self, merges: Merges) -> None:
+        self._merges = merges
+        longest_first = sorted(merges.specials, key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._known: dict[str, int] = {}
+        reserved = list("".join(merges.specials).encode())
         self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[[*_WIDE_SPACE_LEADS, *(s.encode()[0] for s in specials)]] = False
-        self._count_word = lambda word: len(word) - count_merges(word, ranks)
-        self._known_word = lru_cache(CACHED_WORDS)(self._count_word)
-        self._known_chunks: dict[str, int] = {}
+        self._opens_word[[*_WIDE_SPACE_LEADS, *(s.encode()[0] for s in merges.specials)]] = False
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._is_mark = np.isin(np.arange(256), list(string.punctuation.encode()))
+        self._is_mark[reserved] = False
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        chunks = self._chunks(texts)
-        if len(self._known_chunks) > CACHED_WORDS:
-            self._known_chunks.clear()
-        known = self._known_chunks.get
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
+        chunks, known = self._chunks(texts), self._known.get
         counts = [known(chunk) or self._count_chunk(chunk) for chunk in chunks.entries()]
         return pa.array(chunks.totals(np.array(counts, np.int64)))
 
     def _chunks(self, texts: pa.Array) -> Words:
-        """Texts cut before each space or line end that opens a word, where no token can cross."""
+        """Texts cut where a word surely ends: before a last space, and from letter to mark."""
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        before_marks = np.flatnonzero(self._is_mark[data[1:]])
+        is_cut[before_marks + 1] = self._is_letter[data[before_marks]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Words.of(texts_from_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
     def _count_chunk(self, chunk: str) -> int:
-        is_short = len(chunk) <= CACHED_CHARS
-        count_word = self._known_word if is_short else self._count_word
-        stretches = self._specials.split(chunk)
-        count = len(stretches) - 1
-        for stretch in stretches:
-            for word, _ in self._splitter.pre_tokenize_str(stretch):
-                count += count_word(word)
-        if is_short:
-            self._known_chunks[chunk] = count
+        if _ONE_WORD.fullmatch(chunk):
+            count = self._count_word(chunk)
+        else:
+            stretches = self._specials.split(chunk)
+            count = len(stretches) - 1
+            for stretch in stretches:
+                for _, (start, end) in self._splitter.pre_tokenize_str(stretch):
+                    count += self._count_word(stretch[start:end])
+        if len(chunk) <= CACHED_CHARS:
+            self._known[chunk] = count
         return count
+
+    def _count_word(self, word: str) -> int:
+        symbols = word.encode()
+        return len(symbols) - count_merges(symbols, self._merges)

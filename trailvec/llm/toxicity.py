@@ -1,6 +1,6 @@
 """A toxicity score for texts, learnt by weak supervision.
 
-1. Whatever labels there are suggest further lexicons, beside the built-in voters.
+1. Whatever labels there are suggest a further lexicon, beside the built-in voters.
 2. All voters vote on all documents, and a label model is fitted to the counts of vote patterns.
 3. A linear classifier over terms and votes is trained on that model's posterior labels.
 
@@ -25,15 +25,12 @@ from trailvec.llm.voters import STEM_CHARS, TermFinder, Voters
 MAX_TRAINING_ROWS = 100_000
 MAX_SCORE = 0.5
 
-# The classifier and the mined lexicons each know at most this many terms.
+# The classifier and the mined lexicon each know at most this many terms.
 MAX_TERMS = 4096
 
 # A term tells if, with this many standard errors of caution, this share of its texts is toxic.
 CAUTION = 2.0
 MIN_PRECISION = 0.4
-
-# With the built-in voters that makes 20, so at most 3 * 2**20 vote counts are collected.
-MINED_LEXICONS = 8
 NOMINATIONS_PER_TEXT = 3
 
 WEIGHT_PENALTY = 0.1
@@ -60,7 +57,7 @@ def fit_toxicity_model(
     """
     texts = documents.select("doc_id", whole_text().alias("text"))
     known = sample_labels(labels, max_rows)
-    voters = Voters(mine_lexicons(texts.join(known, "doc_id")))
+    voters = Voters(mine_lexicon(texts.join(known, "doc_id")))
     label_model, n_rows = _fit_to_votes(texts.join(known, "doc_id", "left"), voters)
 
     def posteriors(batch: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -112,8 +109,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, max_score: float = MA
     return scored.where(F.col("score") < max_score).select("row.*")
 
 
-def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
-    """Lexicons of terms that tell the texts with `label` 1 from the others.
+def mine_lexicon(labelled: DataFrame) -> list[str]:
+    """Terms that tell the texts with `label` 1 from the others.
 
     Each toxic text nominates only its few most telling terms. That keeps out the harmless words of
     a toxic text that has many copies.
@@ -126,8 +123,7 @@ def mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
 
     found = labelled.where("label = 1").select(map_texts(lambda: find, "array<int>").alias("terms"))
     nominated = found.select(F.explode(F.slice("terms", 1, NOMINATIONS_PER_TEXT))).distinct()
-    terms = [candidates[number] for (number,) in sorted(nominated.collect())]
-    return {f"mined_{i}": terms[i::MINED_LEXICONS] for i in range(MINED_LEXICONS)}
+    return [candidates[number] for (number,) in sorted(nominated.collect())]
 
 
 def telling_terms(
@@ -187,7 +183,10 @@ def fit_logistic(
 
 
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
-    """The label model of all texts, some of which have a `label`, and their number."""
+    """The label model of all texts, some of which have a `label`, and their number.
+
+    Only the counts of vote patterns are collected, of which the voters allow about 100,000.
+    """
     bits = 1 << np.arange(len(voters.names))
 
     def vote(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Word lists and patterns that each give a weak sign of a toxic text."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,47 +30,67 @@ PATTERNS = {
     "outburst": r"[!?]{3}",
 }
 
+# A mined lexicon is less sure than a written one, so it votes at several strengths: from so many
+# different words of it in a text on, and from such a share of the text's words on.
+MINED_COUNTS = (1, 2, 3, 5)
+MINED_SHARES = (0.002, 0.005, 0.01, 0.02)
+
 
 class TermFinder:
-    """Finds which of some terms occur in which texts."""
+    """Finds terms in texts. A word that fits several terms counts for the first of them."""
 
     def __init__(self, terms: Sequence[str]) -> None:
+        self.terms = list(terms)
         by_cut: dict[int | None, dict[str, int]] = {}
         for number, term in enumerate(terms):
             cut = len(term) - 1 if term.endswith("*") else None
-            by_cut.setdefault(cut, {})[term[:cut]] = number
+            by_cut.setdefault(cut, {}).setdefault(term[:cut], number)
         self._lists = [
-            (cut, pa.array(list(numbers), pa.large_string()), np.array([*numbers.values(), -1]))
-            for cut, numbers in by_cut.items()
+            (cut, pa.array(list(heads), pa.large_string()), np.array([*heads.values(), len(terms)]))
+            for cut, heads in by_cut.items()
         ]
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and a term's number, in order."""
-        owners, pairs = words.owners(), [np.empty(0, np.int64)]
+    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text's number, the word's code and the term's number for each word that fits."""
+        terms = np.full(len(words.vocabulary), len(self.terms))
         for cut, wanted, numbers in self._lists:
             heads = pc.utf8_slice_codeunits(words.vocabulary, 0, cut) if cut else words.vocabulary
-            terms = numbers[pc.index_in(heads, wanted).fill_null(-1).to_numpy()]
-            hits = np.flatnonzero((terms >= 0)[words.codes])
-            pairs.append(owners[hits] << 32 | terms[words.codes[hits]])
-        distinct = np.unique(np.concatenate(pairs))
-        return distinct >> 32, distinct & 0xFFFFFFFF
+            np.minimum(terms, numbers[pc.index_in(heads, wanted).fill_null(-1)], out=terms)
+        places = np.flatnonzero((terms < len(self.terms))[words.codes])
+        codes = words.codes[places]
+        return np.searchsorted(words.offsets, places, "right") - 1, codes, terms[codes]
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text's number and a term's number, in order."""
+        owners, _, terms = self.occurrences(words)
+        pairs = np.unique(owners << 32 | terms)
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 class Voters:
-    """The built-in lexicons and patterns, and any further lexicons."""
+    """The built-in lexicons and patterns, and the voters of a lexicon mined from labels."""
+
+    names = (
+        *LEXICONS,
+        *PATTERNS,
+        *(f"mined_count_{count}" for count in MINED_COUNTS),
+        *(f"mined_share_{share}" for share in MINED_SHARES),
+    )
 
-    def __init__(self, further_lexicons: dict[str, Iterable[str]]) -> None:
-        lexicons = {name: terms.split() for name, terms in LEXICONS.items()} | further_lexicons
-        members = [set(terms) for terms in lexicons.values()]
-        self.names = [*lexicons, *PATTERNS]
-        self.terms = sorted(set().union(*members))
-        self._finder = TermFinder(self.terms)
-        self._lists_term = np.array([[term in terms for terms in members] for term in self.terms])
+    def __init__(self, mined_terms: Sequence[str] = ()) -> None:
+        lists = [terms.split() for terms in LEXICONS.values()]
+        self.written = TermFinder([term for terms in lists for term in terms])
+        self.mined = TermFinder(mined_terms)
+        self._lexicon_of = np.repeat(np.arange(len(lists)), [len(terms) for terms in lists])
 
     def votes(self, texts: pa.Array, words: Words) -> np.ndarray:
         """Which voters fire on each text, in the order of `names`."""
-        by_lexicon = np.zeros((len(texts), self._lists_term.shape[1]), bool)
-        owners, terms = self._finder.find(words)
-        np.logical_or.at(by_lexicon, owners, self._lists_term[terms])
+        by_lexicon = np.zeros((len(texts), len(LEXICONS)), bool)
+        owners, _, terms = self.written.occurrences(words)
+        by_lexicon[owners, self._lexicon_of[terms]] = True
         by_pattern = (pc.match_substring_regex(texts, pattern) for pattern in PATTERNS.values())
-        return np.column_stack([by_lexicon, *(m.to_numpy(zero_copy_only=False) for m in by_pattern)])
+        owners, codes, _ = self.mined.occurrences(words)
+        counts = np.bincount(np.unique(owners << 32 | codes) >> 32, minlength=len(texts))
+        shares = np.bincount(owners, minlength=len(texts)) / np.maximum(words.counts(), 1)
+        by_mined = counts[:, None] >= MINED_COUNTS, shares[:, None] >= MINED_SHARES
+        return np.column_stack([by_lexicon, *by_pattern, *by_mined])
