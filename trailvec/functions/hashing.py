@@ -4,6 +4,7 @@ A task that runs again after its executor was lost must give the same rows, whic
 cannot promise.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +30,14 @@ def as_text(*columns: Column | str) -> Column:
 def fingerprint(*columns: Column | str) -> Column:
     """A SHA-256 digest that stands in for wide values in shuffles and stream state."""
     return F.unhex(F.sha2(as_text(*columns), 256))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers scrambled by the SplitMix64 output function, for use in tasks."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
