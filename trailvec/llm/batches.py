@@ -1,6 +1,6 @@
 """Texts inside tasks: slices of bounded size, cut into words that NumPy can count and hash."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trailvec.functions.hashing import mix
+
 # A task works on about this much text at a time, or on one text if that is longer. Each row
 # counts for some bytes of its own, so that a slice of empty texts is bounded too.
 SLICE_BYTES = 2 << 20
@@ -26,11 +28,12 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows that each hold about `SLICE_BYTES` of text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
+def slice_bounds(*columns: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of rows that each hold about `SLICE_BYTES` of these text columns."""
+    lengths = (pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
+    sizes = sum(lengths, np.int64(ROW_BYTES))
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,18 +83,7 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit numbers scrambled by the SplitMix64 output function."""
-    values = values + _GOLDEN_RATIO
-    values ^= values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
-
-
-def hash_together(columns: Iterator[np.ndarray]) -> np.ndarray:
+def hash_together(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each position of several arrays of hashes, whose order matters."""
     combined = np.uint64(0)
     for column in columns:

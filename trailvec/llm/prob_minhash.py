@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from trailvec.llm.batches import hash_together, mix, offsets_of, ranges, spaced_words
+from trailvec.functions.hashing import mix
+from trailvec.llm.batches import hash_together, offsets_of, ranges, spaced_words
 
 # A shingle is known by this many bits of its hash. The rest of a 64-bit word numbers its text.
 _SHINGLE_BITS = np.uint64(48)
@@ -65,7 +66,7 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     while len(keys):
         # Shingles that are still running draw ever more arrivals at a time.
         numbers = np.arange(drawn, drawn := drawn + 1 + drawn // 4, dtype=np.uint64)
-        bits = mix(keys + (numbers[:, None] << _SHINGLE_BITS))
+        bits = mix(keys + mix(numbers)[:, None])
         waits = -np.log(((bits >> np.uint64(24)) + 0.5) / 2.0**40) / rates
         waits[0] += clocks
         times = np.cumsum(waits, axis=0)
