@@ -11,7 +11,7 @@ Headers = dict[str, object]
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
+_CHUNK_END = re.compile(_LINE_END)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 
