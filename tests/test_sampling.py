@@ -4,13 +4,15 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import rows
 from trailvec.operators.corpus import build_vocabulary
-from trailvec.operators.sampling import expected_pairs
+from trailvec.operators.noise import NoiseDistribution
+from trailvec.operators.sampling import drawn_pairs
 from trailvec.queries import corpus
 from trailvec.rules import TrainingSettings
 
@@ -92,14 +94,26 @@ def test_an_empty_corpus_gives_no_draws(spark, empty_data_dir, query):
     assert rows(query(spark, empty_data_dir)) == []
 
 
-def test_expected_pairs_match_many_real_passes(spark):
-    line = "a b a c a a d b".split()
-    settings = TrainingSettings(min_count=1, sample=0.05)
-    lines = spark.createDataFrame([("all", 1, " ".join(line))], ["lang", "line_no", "line"])
-    pairs = expected_pairs(lines, build_vocabulary(lines, 1), settings)
-    weights = {(center, context): weight for _, center, context, weight in rows(pairs)}
+@pytest.mark.parametrize("at_once", [5, 60_000])
+def test_training_noise_follows_the_damped_counts(at_once):
+    noise, chance = NoiseDistribution.of(np.array([81, 16]), np.array([2, 4])), np.random.default_rng(0)
+    drawn = sum(np.bincount(*noise.draw(at_once, chance), 6) for _ in range(60_000 // at_once))
+    for count, weight in zip(drawn, [27, 27, 8, 8, 8, 8]):
+        assert_likely(count, 60_000, weight / 86)
 
-    chance, passes, trained = random.Random(0), 20_000, Counter()
+
+def test_each_pass_draws_its_own_pairs_as_a_plain_loop_would(spark):
+    line = ["b", *"a" * 12, "c"]
+    settings = TrainingSettings(min_count=1, sample=0.11)
+    lines = spark.range(5000).selectExpr("'all' lang", "id line_no", f"'{' '.join(line)}' line")
+    pairs = rows(drawn_pairs(lines, build_vocabulary(lines, 1), settings))
+    ends = [n for _, _, center, context, n in pairs if (center, context) == (2, 3)]
+    assert len(ends) == settings.epochs and len(set(ends)) > 1
+    weights = Counter()
+    for _, _, center, context, n in pairs:
+        weights[center, context] += n / 50_000
+
+    chance, passes, trained = random.Random(0), 50_000, Counter()
     for _ in range(passes):
         kept = [
             "abcd".index(token) + 1
@@ -110,4 +124,4 @@ def test_expected_pairs_match_many_real_passes(spark):
             radius = chance.randint(1, settings.window)
             contexts = (other for j, other in enumerate(kept) if 0 < abs(i - j) <= radius)
             trained.update((center, context) for context in contexts)
-    assert weights == pytest.approx({pair: n / passes for pair, n in trained.items()}, rel=0.04)
+    assert dict(weights) == pytest.approx({pair: n / passes for pair, n in trained.items()}, rel=0.06)

@@ -125,6 +125,16 @@ def neighbour_table(
     return nearest(units, units, ["lang", "token"], n, min_score, within=["lang"])
 
 
+def token_neighbours(
+    tokens: DataFrame, models: DataFrame, n: int = NEIGHBOURS, min_score: float | None = SIMILAR
+) -> DataFrame:
+    """The rows of `neighbour_table` for just some (`lang`, `token`), which may repeat."""
+    key = ["lang", "token"]
+    vectors = models.select(*key, "vector")
+    wanted = unit_vectors(vectors.join(tokens.select(*key).distinct(), key, "left_semi"))
+    return nearest(wanted, unit_vectors(vectors), key, n, min_score, within=["lang"])
+
+
 def similar_to_tokens(
     searches: DataFrame, models: DataFrame, n: int = NEIGHBOURS, min_score: float | None = SIMILAR
 ) -> DataFrame:
@@ -133,11 +143,8 @@ def similar_to_tokens(
     All columns of `searches` are kept. An unknown token finds nothing, and a token that is asked
     for many times is searched once.
     """
-    key = ["lang", "token"]
-    vectors = models.select(*key, "vector")
-    wanted = unit_vectors(vectors.join(searches.select(*key).distinct(), key, "left_semi"))
-    found = nearest(wanted, unit_vectors(vectors), key, n, min_score, within=["lang"])
-    return join_dimension(searches, found, key)
+    found = token_neighbours(searches, models, n, min_score)
+    return join_dimension(searches, found, ["lang", "token"])
 
 
 def similar_to_vectors(

@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 5_000
 # The numbers of salts are powers of this, so that few lists of keys need to be tested.
 SALT_STEP = 8
 
+COPIES_PER_PIECE = 10_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
@@ -117,5 +119,14 @@ def join_with_copies(
     if fits_broadcast(dimension):
         return join_dimension(facts, dimension, on, how)
     counted = dimension.groupBy(*dimension.columns).agg(F.expr("count(*) AS _copies"))
-    each_copy = F.expr("explode(sequence(1, coalesce(_copies, 1)))")
-    return join_dimension(facts, counted, on, how).withColumn("_copies", each_copy).drop("_copies")
+    copies = F.expr("explode(sequence(1, coalesce(_copies, 1)))")
+    return join_dimension(facts, counted, on, how).withColumn("_copies", copies).drop("_copies")
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Each row as often as `copies` says, numbered by `copy` from 0 and spread over all tasks."""
+    firsts = F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_PIECE}))")
+    pieces = counted.withColumn("copy", firsts)
+    spread = pieces.repartition(shuffle_partitions(counted.sparkSession), *pieces.columns)
+    numbers = F.expr(f"explode(sequence(copy, least(copy + {COPIES_PER_PIECE}, copies) - 1))")
+    return spread.withColumn("copy", numbers).drop("copies")

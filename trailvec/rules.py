@@ -58,5 +58,9 @@ class TrainingSettings:
     negatives: int = 3
     sample: float = 0.001
     epochs: int = 10
-    learning_rate: float = 2.0
+    learning_rate: float = 1.5
     seed: int = 0
+
+
+# Smaller steps keep a model that is trained further in its own coordinates.
+FURTHER_TRAINING = TrainingSettings(learning_rate=0.25)

@@ -7,7 +7,7 @@ folders are ever removed: when their scope ends, or else when the application do
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -50,9 +50,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and return that."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 class LoopState:
@@ -72,6 +72,6 @@ class LoopState:
         return stored
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="append")
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
