@@ -3,7 +3,9 @@
 import json
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +15,8 @@ from trailvec.plans.daily import DailyItemViews, DailyReaderSketches, DailySessi
 from trailvec.plans.dimensions import SitelinkTable
 from trailvec.queries import streams_sql, traffic_sql
 from trailvec.rules import FRONT_PAGE
-from trailvec.sources import files
+from trailvec.sources import delta_table, files
+from trailvec.sources.delta_table import DeltaTable, summing
 from trailvec.sources.tables import SCHEMAS, read_table
 from trailvec.streaming.counts import CorpusVocabulary, HourlyTraffic, ItemReaders
 from trailvec.streaming.pageviews import CanonicalViews, ReaderViews
@@ -69,6 +72,55 @@ def test_a_stream_survives_a_stop_and_rows_in_any_order(spark, awkward_data_dir,
     assert_same_rows(start().read().toArrow(), run_sql(awkward_data_dir, STREAMS[kind]))
 
 
+def rows_by_file(folder):
+    return {part: pq.read_metadata(part).num_rows for part in folder.rglob("part-*.parquet")}
+
+
+def assert_few_rows_written(before, after):
+    assert before.items() <= after.items() and sum(before.values()) > 20
+    assert 0 < sum(after.values()) - sum(before.values()) <= 6
+
+
+@pytest.mark.parametrize("kind", [HourlyTraffic, ItemReaders, ReadingSessions, CorpusVocabulary])
+def test_one_very_late_row_leaves_all_stored_files_untouched(spark, tmp_path, kind):
+    arrivals = awkward_tables()[kind.source_table]
+    late = {
+        "request_log": (*arrivals[0][:3], at(-10**6), *arrivals[0][4:]),
+        "article_views": (*arrivals[0][:6], at(-10**6), *arrivals[0][7:]),
+        "session_lines": (-1, "all", "Q1 Q2"),
+    }
+    job = kind(spark, str(tmp_path / "out"))
+    job.catch_up(write_part(tmp_path, kind.source_table, 0, arrivals))
+    before = rows_by_file(tmp_path / "out")
+    job.catch_up(write_part(tmp_path, kind.source_table, 1, [late[kind.source_table]]))
+    assert_few_rows_written(before, rows_by_file(tmp_path / "out"))
+    assert (tmp_path / "out" / "checkpoint" / "state").exists() == (kind is ItemReaders)
+
+
+def test_a_very_late_view_rewrites_only_its_own_daily_session(spark, tmp_path):
+    views = [view(27, minute) for minute in range(-40_000, 0, 100)] + [view(28, -39_999)]
+    views = spark.createDataFrame(views, SCHEMAS["article_views"]).coalesce(1)
+    table = DailySessions(spark, str(tmp_path))
+    table.take_in(views, date(2024, 2, 27))
+    before = rows_by_file(tmp_path)
+    table.take_in(views, date(2024, 2, 28))
+    assert_few_rows_written(before, rows_by_file(tmp_path))
+    assert rows(table.read(), "n_views") == [1] * 399 + [2]
+
+
+def test_changes_are_folded_and_count_once_wherever_a_run_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delta_table, "FAN_IN", 2)
+    table = DeltaTable(spark, str(tmp_path), "key bigint, n bigint", summing("n"))
+    change = spark.range(1).selectExpr("id AS key", "1L AS n")
+    for number in range(1, 8):
+        with stopping(files, "write_note", lambda _, path: "_change" in Path(path).name):
+            table.add(str(number), lambda: change)
+        for name in (number, number, 1):
+            table.add(str(name), lambda: change)
+        assert rows(table.read(), "n") == [number]
+    assert len(list((tmp_path / "rows").iterdir())) == 3
+
+
 def test_an_editor_is_hidden_at_once_and_removed_when_the_run_ends(spark, tmp_path):
     def request(client, query=""):
         host = ("en", "encyclopedia")

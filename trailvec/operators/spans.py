@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailvec.functions.times import seconds_between, time_slot, utc_day
+from trailvec.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
 from trailvec.rules import CLIENT, SessionRules
 
 
@@ -39,11 +39,30 @@ def merge_spans(
     )
 
 
-def sessions_in_reach(sessions: DataFrame, views: DataFrame, gap_seconds: int) -> DataFrame | None:
-    """The sessions whose `end_day` lets these views extend them; None without any timed view."""
-    earliest = F.min("ts") - F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    first_day = views.select(utc_day(earliest)).first()[0]
-    return None if first_day is None else sessions.where(F.col("end_day") >= first_day)
+def near_days_of(spans: DataFrame, margin: int, start: str = "start_ts", end: str = "end_ts") -> Column:
+    """True if the time from `start` to `end` comes within `margin` seconds of a day of `spans`.
+
+    Spelled as plain comparisons, so that Parquet row groups of other days are skipped.
+    """
+    days = F.sequence(time_slot("start_ts", SECONDS_PER_DAY), time_slot("end_ts", SECONDS_PER_DAY))
+    touched = {day for (day,) in spans.select(F.explode(days)).distinct().collect()}
+    firsts = sorted(day for day in touched if day - 1 not in touched)
+    afters = sorted(day + 1 for day in touched if day + 1 not in touched)
+    ranges = (
+        f"{end} >= timestamp_seconds({first * SECONDS_PER_DAY - margin})"
+        f" AND {start} <= timestamp_seconds({after * SECONDS_PER_DAY + margin})"
+        for first, after in zip(firsts, afters)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def sessions_in_reach(
+    sessions: DataFrame, fresh: DataFrame, gap_seconds: int, client: Sequence[str] = CLIENT
+) -> DataFrame:
+    """The sessions that fresh spans might extend: those of their clients, around their days."""
+    who = F.struct(*client).alias("_client")
+    nearby = sessions.where(near_days_of(fresh, gap_seconds)).select("*", who)
+    return nearby.join(fresh.select(who), "_client", "left_semi").drop("_client")
 
 
 def gap_sweep(

@@ -12,9 +12,11 @@ from trailvec.functions.times import log_day, logged_between, utc_day
 from trailvec.operators import sketches
 from trailvec.operators.readership import daily_item_views
 from trailvec.operators.spans import activity_spans, merge_spans, sessions_in_reach
-from trailvec.rules import SessionRules
+from trailvec.rules import CLIENT, SessionRules
+from trailvec.sources.delta_table import DeltaTable, summing
 from trailvec.sources.files import replace_partitions
-from trailvec.sources.merged_table import Change, MergedTable
+from trailvec.sources.merged_table import MergedTable
+from trailvec.sources.scratch import materialize, scratch_scope
 from trailvec.sources.tables import CLIENT_SCHEMA
 
 
@@ -53,34 +55,49 @@ class DailyItemViews:
 
 
 class DailySessions:
-    """Every client's sessions, which new and late views extend and join."""
+    """Every client's sessions, which new and late views extend and join.
+
+    A day adds the sessions that it changes and withdraws those that they replace. No other stored
+    session is written again.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, gap_seconds: int = SessionRules.gap_seconds
     ) -> None:
         times = "start_ts timestamp, end_ts timestamp"
-        schema = f"{CLIENT_SCHEMA}, {times}, n_views bigint, end_day date"
-        self._table = MergedTable(spark, path, schema, "end_day")
+        schema = f"{CLIENT_SCHEMA}, {times}, n_views bigint, copies bigint"
+        self._table = DeltaTable(spark, path, schema, summing("copies"))
         self._gap = gap_seconds
 
     def read(self) -> DataFrame:
         """The sessions so far."""
-        return self._table.read().drop("end_day")
+        return self._table.read().drop("copies")
 
+    @scratch_scope()
     def take_in(self, views: DataFrame, day: date) -> None:
         """Add the views that were logged on one day."""
         logged = views.where(logged_between(day, day))
 
-        def compute(stored: DataFrame) -> Change | None:
-            if (in_reach := sessions_in_reach(stored, logged, self._gap)) is None:
+        def changes() -> DataFrame | None:
+            fresh = materialize(activity_spans(logged, self._gap, F.expr("count(*) AS n_views")))
+            if fresh.isEmpty():
                 return None
-            fresh = activity_spans(logged, self._gap, F.expr("count(*) AS n_views"))
-            spans = in_reach.drop("end_day").unionByName(fresh)
-            merged = merge_spans(spans, self._gap, F.expr("sum(n_views) AS n_views"))
-            days = self._table.partitions_of(in_reach)
-            return days, merged.withColumn("end_day", utc_day("end_ts"))
+            old = self._table.read(lambda stored: sessions_in_reach(stored, fresh, self._gap))
+            merged = merge_spans(
+                old.unionByName(fresh, allowMissingColumns=True),
+                self._gap,
+                F.expr("sum(n_views) AS n_views"),
+                F.expr("bool_or(copies IS NULL) AS has_changed"),
+                F.expr(f"collect_list({_version(-1)}) FILTER (WHERE copies > 0) AS replaced"),
+            )
+            versions = f"inline(array_append(replaced, {_version(1)}))"
+            return merged.where("has_changed").selectExpr(*CLIENT, versions)
+
+        self._table.add(day.isoformat(), changes)
+
 
-        self._table.change(day.isoformat(), compute)
+def _version(copies: int) -> str:
+    return f"struct(start_ts, end_ts, n_views, {copies}L AS copies)"
 
 
 class DailyReaderSketches:

@@ -37,12 +37,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that fit a glob pattern; none if it does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    fitting = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    names = (entry.getPath().getName() for entry in fitting)
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -65,16 +67,9 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When the job that wrote a folder ran to its end, in milliseconds; None if it has not."""
-    system, marker = locate(spark, f"{folder}/{DONE_MARKER}")
-    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
-
-
-def is_complete(spark: SparkSession, folder: str, after: str | None = None) -> bool:
-    """Whether a folder was written to its end, and no earlier than the folder `after` was."""
-    done = completed_at(spark, folder)
-    return done is not None and (after is None or done >= (completed_at(spark, after) or 0))
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a folder ran to its end."""
+    return exists(spark, f"{folder}/{DONE_MARKER}")
 
 
 def require_complete(spark: SparkSession, folder: str, remedy: str) -> str:

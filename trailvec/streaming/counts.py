@@ -1,7 +1,5 @@
 """Running counts: of traffic per hour, of readers per item and of tokens per corpus."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,55 +9,66 @@ from trailvec.functions.times import utc_day, utc_hour
 from trailvec.operators.pageviews import is_edit, is_human_view
 from trailvec.operators.ranking import top_per_group
 from trailvec.rules import CLIENT, ReaderRules, TrainingSettings
-from trailvec.sources.merged_table import MergedTable, key_bucket
+from trailvec.sources import files
+from trailvec.sources.delta_table import DeltaTable, summing
 from trailvec.sources.scratch import materialize
 from trailvec.streaming.job import StreamJob, track_groups
 
-BUCKETS = 16
-
-
-def _add_counts(table: MergedTable, batch_no: int, counts: DataFrame, keys: Sequence[str]) -> None:
-    """Add every other column of `counts` to the stored rows with the same `keys`."""
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-    table.upsert(
-        str(batch_no),
-        materialize(counts),
-        lambda stored, fresh: stored.unionByName(fresh).groupBy(*keys).agg(*sums),
-    )
+_SEEN_SCHEMA = "request binary, hour_start timestamp, day date, batch bigint"
 
 
 class HourlyTraffic(StreamJob):
-    """Requests, human views and edits per hour and language. A repeated row counts once."""
+    """Requests, human views and edits per hour and language. A repeated row counts once.
+
+    The stream has no state. Fingerprints of the requests so far lie in a table that is divided by
+    the day and sorted by the hour of the request, and a batch reads only the hours that it touches.
+    """
 
     source_table = "request_log"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = """hour_start timestamp, lang string,
-            n_requests bigint, n_human_views bigint, n_edit_requests bigint, day date"""
-        self._table = MergedTable(spark, f"{path}/hours", schema, "day")
+        measures = "n_requests", "n_human_views", "n_edit_requests"
+        schema = "hour_start timestamp, lang string, " + ", ".join(f"{m} bigint" for m in measures)
+        self._table = DeltaTable(spark, f"{path}/hours", schema, summing(*measures))
+        self._seen = f"{path}/seen"
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        request = (
+        return arrivals.where("ts IS NOT NULL").select(
             fingerprint(*arrivals.columns).alias("request"),
             utc_hour("ts").alias("hour_start"),
+            utc_day("ts").alias("day"),
             F.expr("normalized_host.project AS lang"),
             is_human_view().alias("is_view"),
             is_edit().alias("is_edit"),
         )
-        requests = track_groups(arrivals.where("ts IS NOT NULL"), request)
-        return requests.where("is_new").drop("request", "is_new")
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
-        counts = batch.groupBy("hour_start", "lang", utc_day("hour_start").alias("day")).agg(
+        self._table.add(str(batch_no), lambda: self._count_new(batch, batch_no))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _count_new(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        seen = self._seen_in_hours_of(batch).where(F.col("batch") < batch_no)
+        new = materialize(batch.distinct().join(seen, "request", "left_anti"))
+        prints = new.select("request", "hour_start", "day", F.lit(batch_no).alias("batch"))
+        in_order = prints.sortWithinPartitions("day", "batch", "hour_start")
+        files.replace_partitions(in_order, self._seen, ["day", "batch"])
+        return new.groupBy("hour_start", "lang").agg(
             F.expr("count(*) AS n_requests"),
             F.expr("count_if(is_view) AS n_human_views"),
             F.expr("count_if(is_edit) AS n_edit_requests"),
         )
-        _add_counts(self._table, batch_no, counts, ["hour_start", "lang", "day"])
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("day")
+    def _seen_in_hours_of(self, batch: DataFrame) -> DataFrame:
+        hours = batch.select("day", F.unix_seconds("hour_start")).distinct().collect()
+        folders = {files.partition_path(self._seen, ["day"], [day]) for day, _ in hours}
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        options = {"basePath": self._seen} if present else {}
+        seen = self.spark.read.schema(_SEEN_SCHEMA).options(**options).parquet(*present)
+        starts = ", ".join(f"timestamp_seconds({second})" for _, second in hours)
+        return seen.where(f"hour_start IN ({starts})") if present else seen
 
 
 class CorpusVocabulary(StreamJob):
@@ -71,8 +80,8 @@ class CorpusVocabulary(StreamJob):
         self, spark: SparkSession, path: str, min_count: int = TrainingSettings.min_count
     ) -> None:
         super().__init__(spark, path)
-        schema = "lang string, token string, n bigint, n_lines bigint, bucket int"
-        self._table = MergedTable(spark, f"{path}/tokens", schema, "bucket")
+        schema = "lang string, token string, n bigint, n_lines bigint"
+        self._table = DeltaTable(spark, f"{path}/tokens", schema, summing("n", "n_lines"))
         self._min_count = min_count
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -86,12 +95,11 @@ class CorpusVocabulary(StreamJob):
             .selectExpr("lang", "once", "explode(tokens) AS token")
             .groupBy("lang", "token")
             .agg(F.expr("count_if(NOT once) AS n"), F.expr("count_if(once) AS n_lines"))
-            .withColumn("bucket", key_bucket(["lang", "token"], BUCKETS))
         )
-        _add_counts(self._table, batch_no, counts, ["lang", "token", "bucket"])
+        self._table.add(str(batch_no), lambda: counts)
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("n") >= self._min_count).drop("bucket")
+        return self._table.read().where(F.col("n") >= self._min_count)
 
 
 class ItemReaders(StreamJob):
@@ -108,34 +116,28 @@ class ItemReaders(StreamJob):
         self, spark: SparkSession, path: str, min_readers: int = ReaderRules.min_readers
     ) -> None:
         super().__init__(spark, path)
-        schema = """id string, n_clients bigint,
-            earliest array<struct<ts: timestamp, client: binary>>, bucket int"""
-        self._table = MergedTable(spark, f"{path}/items", schema, "bucket")
+        schema = "id string, n_clients bigint, earliest array<struct<ts timestamp, client binary>>"
+        self._table = DeltaTable(spark, f"{path}/items", schema, self._merge)
         self._min_readers = min_readers
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         visitor = ("id", fingerprint(*CLIENT).alias("client"))
-        return track_groups(arrivals, visitor, F.expr("min(ts) AS ts")).withColumns(
-            {"n_clients": F.expr("bigint(is_new)"), "bucket": key_bucket(["id"], BUCKETS)}
-        )
+        return track_groups(arrivals, visitor, F.expr("min(ts) AS ts"))
 
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.upsert(str(batch_no), materialize(batch), self._combine)
+        visits = materialize(batch)
+        arrivals = visits.selectExpr("id", "bigint(is_new) AS n_clients")
+        self._table.add(str(batch_no), lambda: self._per_item(arrivals, visits))
 
-    def _combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        counts = (
-            stored.unionByName(batch, allowMissingColumns=True)
-            .groupBy("id")
-            .agg(F.expr("sum(n_clients) AS n_clients"), F.expr("max(bucket) AS bucket"))
-        )
-        first_visits = (
-            stored.selectExpr("id", "inline(earliest)")
-            .unionByName(batch.where("ts IS NOT NULL").select("id", "ts", "client"))
-            .groupBy("id", "client")
-            .agg(F.expr("min(ts) AS ts"))
-        )
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        visits = changes.selectExpr("id", "inline(earliest)").groupBy("id", "client")
+        return self._per_item(changes, visits.agg(F.expr("min(ts) AS ts")))
+
+    def _per_item(self, arrivals: DataFrame, first_visits: DataFrame) -> DataFrame:
+        counts = arrivals.groupBy("id").agg(F.expr("sum(n_clients) AS n_clients"))
+        timed = first_visits.where("ts IS NOT NULL")
         earliest = (
-            top_per_group(first_visits, ["id"], ["ts", "client"], self._min_readers)
+            top_per_group(timed, ["id"], ["ts", "client"], self._min_readers)
             .groupBy("id")
             .agg(F.expr("sort_array(collect_list(struct(ts, client))) AS earliest"))
         )

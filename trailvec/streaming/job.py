@@ -4,6 +4,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,24 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is taken in batches of at most this size, unless a number of files is given instead.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def track_groups(stream: DataFrame, keys: Sequence[Column | str], *measures: Column) -> DataFrame:
     """The groups that each batch touches, with running `measures` and whether a group `is_new`.
 
     Unlike `dropDuplicates`, an aggregate merges repeats within each task before the shuffle, so
-    it does not matter how often one row comes. A batch keeps its time when it runs again.
+    it does not matter how often one row comes. A batch keeps its number when it runs again.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.expr("min(_batch_time) = max(_batch_time) AS is_new")
+
+    @F.arrow_udf("bigint")
+    def batch_number(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.array(np.full(len(rows), int(number)))
+
+    stamped = stream.withColumn("_batch", batch_number(F.lit(True)))
+    is_new = F.expr("min(_batch) = max(_batch) AS is_new")
     return stamped.groupBy(*keys).agg(is_new, *measures)
 
 
@@ -81,6 +93,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if is_file(self.spark, source):
             # A stream reads a folder or a pattern, so a lone file is named by a pattern.
             folder, slash, name = source.rpartition("/")

@@ -1,26 +1,30 @@
 """A corpus of reading sessions that follows the views as they arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.functions.hashing import fingerprint
-from trailvec.functions.times import time_slot, utc_day
+from trailvec.functions.times import time_slot
 from trailvec.operators.ranking import top_per_group
-from trailvec.operators.skew import join_dimension
-from trailvec.operators.spans import activity_spans, merge_spans, sessions_in_reach
+from trailvec.operators.skew import each_copy, join_dimension
+from trailvec.operators.spans import activity_spans, merge_spans, near_days_of, sessions_in_reach
 from trailvec.operators.timelines import along_timelines
 from trailvec.rules import CLIENT, VIEW_ORDER, SessionRules
-from trailvec.sources.files import read_if_present, replace_partitions, replace_table
-from trailvec.sources.merged_table import Change, MergedTable
+from trailvec.sources.delta_table import DeltaTable, summing
+from trailvec.sources.files import read_if_present, replace_partitions
 from trailvec.sources.scratch import materialize
 from trailvec.streaming.job import StreamJob
 
 _VIEW_SCHEMA = "client binary, ts timestamp, id string, lang string, title string, batch bigint"
 _SESSION_SCHEMA = """client binary, start_ts timestamp, end_ts timestamp,
-    spoiled boolean, ids array<string>, end_day date"""
-_CORPUS_SCHEMA = "line string, n_tokens int"
+    spoiled boolean, ids array<string>, copies bigint"""
+_CORPUS_SCHEMA = "line string, n_tokens int, copies bigint"
 _SESSION = ["client", "start_ts", "end_ts"]
 
+_net = summing("copies")
+
 
 class ReadingSessions(StreamJob):
     """Publishes each usable session as a line of item ids, without times or clients.
@@ -28,7 +32,8 @@ class ReadingSessions(StreamJob):
     A late view can land in the middle of any session, so the views and sessions are kept under
     `private`, and only the sessions that a batch touches are read through again. A session that
     holds a blocklisted item or has grown too long is `spoiled`: no further view can mend it, so a
-    gateway's endless session is never read again.
+    gateway's endless session is never read again. A batch stores only the sessions and lines that
+    it adds or withdraws.
     """
 
     source_table = "article_views"
@@ -39,7 +44,8 @@ class ReadingSessions(StreamJob):
         super().__init__(spark, path)
         self._rules = rules
         self._views = f"{path}/private/views"
-        self._sessions = MergedTable(spark, f"{path}/private/sessions", _SESSION_SCHEMA, "end_day")
+        self._sessions = DeltaTable(spark, f"{path}/private/sessions", _SESSION_SCHEMA, _net)
+        self._corpus = DeltaTable(spark, f"{path}/corpus", _CORPUS_SCHEMA, _net)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         timed = arrivals.where("ts IS NOT NULL")
@@ -48,28 +54,31 @@ class ReadingSessions(StreamJob):
     def take_in(self, batch: DataFrame, batch_no: int) -> None:
         replace_partitions(batch.withColumn("batch", F.lit(batch_no)), self._views, ["batch"])
         views = self._stored_views().where(F.col("batch") == batch_no)
-        self._sessions.change(str(batch_no), lambda stored: self._extend(stored, views))
-
-    def finish_run(self) -> None:
-        lines = (
-            self._sessions.read()
-            .where(f"NOT spoiled AND size(ids) >= {self._rules.min_length}")
-            .selectExpr("array_join(ids, ' ') AS line", "size(ids) AS n_tokens")
-        )
-        replace_table(lines, f"{self.path}/corpus")
+        changes = cache(lambda: materialize(self._changes(views)))
+        # The corpus goes first: a stop between the two leaves the sessions to derive them again.
+        self._corpus.add(str(batch_no), lambda: self._lines(changes()))
+        self._sessions.add(str(batch_no), changes)
 
     def read(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.path}/corpus", _CORPUS_SCHEMA)
+        return each_copy(self._corpus.read()).drop("copy")
+
+    def _lines(self, sessions: DataFrame) -> DataFrame:
+        usable = sessions.where(f"NOT spoiled AND size(ids) >= {self._rules.min_length}")
+        return _net(
+            usable.selectExpr("array_join(ids, ' ') AS line", "size(ids) AS n_tokens", "copies")
+        )
 
     def _stored_views(self) -> DataFrame:
         return read_if_present(self.spark, self._views, _VIEW_SCHEMA)
 
-    def _extend(self, stored: DataFrame, batch: DataFrame) -> Change | None:
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The sessions that a batch adds and withdraws, with `copies` of 1 and -1."""
         gap = self._rules.gap_seconds
-        if (in_reach := sessions_in_reach(stored, batch, gap)) is None:
-            return None
         blocked = F.bool_or(F.col("id").isin(*self._rules.blocklist)).alias("spoiled")
-        fresh = activity_spans(batch, gap, blocked, client=["client"])
+        fresh = materialize(activity_spans(batch, gap, blocked, client=["client"]))
+        in_reach = materialize(
+            self._sessions.read(lambda stored: sessions_in_reach(stored, fresh, gap, ["client"]))
+        )
         sessions = materialize(
             merge_spans(
                 in_reach.unionByName(fresh, allowMissingColumns=True),
@@ -81,14 +90,13 @@ class ReadingSessions(StreamJob):
         )
         outdated = F.expr("NOT spoiled AND ids IS NULL")
         current = sessions.where(~outdated).unionByName(self._reread(sessions.where(outdated)))
-        days = self._sessions.partitions_of(in_reach)
-        return days, current.withColumn("end_day", utc_day("end_ts"))
+        withdrawn = in_reach.withColumn("copies", -F.col("copies"))
+        return _net(current.withColumn("copies", F.lit(1)).unionByName(withdrawn))
 
     def _reread(self, sessions: DataFrame) -> DataFrame:
         """The sessions with their `ids` taken from the stored views, reloads collapsed."""
         gap, longest = self._rules.gap_seconds, self._rules.max_length
-        since = sessions.select(F.min("start_ts")).scalar()
-        views = self._stored_views().where(F.col("ts") >= since)
+        views = self._stored_views().where(near_days_of(sessions, 0, "ts", "ts"))
         # A client's time slot belongs to at most one session, which makes this an equi-join.
         slots = F.explode(F.sequence(time_slot("start_ts", gap), time_slot("end_ts", gap)))
         members = join_dimension(
