@@ -3,6 +3,7 @@
 import gzip
 import re
 import shutil
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from trailvec.cli import main
 from trailvec.plans import release as stages
 from trailvec.queries import releases, releases_sql
 from trailvec.queries.current import RELEASE_DAYS, RELEASE_DIMS
-from trailvec.rules import ReaderRules, TrainingSettings
+from trailvec.rules import ReaderRules, SessionRules, TrainingSettings
 from trailvec.sources.files import IncompleteOutput
 from trailvec.sources.release import Release
 from trailvec.sources.scratch import checkpoint_root
@@ -114,13 +115,43 @@ def test_a_half_written_output_is_refused_and_then_made_again(release, tmp_path)
     with pytest.raises(IncompleteOutput, match="half written; run the corpora stage"):
         stages.build_models(release, ["en"], [4])
     before = parts(tmp_path)
-    wanted = {"langs": ["all", "en"], "dims": [4, 8], "settings": QUICK}
+    wanted = {"langs": ["all", "en"], "dims": [4, 8]}
     stages.run_release(release, ["corpora", "models"], resume=True, **wanted)
     changed = changed_folders(before, parts(tmp_path))
     assert len(changed) == 5 and all("lang=en" in folder for folder in changed)
     assert rows(stages.inventory(release)) == whole
 
 
+@pytest.mark.parametrize(
+    ("change", "rebuilt"),
+    [
+        ({}, set()),
+        ({"last_day": RELEASE_DAYS[0]}, {"histories", "corpora/lang=en"}),
+        ({"reader_rules": ReaderRules(min_readers=60)}, {"histories", "corpora/lang=en"}),
+        ({"session_rules": SessionRules(gap_seconds=60)}, {"corpora/lang=en"}),
+    ],
+    ids=["nothing", "days", "readers", "gap"],
+)
+def test_resuming_with_other_arguments_rebuilds_what_they_affect(release, data_dir, change, rebuilt):
+    before = parts(release.path)
+    days = dict(zip(("first_day", "last_day"), RELEASE_DAYS))
+    arguments = {"data_dir": data_dir, "langs": ["en"], "resume": True} | days | change
+    stages.run_release(release, ["histories", "corpora"], **arguments)
+    assert changed_folders(before, parts(release.path)) == rebuilt
+
+
+def test_resuming_trains_only_the_unfinished_models(release, monkeypatch):
+    trained = []
+    monkeypatch.setattr(stages, "build_models", lambda _, *due: trained.extend(product(*due[:2])))
+    for model in ("lang=all/dim=4", "lang=en/dim=8"):
+        (Path(release.path) / "vectors" / model / "_SUCCESS").unlink()
+    wanted = {"langs": ["all", "en"], "dims": [4, 8], "resume": True}
+    stages.run_release(release, ["models"], **wanted)
+    assert trained == [("all", 4), ("en", 8)]
+    stages.run_release(release, ["models"], settings=QUICK, **wanted)
+    assert len(trained) == 2 + 4
+
+
 def test_a_stage_leaves_no_scratch_tables(spark, small_data_dir, tmp_path):
     scratch = Path(checkpoint_root(spark).removeprefix("file:"))
     before = set(scratch.glob("trailvec-*"))

@@ -1,6 +1,7 @@
 """From raw requests to the article views of eligible readers."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -69,8 +70,17 @@ def canonical_pageviews(
     rules: ReaderRules = ReaderRules(),
 ) -> DataFrame:
     """Human article views, with redirects resolved and item ids attached."""
-    carried = [*LOG_DAY, *rules.client, "ts", "lang"]
-    views = extract_article(human_pageviews(requests, rules)).select(*carried, "raw_title")
+    return _with_items(requested_articles(requests, rules), redirects, sitelinks)
+
+
+def requested_articles(requests: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:
+    """Human views as narrow rows: log day, client, `ts`, `lang` and the decoded `raw_title`."""
+    views = extract_article(human_pageviews(requests, rules))
+    return views.select(*LOG_DAY, *rules.client, "ts", "lang", "raw_title")
+
+
+def _with_items(views: DataFrame, redirects: DataFrame, sitelinks: DataFrame) -> DataFrame:
+    carried = views.drop("raw_title").columns
     if fits_broadcast(redirects):
         mapped = attach_item_ids(resolve_redirects(views, redirects), sitelinks)
     else:
@@ -106,9 +116,28 @@ def reader_pageviews(
     sitelinks: DataFrame,
     rules: ReaderRules = ReaderRules(),
 ) -> DataFrame:
-    """The canonical views of clients that never edit in these requests."""
-    views = canonical_pageviews(requests, redirects, sitelinks, rules)
-    return exclude_editors(views, editor_clients(requests, rules), rules.client, requests)
+    """The canonical views of clients that never edit in these requests.
+
+    The log is scanned twice, for editors and for views. If a join needs a shuffle, the decoded
+    views are stored first, so that the search for hot keys reads only their key columns.
+    """
+    editors = measured(editor_clients(requests, rules).select(*rules.client))
+    views = requested_articles(requests, rules)
+    if not all(map(fits_broadcast, (redirects, sitelinks, editors))):
+        views = materialize(views)
+    return exclude_editors(_with_items(views, redirects, sitelinks), editors, rules.client, views)
+
+
+def with_client_keys(requests: DataFrame, rules: ReaderRules) -> tuple[DataFrame, ReaderRules]:
+    """Requests whose client is a 128-bit fingerprint, and the rules that go with them.
+
+    That spares jobs whose output names no client from carrying long texts through their shuffles.
+    One of the new fields is null if any of the old ones was.
+    """
+    nulls = [F.isnull(name) for name in rules.client]
+    keys = {f"client_key_{half}": F.xxhash64(F.lit(half), *nulls, *rules.client) for half in "ab"}
+    keys["client_is_known"] = F.when(~F.array_contains(F.array(*nulls), True), True)
+    return requests.withColumns(keys), replace(rules, client=tuple(keys))
 
 
 def clients_per_item(views: DataFrame, rules: ReaderRules = ReaderRules()) -> DataFrame:

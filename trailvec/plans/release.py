@@ -3,6 +3,7 @@
 Each stage starts from what the one before has stored, so they can run together or apart.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from itertools import product
@@ -15,7 +16,7 @@ from trailvec.operators import histories, pageviews, sessions, training
 from trailvec.operators.corpus import count_tokens
 from trailvec.operators.skew import measured
 from trailvec.rules import ReaderRules, SessionRules, TrainingSettings
-from trailvec.sources.release import Release
+from trailvec.sources.release import Output, Release
 from trailvec.sources.scratch import materialize, scratch_scope
 from trailvec.sources.tables import read_days, read_table
 
@@ -70,8 +71,11 @@ def build_histories(
     rules: ReaderRules = ReaderRules(),
 ) -> None:
     """Store one anonymous history per eligible reader of these log days."""
-    views = _publishable_views(*release_inputs(release.spark, data_dir, first_day, last_day), rules)
-    release.write_histories(histories.encode_histories(histories.client_histories(views, rules)))
+    requests, *tables = release_inputs(release.spark, data_dir, first_day, last_day)
+    requests, keyed = pageviews.with_client_keys(requests, rules)
+    views = _publishable_views(requests, *tables, keyed)
+    release.write_histories(histories.encode_histories(histories.client_histories(views, keyed)))
+    release.note_recipe((), (data_dir, first_day, last_day, rules))
 
 
 def build_corpora(
@@ -79,8 +83,10 @@ def build_corpora(
 ) -> DataFrame:
     """Cut the stored histories into one corpus per language; returns the sessions it stored."""
     langs = list(dict.fromkeys(langs))
-    corpora = sessions.corpus_lines(release.read_histories(), langs, rules)
+    corpora = materialize(sessions.corpus_lines(release.read_histories(), langs, rules))
     release.write_corpora(corpora, langs)
+    for lang in langs:
+        release.note_recipe((lang,), rules)
     return corpora
 
 
@@ -97,6 +103,8 @@ def build_models(
         raise ValueError(f"dimensions must be positive, not {dims}")
     models = training.train_negative_sampling(release.read_corpora(langs), dims, settings)
     release.write_models(models, langs, dims)
+    for model in product(langs, dims):
+        release.note_recipe(model, settings)
 
 
 def run_release(
@@ -115,23 +123,28 @@ def run_release(
 ) -> None:
     """Run the chosen stages in order. None starts unless all have their arguments.
 
-    Outputs are replaced. With `resume`, those that are complete and no older than their input
-    are kept instead, so that a stopped run goes on where it was.
+    Outputs are replaced. With `resume`, those that are complete and were made with the same
+    arguments from the same input are kept instead, so that a stopped run goes on where it was.
     """
     _check_stages(
         stages, data_dir=data_dir, first_day=first_day, last_day=last_day, langs=langs, dims=dims
     )
-    if "histories" in stages and not (resume and release.has_histories()):
+
+    def is_due(output: Output, arguments: object) -> bool:
+        return not (resume and release.is_current(output, arguments))
+
+    if "histories" in stages and is_due((), (data_dir, first_day, last_day, reader_rules)):
         build_histories(release, data_dir, first_day, last_day, reader_rules)
-    if "corpora" in stages:
-        due = [lang for lang in langs if not (resume and release.has_current_corpus(lang))]
-        if due:
+    if "corpora" in stages and (due := [lang for lang in langs if is_due((lang,), session_rules)]):
+        with scratch_scope():
             build_corpora(release, due, session_rules)
     if "models" in stages:
-        models = product(langs, dims)
-        due = [model for model in models if not (resume and release.has_current_model(*model))]
-        if due:
-            build_models(release, [lang for lang, _ in due], [dim for _, dim in due], settings)
+        by_due_dims = defaultdict(list)
+        for lang in langs:
+            by_due_dims[tuple(dim for dim in dims if is_due((lang, dim), settings))].append(lang)
+        by_due_dims.pop((), None)
+        for due_dims, due_langs in by_due_dims.items():
+            build_models(release, due_langs, due_dims, settings)
 
 
 def _check_stages(stages: Sequence[str], **arguments: object) -> None:

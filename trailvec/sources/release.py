@@ -1,5 +1,7 @@
 """Where a release keeps the output of each stage."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
@@ -13,6 +15,10 @@ from trailvec.sources.tables import SCHEMAS
 
 MODEL_SCHEMA = "token string, n bigint, rank bigint, vector array<double>, lang string, dim int"
 _MODEL_KEYS = ["lang", "dim"]
+_RECIPE = "_recipe.json"
+
+# An output is named by no key (the histories), a language (its corpus), or language and dimension.
+Output = tuple[()] | tuple[str] | tuple[str, int]
 
 
 class Release:
@@ -25,7 +31,8 @@ class Release:
     vector_text/lang=L/dim=D/   the same model as text
 
     Writing an output replaces it and nothing else. Each of these folders gets a `_SUCCESS` marker
-    last, and reading one without the marker raises `IncompleteOutput`.
+    last, and reading one without the marker raises `IncompleteOutput`. A recipe beside the marker
+    tells with which arguments, and from which run's input, a stage made the output.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
@@ -74,10 +81,6 @@ class Release:
 
         return reduce(DataFrame.union, map(corpus, langs))
 
-    def has_current_corpus(self, lang: str) -> bool:
-        """Whether a corpus is stored in full and is no older than the histories."""
-        return files.is_complete(self.spark, self._corpus_folder(lang), f"{self.path}/histories")
-
     def stored_corpora(self) -> list[str]:
         """The languages whose corpus is stored in full."""
         langs = self._partition_values(f"{self.path}/corpora")
@@ -104,11 +107,6 @@ class Release:
             self._require(self._model_folder("vectors", lang, dim), "models")
         return self._load_models(keys)
 
-    def has_current_model(self, lang: str, dim: int) -> bool:
-        """Whether a model is stored in full and is no older than its corpus."""
-        folder = self._model_folder("vectors", lang, dim)
-        return files.is_complete(self.spark, folder, self._corpus_folder(lang))
-
     def stored_models(self) -> list[tuple[str, int]]:
         """The languages and dimensions of the models that are stored in full."""
         return [
@@ -118,6 +116,35 @@ class Release:
             if files.is_complete(self.spark, self._model_folder("vectors", lang, dim))
         ]
 
+    def note_recipe(self, output: Output, arguments: object) -> None:
+        """Record that an output has just been made from its stored input with these arguments."""
+        recipe = {"run": uuid.uuid4().hex, "made_with": self._made_with(output, arguments)}
+        files.write_note(self.spark, f"{self._folder(output)}/{_RECIPE}", json.dumps(recipe))
+
+    def is_current(self, output: Output, arguments: object) -> bool:
+        """Whether an output is complete, and was made from today's input with these arguments."""
+        is_same = self._recipe(output).get("made_with") == self._made_with(output, arguments)
+        return is_same and files.is_complete(self.spark, self._folder(output))
+
+    def _made_with(self, output: Output, arguments: object) -> dict:
+        input_run = self._recipe(output[:-1]).get("run") if output else None
+        return {"arguments": repr(arguments), "input_run": input_run}
+
+    def _recipe(self, output: Output) -> dict:
+        path = f"{self._folder(output)}/{_RECIPE}"
+        if not files.exists(self.spark, path):
+            return {}
+        try:
+            return json.loads(files.read_note(self.spark, path))
+        except json.JSONDecodeError:
+            # The run stopped while writing the recipe.
+            return {}
+
+    def _folder(self, output: Output) -> str:
+        if len(output) == 2:
+            return self._model_folder("vectors", *output)
+        return self._corpus_folder(*output) if output else f"{self.path}/histories"
+
     def _load_models(self, keys: Sequence[tuple[str, int]]) -> DataFrame:
         folders = (self._model_folder("vectors", lang, dim) for lang, dim in keys)
         present = [folder for folder in folders if files.exists(self.spark, folder)]
