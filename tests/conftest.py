@@ -27,16 +27,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """The largest sample tables."""
+    return sample_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """The medium-sized sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from trailvec.cli import main
 from trailvec.plans.models import store_index
 from trailvec.queries import articles, sessions, streams, vectors
 from trailvec.sources.tables import read_table
+from trailvec.streaming.counts import CorpusVocabulary
 
 
 @pytest.fixture
@@ -52,10 +53,10 @@ def test_one_day_is_taken_in(spark, small_data_dir, run, stored):
     assert sum(rows(stored("rows"), "n_views")) == logged.count() > 0
 
 
-def test_a_stream_takes_in_nothing_twice(spark, small_data_dir, run, stored):
+def test_a_stream_takes_in_nothing_twice(spark, small_data_dir, tmp_path, run):
     for _ in range(2):
         run("stream --job vocabulary --data DATA --out OUT")
-    frequent = stored("tokens/rows").where("n >= 50").drop("bucket")
+    frequent = CorpusVocabulary(spark, str(tmp_path)).read()
     assert rows(frequent) == rows(streams.stream_corpus_vocabulary(spark, small_data_dir))
 
 
@@ -66,6 +67,20 @@ def test_a_stored_index_answers_lookups(spark, small_data_dir, tmp_path, run, st
     assert rows(stored("answers"), *expected.columns) == rows(expected)
 
 
+def test_a_text_file_is_searched_in_full_and_mapped(tmp_path, run, stored, capsys):
+    long_names = [f"{'x' * 100}{number} 1 {number / 500}" for number in range(150)]
+    (tmp_path / "model.txt").write_text("\n".join(["152 2", "a -1 0", *long_names, "a 1 0"]))
+    model = "--source OUT/model.txt --lang en"
+    run(f"similar {model} --tokens a --top 200")
+    assert capsys.readouterr().out.count("x" * 100) == 150
+    run(f"similar {model} --tokens a --top 120 --out OUT/answers")
+    assert rows(stored("answers"), "position") == list(range(1, 121))
+    run(f"map-model {model} --components 1 --out OUT/map")
+    assert stored("map").where("kept_variance < 1").count() == 152
+    with pytest.raises(SystemExit):
+        run("similar --lang en --tokens a")
+
+
 def test_an_audit_shows_its_counts(run, stored, capsys):
     run("audit --source DATA/request_log.parquet --out OUT")
     assert "partial_client" in capsys.readouterr().out

@@ -4,13 +4,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import rows, run_sql
-from trailvec.operators import clustering, comparison
+from trailvec.operators import clustering, comparison, layout
 from trailvec.operators.graphs import connected_components
 from trailvec.queries import vectors, vectors_sql
+from trailvec.sources.scratch import materialize
 
 
 def by_token(frame, tokens):
@@ -129,6 +131,54 @@ def test_the_title_map_keeps_the_neighbours_of_the_reduced_model(spark, data_dir
     assert kept_neighbours(projected(stored, 20), points) > 0.65
 
 
+def test_a_large_map_keeps_its_neighbours(spark):
+    chance = np.random.default_rng(0)
+    stored = np.repeat(chance.normal(size=(600, 12)), 15, axis=0) + chance.normal(0, 0.1, (9000, 12))
+    tokens = [f"Q{number}" for number in range(len(stored))]
+    model = spark.createDataFrame(pa.table({"token": tokens, "rank": range(9000), "vector": [*stored]}))
+    found = by_token(layout.neighbour_map(materialize(model)), tokens)
+    points, kept = np.array([(row.x, row.y) for row in found]), []
+    for place in range(0, len(points), 7):
+        nearest = np.argsort(np.linalg.norm(points - points[place], axis=1))[1:11]
+        kept.append(np.mean(nearest // 15 == place // 15))
+    assert np.mean(kept) > 0.65
+
+
+def nearest_rows(points, n):
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    np.fill_diagonal(distances, np.inf)
+    return np.argsort(distances, axis=1, kind="stable")[:, :n]
+
+
+def test_each_published_model_gets_a_map_of_its_own(spark, any_data_dir):
+    loaded = run_sql(any_data_dir, f"FROM ({vectors_sql.LOADED_VECTORS_SQL}) ORDER BY ALL").to_pylist()
+    found = rows(vectors.map_vector_files(spark, any_data_dir))
+    assert [row[:5] for row in found] == [
+        (row["file_name"], row["rank"], row["lang"], len(row["vector"]), row["token"])
+        for row in loaded
+    ]
+    for model in {row[2:4] for row in found}:
+        own = [place for place, row in enumerate(found) if row[2:4] == model]
+        units = np.array([loaded[place]["vector"] for place in own])
+        reduced, results = projected(units, 10), np.array([found[place][5:] for place in own])
+        assert np.allclose(results[:, 0], reduced.var(axis=0).sum() / units.var(axis=0).sum())
+        on_map = nearest_rows(results[:, 1:], max(20, len(own) // 50))
+        kept = [np.isin(*lists) for lists in zip(nearest_rows(reduced, 10), on_map)]
+        assert np.isfinite(results).all() and np.mean(kept) >= 0.6
+
+
+def test_a_map_does_not_depend_on_the_partitioning(spark, small_data_dir, configure):
+    model = vectors.item_model(spark, small_data_dir)
+    first = rows(layout.component_map(model, 5, sweeps=2), "token", "x", "y")
+    configure("spark.sql.shuffle.partitions", "3")
+    assert rows(layout.component_map(model.repartition(3), 5, sweeps=2), "token", "x", "y") == first
+
+
+def test_a_model_of_equal_vectors_has_a_map_but_no_variance(spark):
+    model = spark.range(3).selectExpr("string(id) token", "id rank", "array(0.1D, 0.7D) vector")
+    assert rows(layout.component_map(model, sweeps=1), "x", "y", "kept_variance") == [(0, 0, None)] * 3
+
+
 @pytest.mark.parametrize(
     ("query", "lang"), [(vectors.neighbour_map_2d, "all"), (vectors.title_map_2d, "en")]
 )
@@ -148,6 +198,7 @@ def test_maps_place_equal_and_zero_vectors_too(spark, awkward_data_dir, as_if_la
         vectors.similarity_components,
         vectors.neighbour_map_2d,
         vectors.title_map_2d,
+        vectors.map_vector_files,
     ],
 )
 def test_an_empty_model_gives_no_rows(spark, empty_data_dir, query):

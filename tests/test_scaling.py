@@ -9,7 +9,7 @@ from tests.support import rows
 from trailvec.operators import pageviews, sessions, timelines
 from trailvec.operators.ranking import number_rows
 from trailvec.operators.skew import join_dimension
-from trailvec.queries import traffic, vectors
+from trailvec.queries import articles, corpus, releases, traffic, vectors
 from trailvec.sources.tables import read_table
 
 ROWS = 90_000
@@ -79,6 +79,47 @@ def test_the_log_is_shuffled_once_when_no_table_is_small(spark, small_data_dir,
     assert above_the_log.count("Exchange") == 1 and "Broadcast" not in plan(views)
 
 
+def scans_of(spark, name, job):
+    """How often the first plans of all the queries that a job runs scan files of this name."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).count()
+    bus.waitUntilEmpty()
+    first = history.executionsList().last().executionId() + 1
+    job()
+    bus.waitUntilEmpty()
+    numbers = range(first, history.executionsList().last().executionId() + 1)
+    plans = (history.execution(number).get().physicalPlanDescription() for number in numbers)
+    first_plans = (text.rpartition("== Initial Plan ==")[2] for text in plans)
+    return sum(len(re.findall(f"FileScan.*Location: [^]]*{name}", text)) for text in first_plans)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "scans"),
+    [
+        (releases.build_reader_histories, "request_log", 2),
+        (traffic.eligible_pageviews, "request_log", 2),
+        (releases.build_item_corpus, "histories", 1),
+    ],
+)
+def test_whole_jobs_scan_their_input_sparingly(
+    spark, small_data_dir, configure, as_if_large, query, name, scans
+):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    configure("spark.sql.ui.explainMode", "simple")
+    assert scans_of(spark, name, lambda: query(spark, small_data_dir).collect()) == scans
+
+
+@pytest.mark.parametrize("query", [articles.titles_to_items, articles.items_to_titles])
+def test_lookups_pick_their_sitelinks_before_any_shuffle(spark, small_data_dir, plan, query):
+    text = plan(query(spark, small_data_dir))
+    assert text.count("hashpartitioning") == 1
+    assert "LeftSemi" in text.partition("hashpartitioning")[2]
+
+
+def test_all_noise_draws_share_one_join(spark, small_data_dir, plan):
+    assert len(re.findall(r"Join \[slot", plan(corpus.negative_samples(spark, small_data_dir)))) == 1
+
+
 def test_histories_become_corpora_without_a_shuffle_or_python(spark, small_data_dir, plan):
     lines = read_table(spark, small_data_dir, "history_lines")
     text = plan(sessions.corpus_lines(lines, ["all", "en"]))

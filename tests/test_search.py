@@ -127,9 +127,20 @@ def test_searches_from_a_stored_index(spark, any_data_dir):
     assert recall(found, searches, any_data_dir) >= 0.95
 
 
-def test_a_search_looks_into_only_some_cells(spark, data_dir):
-    built = index.build_index(item_model(spark, data_dir))
-    assert built.probes <= len(built.centres) / 2
+def test_searches_between_subjects_look_into_more_cells_but_not_all(spark, large_data_dir):
+    units = brute_force.unit_rows(brute_force.stored_model(large_data_dir, "all")[1])
+    built, shares = index.build_index(item_model(spark, large_data_dir)), []
+    for n_items in (1, 2, 3):
+        picked = np.random.default_rng(n_items).choice(units[units.any(axis=1)], (600, n_items))
+        points = brute_force.unit_rows(picked.sum(axis=1))
+        searches = spark.createDataFrame(enumerate(points.tolist()), ["search", "vector"]).coalesce(1)
+        found = index.search_index(built, searches, ["search"])
+        answers = rows(found, "search", "neighbour", "position", "score")
+        assert recall(answers, dict(enumerate(points)), large_data_dir) >= 0.95
+        margin = index.margin_for_recall(built, searches, ["search"], 10, 0.5, index.RECALL)
+        scores = points @ built.centres.T
+        shares.append(np.mean(scores >= scores.max(axis=1, keepdims=True) - margin))
+    assert shares[0] < shares[2] < 0.5
 
 
 def test_a_missing_index_is_reported(spark, tmp_path):

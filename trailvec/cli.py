@@ -7,9 +7,12 @@ from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailvec.operators import neighbours, recommendations
+from trailvec.operators import neighbours, published, recommendations
 from trailvec.operators.index import search_index
+from trailvec.operators.linear import COMPONENTS
+from trailvec.operators.ranking import top_per_group
 from trailvec.plans import corpora, daily, dimensions, models, request_log
 from trailvec.plans import release as stages
 from trailvec.rules import ALL_LANGUAGES, CLOSE, NEIGHBOURS, SIMILAR, ReaderRules, TrainingSettings
@@ -17,6 +20,7 @@ from trailvec.session import get_session
 from trailvec.sources.files import IncompleteOutput
 from trailvec.sources.index_files import read_index
 from trailvec.sources.release import Release
+from trailvec.sources.scratch import materialize
 from trailvec.sources.tables import read_table, table_path
 from trailvec.streaming.counts import CorpusVocabulary, HourlyTraffic, ItemReaders
 from trailvec.streaming.pageviews import CanonicalViews, ReaderViews
@@ -24,6 +28,9 @@ from trailvec.streaming.sessions import ReadingSessions
 
 SHOWN_ROWS = 100
 
+# The options that name a model: either text files, or a release and a dimension.
+MODEL = "source root release dim"
+
 DAILY_TABLES = {
     "item-views": daily.DailyItemViews,
     "sessions": daily.DailySessions,
@@ -72,9 +79,10 @@ OPTIONS = {
     "titles": {"nargs": "+", "help": "titles of articles"},
     "top": {"type": int, "default": NEIGHBOURS, "help": "how many neighbours to find"},
     "min-score": {"type": float, "default": None, "help": "the cosine that they must exceed"},
+    "components": {"type": int, "default": COMPONENTS, "help": "principal axes to map from"},
     "table": {"choices": list(DAILY_TABLES), "help": "the table to keep"},
     "job": {"choices": list(STREAM_JOBS), "help": "the job to run"},
-    "files-per-batch": {"type": int, "default": None, "help": "all that have arrived by default"},
+    "files-per-batch": {"type": int, "default": None, "help": "by default, 256 GB of them"},
     "name": {"help": "a function in trailvec.queries, such as traffic.request_funnel"},
 }
 
@@ -83,7 +91,7 @@ _COMMANDS: list[tuple[Command, list[str], list[str]]] = []
 
 
 def command(options: str, optional: str = "") -> Callable[[Command], Command]:
-    """Offer a function as a command with these `OPTIONS`. A DataFrame it returns is shown."""
+    """Offer a function as a command with these `OPTIONS`. A DataFrame it returns is previewed."""
 
     def register(function: Command) -> Command:
         _COMMANDS.append((function, options.split(), optional.split()))
@@ -142,32 +150,48 @@ def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return stages.inventory(_release(spark, args)).orderBy("output")
 
 
-@command("root release lang dim tokens top min-score")
-def similar(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the nearest neighbours of some tokens in a release's model."""
-    model = _release(spark, args).read_models([(args.lang, args.dim)])
+@command("lang tokens top min-score", f"{MODEL} out")
+def similar(spark: SparkSession, args: Namespace) -> None:
+    """Find the nearest neighbours of some tokens, in text files or in a release's model."""
+    model = _unique_tokens(_model_rows(spark, args, args.lang))
     searches = spark.createDataFrame([(args.lang, name) for name in args.tokens], ["lang", "token"])
     floor = SIMILAR if args.min_score is None else args.min_score
     found = neighbours.similar_to_tokens(searches, model, args.top, floor)
-    return found.drop("lang").orderBy("token", "position")
+    _answer(found.drop("lang").orderBy("token", "position"), len(args.tokens) * args.top, args)
 
 
-@command("root release data lang dim titles top min-score")
-def related(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show articles related to some titles in any language, through a release's item model."""
-    model = _release(spark, args).read_models([(ALL_LANGUAGES, args.dim)])
+@command("data lang titles top min-score", f"{MODEL} out")
+def related(spark: SparkSession, args: Namespace) -> None:
+    """Find articles related to some titles in any language, through a model of items."""
+    model = _unique_tokens(_model_rows(spark, args, ALL_LANGUAGES))
     rows = [(title, args.lang, title) for title in args.titles]
     searches = spark.createDataFrame(rows, ["lookup_id", "lang", "title"])
     sitelinks = read_table(spark, args.data, "sitelinks")
     floor = CLOSE if args.min_score is None else args.min_score
     found = recommendations.similar_titles(searches, sitelinks, model, args.top, floor)
-    return found.withColumnRenamed("lookup_id", "search").orderBy("search", "position")
+    ordered = found.withColumnRenamed("lookup_id", "search").orderBy("search", "position")
+    _answer(ordered, len(args.titles) * args.top, args)
+
+
+@command("source lang data top min-score out")
+def search_files(spark: SparkSession, args: Namespace) -> None:
+    """Answer the items and titles in a data folder's lookups from the text models in --source."""
+    tables = (read_table(spark, args.data, name) for name in ("lookups", "sitelinks"))
+    loaded = _model_rows(spark, args, args.lang)
+    published.search_models(loaded, *tables, args.top, args.min_score).write.parquet(args.out)
 
 
-@command("root release lang dim out")
+@command("lang components out", MODEL)
+def map_model(spark: SparkSession, args: Namespace) -> None:
+    """Place text models or a release's model on a map, made from some principal components."""
+    rows = _model_rows(spark, args, args.lang)
+    published.map_models(rows, args.components).write.parquet(args.out)
+
+
+@command("lang out", MODEL)
 def build_index(spark: SparkSession, args: Namespace) -> None:
-    """Store a search index of a release's model."""
-    models.store_index(_release(spark, args).read_models([(args.lang, args.dim)]), args.out)
+    """Store a search index of a text model or of a release's model."""
+    models.store_index(_unique_tokens(_model_rows(spark, args, args.lang)), args.out)
 
 
 @command("source data out")
@@ -266,6 +290,31 @@ def _release(spark: SparkSession, args: Namespace) -> Release:
     return Release(spark, args.root, args.release)
 
 
+def _model_rows(spark: SparkSession, args: Namespace, lang: str) -> DataFrame:
+    """The rows of the model that the `MODEL` options name, in the form of loaded files."""
+    if args.source:
+        return materialize(models.read_text(spark, args.source)).withColumn("lang", F.lit(lang))
+    if not (args.root and args.release and args.dim):
+        raise ValueError("name a model with --source, or with --root, --release and --dim")
+    model = _release(spark, args).read_models([(lang, args.dim)])
+    return model.select(F.lit(args.release).alias("file_name"), "rank", "token", "vector", "lang")
+
+
+def _unique_tokens(rows: DataFrame) -> DataFrame:
+    """One model in which a repeated token keeps its last row."""
+    if rows.select(F.size("vector")).distinct().count() > 1:
+        raise ValueError("the files hold models of several widths; name those of one")
+    return top_per_group(rows, ["token"], [F.desc("file_name"), F.desc("rank")], 1).drop("position")
+
+
+def _answer(found: DataFrame, most_rows: int, args: Namespace) -> None:
+    """Store the answers to a search in a new --out, or else show all of them in full."""
+    if args.out:
+        found.write.parquet(args.out)
+    else:
+        found.show(most_rows, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="trailvec", description=__doc__)

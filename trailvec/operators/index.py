@@ -1,12 +1,14 @@
 """Approximate search through an inverted file.
 
-A model is divided into cells around k-means centres, and a search looks only into the cells with
-the nearest centres. How many that must be is measured when the index is built. Scores are exact
-cosines; only the choice of candidates is approximate.
+A model is divided into cells around k-means centres that are fitted to all of its vectors. There
+are as many as the square root of its size, so a billion tokens need 32,000, and only they are
+broadcast. A search looks into every cell whose centre scores within a margin of its best one, so
+one that lies between subjects looks into more. The margin is measured on each batch of searches,
+and the stored index does not depend on them. Scores are exact cosines.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,64 +16,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailvec.functions.hashing import random_share
-from trailvec.functions.matrices import to_lists, to_matrix
+from trailvec.functions.matrices import to_matrix
+from trailvec.functions.scoring import SCORES_AT_ONCE
 from trailvec.functions.vectors import is_complete
-from trailvec.operators.clustering import fit_centres
 from trailvec.operators.neighbours import MAX_BLOCK_ROWS, RowSets, nearest
 from trailvec.operators.vectors import directions
 from trailvec.rules import NEIGHBOURS, SIMILAR
 from trailvec.sources.scratch import materialize
 
-# The centres are the only part of an index that is broadcast, and this bounds them.
-MAX_CELLS = 4_096
-
-SAMPLE_PER_CELL = 64
 CENTRE_ITERATIONS = 6
-TRIAL_SEARCHES = 500
+TRIAL_SEARCHES = 200
 RECALL = 0.98
 
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`entries` (`token`, unit `vector`, `cell`), the cells' `centres`, and how to search them."""
+    """`entries` (`token`, unit `vector`, `cell`), the cells' `centres`, and a number of `shards`."""
 
     entries: DataFrame
     centres: np.ndarray
-    probes: int
     shards: int
 
 
-def build_index(
-    model: DataFrame,
-    recall: float = RECALL,
-    n: int = NEIGHBOURS,
-    min_score: float | None = SIMILAR,
-    seed: int = 0,
-) -> VectorIndex:
-    """Index one model so that searches find about the share `recall` of true neighbours."""
-    units = directions(model.select("token", "vector"))
+def build_index(model: DataFrame, seed: int = 0) -> VectorIndex:
+    """Index one model by spherical k-means, which starts from tokens that the seed picks."""
+    units = materialize(directions(model.select("token", "vector")))
     size = units.count()
     if not size:
-        return VectorIndex(units.withColumn("cell", F.lit(0)), np.empty((0, 0)), 0, 1)
-    cells = min(MAX_CELLS, math.isqrt(size))
-    sample = _some(units, SAMPLE_PER_CELL * cells / size, seed).withColumn("weight", F.lit(1.0))
-    centres = fit_centres(sample, cells, seed=seed, initMode="random", maxIter=CENTRE_ITERATIONS)
-    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    spark = model.sparkSession
-    entries = materialize(units.withColumn("cell", _nearest_cells(spark, centres, 1)[0]))
-
-    # Some tokens are searched exactly, to see how far down their lists of cells the answers lie.
-    trials = _some(entries, TRIAL_SEARCHES / size, seed + 1).drop("cell")
-    depth = (
-        nearest(trials, entries, ["token"], n, min_score)
-        .join(entries.selectExpr("token AS neighbour", "cell"), "neighbour")
-        .join(trials.withColumn("cells", _nearest_cells(spark, centres, len(centres))), "token")
-        .select(F.percentile(F.expr("array_position(cells, cell)"), recall))
-        .first()[0]
-    )
-    probes = len(centres) if depth is None else math.ceil(depth)
-    return VectorIndex(entries, centres, probes, math.ceil(size / MAX_BLOCK_ROWS))
+        return VectorIndex(units.withColumn("cell", F.lit(0)), np.empty((0, 0)), 1)
+    starts = units.orderBy(F.xxhash64(F.lit(seed), "token")).limit(math.isqrt(size))
+    centres = to_matrix(starts.toArrow()["vector"])
+    for _ in range(CENTRE_ITERATIONS):
+        centres = _recentred(units, centres)
+    entries = materialize(units.withColumn("cell", _near_cells(units, centres, 0)[0]))
+    return VectorIndex(entries, centres, math.ceil(size / MAX_BLOCK_ROWS))
+
+
+def margin_for_recall(
+    index: VectorIndex,
+    searches: DataFrame,
+    keys: Sequence[str],
+    n: int,
+    min_score: float | None,
+    recall: float,
+) -> float:
+    """How far below a search's best centre the cells of this share of true neighbours lie.
+
+    It is measured by answering up to `TRIAL_SEARCHES` of the unit vectors in `searches` exactly.
+    """
+    trials = materialize(searches.orderBy(F.xxhash64(*keys)).limit(TRIAL_SEARCHES))
+    truth = nearest(trials, index.entries, keys, n, min_score).join(trials, list(keys))
+    homes = index.entries.selectExpr("token AS neighbour", "cell")
+    found = homes.join(F.broadcast(truth), "neighbour").select("vector", "cell").toArrow()
+    if not len(found):
+        return math.inf
+    points, which = np.unique(to_matrix(found["vector"]), axis=0, return_inverse=True)
+    scores = points @ index.centres.T
+    shortfalls = scores.max(axis=1)[which] - scores[which, found["cell"].to_numpy()]
+    return float(np.quantile(shortfalls, recall, method="higher")) + _ROUNDING
 
 
 def search_index(
@@ -80,8 +84,9 @@ def search_index(
     keys: Sequence[str],
     n: int = NEIGHBOURS,
     min_score: float | None = SIMILAR,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """Most of the `n` nearest tokens by cosine for each search, in the form of `nearest`.
+    """About the share `recall` of each search's `n` nearest tokens, in the form of `nearest`.
 
     Neighbouring cells share a shard, and a search travels once to each shard that it probes
     rather than once to each cell.
@@ -90,10 +95,11 @@ def search_index(
         return nearest(searches.limit(0), index.entries, keys, n, min_score)
     shards = (index.centres @ index.centres[: index.shards].T).argmax(axis=1)
     shard_of = F.expr(f"array({', '.join(map(str, shards))})")
+    units = directions(searches.where(is_complete("vector", index.centres.shape[1])))
+    margin = margin_for_recall(index, units, keys, n, min_score, recall)
+    probing = units.withColumn("cells", _near_cells(units, index.centres, margin))
     probing = materialize(
-        directions(searches.where(is_complete("vector", index.centres.shape[1])))
-        .withColumn("cells", _nearest_cells(searches.sparkSession, index.centres, index.probes))
-        .withColumn("shards", F.transform("cells", lambda cell: F.get(shard_of, cell)))
+        probing.withColumn("shards", F.transform("cells", lambda cell: F.get(shard_of, cell)))
     )
     visits = probing.withColumn("shard", F.expr("explode(array_distinct(shards))")).withColumn(
         "cells", F.expr("filter(cells, (cell, i) -> shards[i] = shard)")
@@ -106,26 +112,49 @@ def approximate_neighbour_table(
     model: DataFrame, n: int = NEIGHBOURS, min_score: float | None = SIMILAR, recall: float = RECALL
 ) -> DataFrame:
     """About the share `recall` of every token's `n` nearest neighbours in one model."""
-    index = build_index(model, recall, n, min_score)
-    return search_index(index, index.entries.drop("cell"), ["token"], n, min_score)
+    index = build_index(model)
+    return search_index(index, index.entries.drop("cell"), ["token"], n, min_score, recall)
 
 
-def _some(tokens: DataFrame, share: float, seed: int) -> DataFrame:
-    return tokens.where(random_share(f"index {seed}", "token") < share)
+def _centre_scores(vectors: pa.Array, centres: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Vectors, a bounded number at a time, with their scores against all centres."""
+    step = max(1, SCORES_AT_ONCE // len(centres))
+    for first in range(0, len(vectors), step):
+        points = to_matrix(vectors.slice(first, step))
+        yield points, points @ centres.T
 
 
-def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    """The `count` cells whose centres are nearest to `vector`, nearest first."""
-    shared = spark.sparkContext.broadcast(centres.astype(np.float32))
+def _recentred(units: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean direction of each cell that has any. Whole-number sums do not depend on order."""
+    shared = units.sparkSession.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        remoteness = -to_matrix(vectors).astype(np.float32) @ shared.value.T
-        cells = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(remoteness, cells, axis=1).argsort(axis=1)
-        return to_lists(np.take_along_axis(cells, order, axis=1).astype(np.int32))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shared.value.shape, np.int64)
+        for batch in batches:
+            for points, scores in _centre_scores(batch["vector"], shared.value):
+                np.add.at(sums, scores.argmax(axis=1), (points * 2**30).astype(np.int64))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "sum": sums[sums != 0]})
 
-    return nearest_cells("vector")
+    partial = units.select("vector").mapInArrow(partial_sums, "place bigint, sum bigint")
+    places, totals = partial.groupBy("place").sum("sum").toArrow().columns
+    sums = np.bincount(places.to_numpy(), totals.to_numpy(), centres.size).reshape(centres.shape)
+    sums = sums[sums.any(axis=1)] if sums.any() else centres
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
+def _near_cells(rows: DataFrame, centres: np.ndarray, margin: float) -> Column:
+    """The cells whose centres score within `margin` of the best for a row's `vector`."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<int>")
+    def near_cells(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in columns:
+            for _, scores in _centre_scores(vectors, shared.value):
+                row, cell = np.nonzero(scores >= scores.max(axis=1, keepdims=True) - margin)
+                offsets = np.searchsorted(row, np.arange(len(scores) + 1))
+                yield pa.ListArray.from_arrays(offsets, cell.astype(np.int32))
+
+    return near_cells("vector")
 
 
 def _probed_cells(searches: pa.Table, entries: pa.Table) -> RowSets:

@@ -3,9 +3,10 @@
 Points start at their principal components. Each is then pulled towards its nearest neighbours
 and pushed away from random other points, as in Tang et al. (2016), "Visualizing Large-scale and
 High-dimensional Data". A task moves one region of similar tokens many times over, against fixed
-copies of their neighbours elsewhere and of a small sample of the whole map; between such sweeps
-the regions exchange positions. The map starts small, where neighbours find each other quickly,
-and is stretched between sweeps until there is room for every point.
+copies of their neighbours elsewhere and of its share of all points, which are dealt out anew for
+every sweep; between sweeps the regions exchange positions. The map starts small, where neighbours
+find each other quickly, and is stretched between sweeps until there is room for every point.
+Regions and draws follow from the model and the seed alone, never from the cluster.
 """
 
 import math
@@ -13,20 +14,23 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.functions.hashing import random_share
+from trailvec.functions.hashing import random_below
 from trailvec.operators.index import VectorIndex, build_index, search_index
-from trailvec.operators.linear import principal_components
+from trailvec.operators.linear import COMPONENTS, principal_components, reduce_model
+from trailvec.operators.ranking import number_rows
 from trailvec.rules import NEIGHBOURS
 from trailvec.sources.scratch import LoopState, materialize
 
-MIN_REGION_ROWS = 500
-MAX_REGION_ROWS = 200_000
-LANDMARKS = 4_000
+CELLS_PER_REGION = 24
 
-GRAPH_RECALL = 0.9
+# Points within the unit ball that are lifted this high have angles in proportion to distances.
+LIFT = 20.0
+
+GRAPH_RECALL = 0.95
+SWEEPS = 12
 MOVES_PER_SWEEP = 25
 SWEEPS_PER_CHECKPOINT = 6
 START_SCALE = 10
@@ -36,21 +40,49 @@ MAX_FORCE = 4.0
 
 
 def neighbour_map(
-    model: DataFrame, n: int = NEIGHBOURS, sweeps: int = 12, seed: int = 0
+    model: DataFrame, n: int = NEIGHBOURS, sweeps: int = SWEEPS, seed: int = 0
+) -> DataFrame:
+    """Every `token` of one model, with its `rank`, at a point `x`, `y`, near those of its cosine."""
+    rows = model.select("token", "rank", "vector")
+    return _lay_out(rows, principal_components(rows, 2), n, sweeps, seed)
+
+
+def component_map(
+    model: DataFrame,
+    components: int = COMPONENTS,
+    n: int = NEIGHBOURS,
+    sweeps: int = SWEEPS,
+    seed: int = 0,
 ) -> DataFrame:
-    """Every `token` of one model, with its `rank`, at a point `x`, `y`."""
+    """As `neighbour_map`, but by Euclidean distance along the model's main axes.
+
+    `kept_variance` is those axes' share of the variance, or null if all directions are equal.
+    """
+    reduced, kept = reduce_model(model.select("token", "rank", "vector"), components)
+    reduced = materialize(reduced.withColumn("coords", _steady("coords")))
+    lifted = reduced.select("token", F.array_append("coords", LIFT).alias("vector"))
+    placed = _lay_out(lifted, reduced, n, sweeps, seed)
+    return placed.withColumn("kept_variance", F.lit(kept).cast("double"))
+
+
+def _steady(coords: str) -> Column:
+    """Coordinates without their last digits, which depend on the order of a distributed sum."""
+    return F.transform(coords, lambda x: F.rint(x * 2**20) / 2**20)
+
+
+def _lay_out(model: DataFrame, starts: DataFrame, n: int, sweeps: int, seed: int) -> DataFrame:
     size = max(1, model.count())
-    cores = model.sparkSession.sparkContext.defaultParallelism
-    regions = max(2, min(cores, size // MIN_REGION_ROWS), math.ceil(size / MAX_REGION_ROWS))
-    index = build_index(model, GRAPH_RECALL, n, None, seed)
-    points = materialize(_first_points(model, index, regions))
+    index = build_index(model, seed)
+    regions = max(2, math.ceil(len(index.centres) / CELLS_PER_REGION))
+    points = materialize(_first_points(starts, index, math.ceil(size / regions)))
     links = materialize(
-        search_index(index, index.entries.drop("cell"), ["token"], n, None)
+        search_index(index, index.entries.drop("cell"), ["token"], n, None, GRAPH_RECALL)
         .join(points, "token")
         .selectExpr("region AS task", "token", "neighbour")
     )
-    is_landmark = random_share(f"landmark {seed}", "token") * size < LANDMARKS
-    state = _with_tasks(points.withColumn("is_landmark", is_landmark), links, regions)
+    linking = links.groupBy(F.expr("neighbour AS token")).agg(F.expr("collect_set(task) AS tasks"))
+    tasks = F.expr("array_union(array(region), coalesce(tasks, array()))")
+    state = points.join(linking, "token", "left").withColumn("tasks", tasks)
     stretch = max(1, size / POINTS_AT_START_SCALE) ** (1 / (2 * sweeps))
     checkpoints = LoopState()
     for sweep in range(sweeps):
@@ -61,27 +93,19 @@ def neighbour_map(
     return state.select("token", "rank", "x", "y")
 
 
-def _first_points(model: DataFrame, index: VectorIndex, regions: int) -> DataFrame:
-    """Tokens at their principal components, in equal regions that keep index cells together."""
-    placed = principal_components(model.select("token", "rank", "vector"), 2)
-    in_cells = placed.join(index.entries.select("token", "cell"), "token", "left")
-    return in_cells.repartitionByRange(regions, "cell", "token").selectExpr(
+def _first_points(starts: DataFrame, index: VectorIndex, region_rows: int) -> DataFrame:
+    """Tokens at their first two `coords`, in equal regions that keep index cells together."""
+    in_cells = starts.join(index.entries.select("token", "cell"), "token", "left")
+    numbered = number_rows(in_cells, [], ["cell", "token"], "place")
+    return numbered.withColumn("coords", _steady("coords")).selectExpr(
         "token",
         "rank",
-        "spark_partition_id() AS region",
-        f"coords[0] * {START_SCALE} AS x",
-        f"coords[1] * {START_SCALE} AS y",
+        f"int((place - 1) DIV {region_rows}) AS region",
+        f"coalesce(get(coords, 0), 0) * {START_SCALE} AS x",
+        f"coalesce(get(coords, 1), 0) * {START_SCALE} AS y",
     )
 
 
-def _with_tasks(points: DataFrame, links: DataFrame, regions: int) -> DataFrame:
-    """Add the `tasks` that need a point: its own, those that link to it, or all for a landmark."""
-    linking = links.groupBy(F.expr("neighbour AS token")).agg(F.expr("collect_set(task) AS tasks"))
-    nearby = "array_union(array(region), coalesce(tasks, array()))"
-    tasks = F.expr(f"if(is_landmark, sequence(0, {regions - 1}), {nearby})")
-    return points.join(linking, "token", "left").withColumn("tasks", tasks)
-
-
 def _sweep(
     state: DataFrame,
     links: DataFrame,
@@ -90,29 +114,32 @@ def _sweep(
     rates: np.ndarray,
     seed: list[int],
 ) -> DataFrame:
-    """Show every point to the `tasks` that need it, and let each move its own region."""
+    """Show every point to the `tasks` that need it and to one that it repels, and move regions."""
 
     def move(points: pa.Table, edges: pa.Table) -> pa.Table:
         points, edges = points.sort_by("token"), edges.sort_by("neighbour")
         random = np.random.default_rng([*seed, points["task"][0].as_py()])
-        own = np.flatnonzero(pc.equal(points["region"], points["task"]).to_numpy())
-        landmarks = np.flatnonzero(points["is_landmark"].to_numpy())
+        own, repelling = (
+            np.flatnonzero(pc.equal(points[role], points["task"]).to_numpy())
+            for role in ("region", "repels")
+        )
         tails, heads = (
             pc.index_in(edges[end], points["token"].combine_chunks()).to_numpy()
             for end in ("token", "neighbour")
         )
         at = stretch * (points["x"].to_numpy() + 1j * points["y"].to_numpy())
         for rate in rates:
-            others = random.choice(landmarks, (len(own), PUSHES))
+            others = random.choice(repelling if len(repelling) else own, (len(own), PUSHES))
             local = random.random(others.shape) < 1 / regions
             others[local] = random.choice(own, local.sum())
             at[own] += rate * (_pull(at, tails, heads)[own] + _push(at[own, None] - at[others]))
-        moved = points.take(own).drop_columns(["x", "y", "task"])
+        moved = points.take(own).drop_columns(["x", "y", "task", "repels"])
         return moved.append_column("x", [at[own].real]).append_column("y", [at[own].imag])
 
+    dealt = state.withColumn("repels", random_below(regions, f"repel {seed}", "token").cast("int"))
     shown, linked = (
         side.repartitionById(regions, "task").groupBy("task")
-        for side in (state.selectExpr("*", "explode(tasks) AS task"), links)
+        for side in (dealt.selectExpr("*", "explode(array_union(tasks, array(repels))) task"), links)
     )
     return shown.cogroup(linked).applyInArrow(move, state.schema.toNullable())
 

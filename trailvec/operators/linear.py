@@ -15,6 +15,8 @@ from trailvec.functions.matrices import to_lists, to_matrix
 from trailvec.functions.text import spaced
 from trailvec.operators.vectors import unit_vectors
 
+COMPONENTS = 20
+
 
 def sum_of_products(rows: DataFrame, left: Column, right: Column) -> np.ndarray | None:
     """The sum over all rows of the outer product of two vectors; None without rows."""
@@ -48,22 +50,34 @@ def mapped(vector: Column | str, matrix: np.ndarray, origin: np.ndarray | float
     return apply(vector)
 
 
-def principal_components(model: DataFrame, k: int = 20) -> DataFrame:
+def principal_components(model: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """Replace `vector` by `coords`: its direction, centred, along the `k` main axes of a model.
 
     Each axis is signed so that its entry of greatest magnitude is positive.
     """
+    return reduce_model(model, k)[0]
+
+
+def reduce_model(model: DataFrame, k: int) -> tuple[DataFrame, float | None]:
+    """The `principal_components`, and their share of the variance; None if there is none."""
+    if k < 1:
+        raise ValueError(f"the number of components must be positive, not {k}")
     units = unit_vectors(model)
+    # Moments about one of the vectors lose no precision if the others lie close to it.
+    pivot = units.select(F.min("vector")).first()[0]
+    if not pivot:
+        return units.withColumnRenamed("vector", "coords"), None
     # With a 1 in front of every vector, the sum also holds their number and their total.
-    extended = F.expr("concat(array(1D), vector)")
+    extended = F.concat(F.array(F.lit(1.0)), F.zip_with("vector", F.lit(pivot), lambda x, y: x - y))
     moments = sum_of_products(units, extended, extended)
-    if moments is None:
-        return units.withColumnRenamed("vector", "coords")
     moments /= moments[0, 0]
     mean = moments[0, 1:]
-    axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :k]
+    variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
+    axes = axes[:, ::-1][:, :k]
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])])
-    return units.withColumn("coords", mapped("vector", axes * signs, mean)).drop("vector")
+    reduced = units.withColumn("coords", mapped("vector", axes * signs, mean + pivot))
+    kept = min(1.0, variances[-k:].sum() / variances.sum()) if variances.sum() > 0 else None
+    return reduced.drop("vector"), kept
 
 
 def linear_layout(model: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailvec.functions.text import spaced, underscored
 from trailvec.operators.neighbours import RowSets, nearest, neighbour_table
 from trailvec.operators.redirects import article_redirects
-from trailvec.operators.sitelinks import article_items, item_titles
+from trailvec.operators.sitelinks import article_items, item_titles, look_up
 from trailvec.operators.skew import join_dimension
 from trailvec.operators.vectors import directions, unit_vectors
 from trailvec.rules import CLOSE, NEIGHBOURS, SIMILAR
@@ -28,11 +28,11 @@ def similar_titles(
     The `n` nearest items are chosen first. Those without an article in the language are then
     dropped, and leave gaps in `position`.
     """
-    seeds = _with_item(searches.select("lookup_id", "lang", "title"), sitelinks)
+    seeds = with_item(searches.select("lookup_id", "lang", "title"), sitelinks)
     vectors = item_model.select("token", "vector")
     wanted = unit_vectors(vectors.join(seeds.select("token").distinct(), "token", "left_semi"))
     found = nearest(wanted, unit_vectors(vectors), ["token"], n, min_score)
-    titled = _with_neighbour_title(join_dimension(seeds, found, ["token"]), sitelinks)
+    titled = with_neighbour_title(join_dimension(seeds, found, ["token"]), sitelinks)
     return titled.selectExpr("lookup_id", "position", "neighbour AS id", "title", "score")
 
 
@@ -43,7 +43,7 @@ def related_reading(
     units = unit_vectors(item_model.select("token", "vector"))
     items = materialize(sitelinks.selectExpr("lang", "id AS token").distinct().join(units, "token"))
     found = nearest(items, items, ["lang", "token"], n, min_score, within=["lang"])
-    related = _with_neighbour_title(found, sitelinks).withColumnsRenamed(
+    related = with_neighbour_title(found, sitelinks).withColumnsRenamed(
         {"token": "id", "neighbour": "related_id", "title": "related_title"}
     )
     return join_dimension(
@@ -57,7 +57,7 @@ def translation_suggestions(
     """The `n` items nearest to a seed article that exist in `lang` but not in `target_lang`."""
     vectors = item_model.select("token", "vector")
     asked = searches.select("lookup_id", "lang", "title", "target_lang")
-    seeds = _with_item(asked.where("lang != target_lang"), sitelinks)
+    seeds = with_item(asked.where("lang != target_lang"), sitelinks)
     seeds = materialize(join_dimension(seeds, directions(vectors), ["token"]))
     candidates = (
         sitelinks.groupBy(F.expr("id AS token"))
@@ -68,7 +68,7 @@ def translation_suggestions(
     found = nearest(
         seeds, candidates, ["lookup_id", "lang"], n, within=["lang"], pairing=_missing_in_target
     )
-    return _with_neighbour_title(found, sitelinks).selectExpr(
+    return with_neighbour_title(found, sitelinks).selectExpr(
         "lookup_id", "position", "neighbour AS id", "title AS source_title", "score"
     )
 
@@ -99,7 +99,7 @@ def link_suggestions(
     # An article's few targets are gathered first, so that its text is shuffled only once.
     target = "struct(neighbour AS target_id, title AS target_title, score)"
     targets = (
-        _with_neighbour_title(nearby, sitelinks)
+        with_neighbour_title(nearby, sitelinks)
         .where("title != page_title")
         .groupBy("lang", "page_title")
         .agg(F.expr(f"collect_list({target}) AS targets"))
@@ -120,14 +120,15 @@ def link_suggestions(
     return mentions.drop("links").join(by_alias, ["lang", "page_title", "target_id"], "left_anti")
 
 
-def _with_item(searches: DataFrame, sitelinks: DataFrame) -> DataFrame:
+def with_item(searches: DataFrame, sitelinks: DataFrame) -> DataFrame:
     """Replace each search's `title` by the `token` of its item."""
-    items = article_items(sitelinks).withColumnRenamed("id", "token")
     spelled = searches.withColumn("title", underscored("title"))
-    return join_dimension(spelled, items, ["lang", "title"]).drop("title")
+    found = look_up(spelled, sitelinks, ["lang", "title"], article_items)
+    return found.drop("title").withColumnRenamed("id", "token")
 
 
-def _with_neighbour_title(found: DataFrame, sitelinks: DataFrame) -> DataFrame:
+def with_neighbour_title(found: DataFrame, sitelinks: DataFrame) -> DataFrame:
     """Add the `title` of each `neighbour` in `lang`, and drop those that have none."""
-    titles = item_titles(sitelinks).withColumnRenamed("id", "neighbour")
-    return join_dimension(materialize(found), titles, ["lang", "neighbour"])
+    wanted = materialize(found.drop("id").withColumnRenamed("neighbour", "id"))
+    titled = look_up(wanted, sitelinks, ["lang", "id"], item_titles)
+    return titled.withColumnRenamed("id", "neighbour")

@@ -1,12 +1,14 @@
 """Lookups between articles and items, and checks of the tables behind them."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailvec.functions.text import underscored
 from trailvec.operators.pageviews import disambiguation_pages
 from trailvec.operators.redirects import article_redirects
-from trailvec.operators.skew import join_dimension
+from trailvec.operators.skew import fits_broadcast, join_dimension
 from trailvec.rules import ReaderRules
 
 
@@ -23,14 +25,30 @@ def item_titles(sitelinks: DataFrame) -> DataFrame:
 def titles_to_items(searches: DataFrame, sitelinks: DataFrame) -> DataFrame:
     """Add every `id` that claims a search's (`lang`, `title`). Titles may be given with spaces."""
     spelled = searches.withColumn("title", underscored("title"))
-    links = sitelinks.select("lang", "title", "id").distinct()
-    return join_dimension(spelled, links, ["lang", "title"])
+    return look_up(spelled, sitelinks, ["lang", "title"])
 
 
 def items_to_titles(searches: DataFrame, sitelinks: DataFrame) -> DataFrame:
     """Add every `title` that a search's `id` has in its `lang`."""
-    links = sitelinks.select("lang", "title", "id").distinct()
-    return join_dimension(searches, links, ["lang", "id"])
+    return look_up(searches, sitelinks, ["lang", "id"])
+
+
+def look_up(
+    searches: DataFrame,
+    sitelinks: DataFrame,
+    on: Sequence[str],
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda links: links.distinct(),
+) -> DataFrame:
+    """Join searches to the deduplicated sitelinks.
+
+    Searches within the broadcast limit pick their sitelinks in the scan, so that only those few
+    are shuffled to be deduplicated.
+    """
+    links = sitelinks.select("lang", "title", "id")
+    if not fits_broadcast(searches):
+        return join_dimension(searches, deduplicate(links), on)
+    wanted = links.join(F.broadcast(searches.select(*on)), list(on), "left_semi")
+    return F.broadcast(searches).join(deduplicate(wanted), list(on))
 
 
 def excluded_articles(sitelinks: DataFrame, page_props: DataFrame) -> DataFrame:

@@ -12,11 +12,13 @@ from trailvec.operators import (
     layout,
     linear,
     neighbours,
+    published,
     recommendations,
     vector_text,
     vectors,
 )
 from trailvec.operators.ranking import number_rows, sort_in_ranges
+from trailvec.operators.skew import join_dimension
 from trailvec.plans import models
 from trailvec.queries.current import item_model
 from trailvec.rules import ALL_LANGUAGES
@@ -25,6 +27,8 @@ from trailvec.sources.index_files import read_index
 from trailvec.sources.scratch import materialize, scratch_folder
 from trailvec.sources.tables import MODEL_WIDTH, read_language, read_table
 
+ARCHIVE_MAP_COMPONENTS = 10
+
 
 def export_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model as text, and read its lines back in order."""
@@ -37,10 +41,18 @@ def load_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "vector_lines")
     folder = scratch_folder(spark)
     models.load_text(spark, _unpack(archive, folder), folder)
-    # Only the archive knows which model a line belongs to.
-    places = number_rows(archive.drop("line"), ["file_name"], ["line_no"], "place")
-    langs = places.selectExpr("file_name", "place - 1 AS rank", "lang")
-    return langs.join(models.read_loaded(spark, folder), ["file_name", "rank"])
+    return _with_lang(models.read_loaded(spark, folder), archive)
+
+
+def search_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups answered from the archived text models: by item, by title, and through items."""
+    lookups, sitelinks = (read_table(spark, data_dir, name) for name in ("lookups", "sitelinks"))
+    return published.search_models(_archived_models(spark, data_dir), lookups, sitelinks)
+
+
+def map_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived text model on a nonlinear map, made from its ten principal components."""
+    return published.map_models(_archived_models(spark, data_dir), ARCHIVE_MAP_COMPONENTS)
 
 
 def compact_vector_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +187,7 @@ def neighbour_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_map_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The English model on a labelled nonlinear map, made from its 20 principal components."""
-    reduced = linear.principal_components(read_language(spark, data_dir, "token_vectors", "en"))
-    points = layout.neighbour_map(materialize(reduced.withColumnRenamed("coords", "vector")))
+    points = layout.component_map(read_language(spark, data_dir, "token_vectors", "en"))
     return points.select("token", spaced("token").alias("label"), "rank", "x", "y")
 
 
@@ -186,6 +197,24 @@ def _archived_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_text.as_model(vector_text.accepted_lines(parsed).where(comparable))
 
 
+def _archived_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = read_table(spark, data_dir, "vector_lines")
+    loaded = models.read_text(spark, _unpack(archive, scratch_folder(spark)))
+    return materialize(_with_lang(loaded, archive))
+
+
+def _with_lang(loaded: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add each line's model, which only the archive knows.
+
+    Lines are matched by their file. They are numbered again only if a file mixes models.
+    """
+    langs, on = archive.select("file_name", "lang").distinct(), ["file_name"]
+    if not langs.groupBy("file_name").count().where("count > 1").isEmpty():
+        places = number_rows(archive.drop("line"), ["file_name"], ["line_no"], "place")
+        langs, on = places.selectExpr("file_name", "place - 1 AS rank", "lang"), [*on, "rank"]
+    return join_dimension(loaded, langs, on).select("file_name", "rank", "lang", "token", "vector")
+
+
 def _unpack(archive: DataFrame, folder: str) -> str:
     """Write archived lines out as the text files that they came from, and return where."""
     ordered = sort_in_ranges(archive, ["file_name", "line_no"])

@@ -3,11 +3,18 @@
 The searches here score every pair. That makes them a plain check on small tables, and no more.
 """
 
-UNITS = """
-units AS (
-    SELECT lang, token, rank, sqrt(list_dot_product(vector, vector)) AS norm,
-           list_transform(vector, lambda x: CASE WHEN norm = 0 THEN 0 ELSE x / norm END) AS unit
-    FROM token_vectors)"""
+
+def _unit(vector: str) -> str:
+    """Columns that end in a vector's `norm` and `unit`, scaled so that no square leaves the range."""
+    return f"""
+        greatest(list_max({vector}), -list_min({vector}), 1e-300) AS largest,
+        list_transform({vector}, lambda x: x / 2 ** least(floor(log2(largest)), 1000)) AS scaled,
+        sqrt(list_sum(list_transform(scaled, lambda x: x * x))) AS size,
+        size * 2 ** least(floor(log2(largest)), 1000) AS norm,
+        list_transform(scaled, lambda x: CASE WHEN size = 0 THEN 0 ELSE x / size END) AS unit"""
+
+
+UNITS = f"units AS (SELECT lang, token, rank, {_unit('vector')} FROM token_vectors)"
 
 NEIGHBOURS = f"""{UNITS},
 scores AS (
@@ -40,10 +47,9 @@ checked AS (
            AND regexp_full_match(stripped, '[^ ]+( [+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)*')
                AS is_valid
     FROM lines JOIN headers USING (file_name) WHERE rank > 0),
-loaded AS (
-    SELECT *, sqrt(list_sum(list_transform(numbers, lambda x: x * x))) AS norm,
-           list_transform(numbers, lambda x: CASE WHEN norm = 0 THEN 0 ELSE x / norm END) AS unit
-    FROM checked WHERE is_valid)"""
+loaded AS (SELECT *, UNIT_COLUMNS FROM checked WHERE is_valid)""".replace(
+    "UNIT_COLUMNS", _unit("numbers")
+)
 
 VECTOR_TEXT_SQL = """
 SELECT lang, 0::BIGINT AS line_no, count(*) || ' ' || max(len(vector)) AS line
@@ -56,6 +62,30 @@ FROM token_vectors"""
 LOADED_VECTORS_SQL = f"""WITH {_FILES}
 SELECT file_name, rank, lang, token, unit AS vector FROM loaded"""
 
+FILE_SEARCH_SQL = f"""WITH {_FILES}, {_LINKS},
+spelled AS (SELECT * REPLACE (replace(title, ' ', '_') AS title) FROM lookups),
+routes AS (
+    SELECT lookup_id, lang, 'id' AS route, 'all' AS model, id AS token FROM spelled
+    UNION ALL SELECT lookup_id, lang, 'title', lang, title FROM spelled
+    UNION ALL SELECT lookup_id, lang, 'item', 'all', a.id
+              FROM spelled JOIN article_items a USING (lang, title)),
+last_rows AS (
+    FROM loaded
+    QUALIFY row_number() OVER (PARTITION BY lang, width, token
+                               ORDER BY file_name DESC, rank DESC) = 1),
+found AS (
+    SELECT lookup_id, r.lang, route, model, a.width AS dim, b.token AS neighbour,
+           list_dot_product(a.unit, b.unit) AS score,
+           row_number() OVER (PARTITION BY lookup_id, route, dim
+                              ORDER BY round(score, 9) DESC, neighbour)::INT AS position
+    FROM routes r JOIN last_rows a ON a.lang = model AND a.token = r.token
+    JOIN loaded b ON b.lang = model AND b.width = a.width
+    WHERE (a.file_name, a.rank) <> (b.file_name, b.rank))
+SELECT lookup_id, route, model, dim, position, neighbour, t.title AS neighbour_title, score
+FROM found f LEFT JOIN item_titles t ON route = 'item' AND t.lang = f.lang AND t.id = neighbour
+WHERE position <= 10 AND score > 0.5
+  AND (route <> 'item' OR score > 0.7 AND t.title IS NOT NULL)"""
+
 VECTOR_FILE_REPORT_SQL = f"""WITH {_FILES}
 SELECT file_name, h.declared_rows, h.width, count(*) FILTER (NOT is_valid) AS n_rejected,
        count(*) FILTER (is_valid) AS n_stored, count(DISTINCT token) FILTER (is_valid) AS n_tokens,

@@ -9,7 +9,7 @@ from trailvec.operators.index import VectorIndex
 from trailvec.sources import files
 
 ENTRY_SCHEMA = "token string, vector array<double>, cell int"
-CENTRE_SCHEMA = "cell bigint, centre array<double>, probes bigint, shards bigint"
+CENTRE_SCHEMA = "cell bigint, centre array<double>, shards bigint"
 
 
 def write_index(index: VectorIndex, folder: str) -> None:
@@ -18,7 +18,6 @@ def write_index(index: VectorIndex, folder: str) -> None:
     columns = {
         "cell": np.arange(cells),
         "centre": to_lists(index.centres),
-        "probes": np.full(cells, index.probes),
         "shards": np.full(cells, index.shards),
     }
     centres = index.entries.sparkSession.createDataFrame(pa.table(columns), CENTRE_SCHEMA)
@@ -33,6 +32,5 @@ def read_index(spark: SparkSession, folder: str) -> VectorIndex:
     centres = spark.read.schema(CENTRE_SCHEMA).parquet(path).toArrow().sort_by("cell")
     entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/index")
     if not len(centres):
-        return VectorIndex(entries, np.empty((0, 0)), 0, 1)
-    probes, shards = (centres[name][0].as_py() for name in ("probes", "shards"))
-    return VectorIndex(entries, to_matrix(centres["centre"]), probes, shards)
+        return VectorIndex(entries, np.empty((0, 0)), 1)
+    return VectorIndex(entries, to_matrix(centres["centre"]), centres["shards"][0].as_py())
