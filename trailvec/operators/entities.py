@@ -2,6 +2,7 @@
 
 Documents are parsed one level at a time, with the level below kept as text. An entry of an
 unexpected shape then costs only itself, where one nested schema would lose its siblings too.
+A level that is a JSON string is no object, even if its text spells one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +28,11 @@ def parse_dump(lines: DataFrame) -> DataFrame:
     A dump is one JSON array with an entity on each line. Its two bracket lines are skipped.
     """
     text = F.regexp_replace("body", r",\s*\z", "")
+    sitelinks = _unless_string(F.col("entity.sitelinks"), text, "sitelinks")
     return (
         lines.where(~F.col("body").isin("[", "]"))
         .withColumn("entity", evaluated_once(_whole_document(text, ENTITY_SCHEMA)))
-        .withColumns({"id": _string(F.col("entity.id")), "sitelinks": F.col("entity.sitelinks")})
+        .withColumns({"id": _string(F.col("entity.id")), "sitelinks": sitelinks})
         .drop("entity")
     )
 
@@ -40,7 +42,7 @@ def entity_sitelinks(entities: DataFrame) -> DataFrame:
     lang = F.regexp_extract("site", rf"(?s)\A(.+){SITE_SUFFIX}\z", 1)
     return (
         entities.where("id IS NOT NULL")
-        .select("id", _members(F.col("sitelinks")).alias("site", "link"))
+        .select("id", F.inline(_members(F.col("sitelinks"))).alias("site", "link"))
         .select("id", lang.alias("lang"), evaluated_once(_title(F.col("link"))).alias("title"))
         .where("lang != '' AND title != ''")
         .distinct()
@@ -54,14 +56,17 @@ def response_titles(responses: DataFrame, lang: str) -> DataFrame:
     """
 
     def pair(entry: Column) -> Column:
-        sitelinks = F.from_json(entry["value"], ENTITY_SCHEMA)["sitelinks"]
-        link = F.try_element_at(F.from_json(sitelinks, MEMBERS_SCHEMA), F.lit(lang + SITE_SUFFIX))
+        entity, site = entry["value"], lang + SITE_SUFFIX
+        sitelinks = _unless_string(_field(entity, "sitelinks", "string"), entity, "sitelinks")
+        link = _unless_string(_field(sitelinks, site, "string"), sitelinks, site)
         return F.struct(entry["key"].alias("id"), _title(link).alias("title"))
 
-    entities = _whole_document(F.col("body"), RESPONSE_SCHEMA)["entities"]
-    pairs = F.transform(F.map_entries(F.from_json(entities, MEMBERS_SCHEMA)), pair)
+    body = F.col("body")
+    entities = _unless_string(_whole_document(body, RESPONSE_SCHEMA)["entities"], body, "entities")
+    pairs = F.transform(_members(F.col("entities")), pair)
     return (
-        responses.select("as_of", F.inline(F.array_distinct(pairs)))
+        responses.select("as_of", evaluated_once(entities).alias("entities"))
+        .select("as_of", F.inline(F.array_distinct(pairs)))
         .where("title IS NOT NULL")
         .groupBy("id", "title")
         .agg(F.expr("count(*) AS n_responses"), F.expr("max(as_of) AS last_seen"))
@@ -80,7 +85,29 @@ def _whole_document(text: Column, schema: str) -> Column:
 
 
 def _members(text: Column) -> Column:
-    return F.explode(F.from_json(text, MEMBERS_SCHEMA))
+    """The `key` and `value` text of each member of an object, with null for a string value."""
+    typed = F.when(_has_escapes(text), F.map_values(F.from_json(text, "map<string, variant>")))
+    return F.zip_with(
+        F.map_entries(F.from_json(text, MEMBERS_SCHEMA)),
+        F.coalesce(typed, F.array()),
+        lambda member, value: F.struct(
+            member["key"].alias("key"), F.when(_string(value).isNull(), member["value"]).alias("value")
+        ),
+    )
+
+
+def _unless_string(value: Column, text: Column, name: str) -> Column:
+    """`value`, which is the field `name` of an object's `text`, or null if that is a string."""
+    return F.when(~_has_escapes(text) | _string(_field(text, name, "variant")).isNull(), value)
+
+
+def _has_escapes(text: Column) -> Column:
+    """Without escapes no string can spell an object with members, so types need no second look."""
+    return text.contains('\\"') | text.contains("\\u0022")
+
+
+def _field(text: Column, name: str, kind: str) -> Column:
+    return F.from_json(text, f"struct<`{name}`: {kind}>")[name]
 
 
 def _string(value: Column) -> Column:

@@ -69,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         around = "stack(4, node, node, node, other, other, node, other, other) AS (node, leader)"
         first = f"min(struct(xxhash64({len(merges)}, leader), leader)).leader AS leader"
-        leaders = links.selectExpr(around).groupBy("node").agg(F.expr(first))
+        leaders = materialize(links.selectExpr(around).groupBy("node").agg(F.expr(first)))
         merges.append(leaders)
         merged = links
         for end in links.columns:

@@ -7,7 +7,7 @@ can share a DataFrame; `lang` tells them apart.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.functions.vectors import is_nonzero, norm
+from trailvec.functions.vectors import is_nonzero
 from trailvec.operators.ranking import number_rows, top_per_group
 from trailvec.operators.sitelinks import item_titles
 from trailvec.operators.skew import join_dimension
@@ -16,8 +16,17 @@ from trailvec.rules import ALL_LANGUAGES
 
 def normalize_vectors(vectors: DataFrame) -> DataFrame:
     """Scale each `vector` to length 1, and add its old length, `norm`. Zero vectors stay zero."""
-    scaled = F.expr("transform(vector, x -> if(norm = 0, 0D, x / norm))")
-    return vectors.withColumn("norm", norm("vector")).withColumn("vector", scaled)
+    # Dividing by a power of two near the largest number is exact, and keeps squares in range.
+    largest = "greatest(array_max(vector), -array_min(vector), 1e-300)"
+    squares = "aggregate(vector, 0D, (total, x) -> total + (x / _scale) * (x / _scale))"
+    scaled = "transform(vector, x -> if(_length = 0, 0D, x / _scale / _length))"
+    return (
+        vectors.withColumn("_scale", F.expr(f"power(2, least(floor(log2({largest})), 1000))"))
+        .withColumn("_length", F.expr(f"sqrt({squares})"))
+        .withColumn("norm", F.expr("_scale * _length"))
+        .withColumn("vector", F.expr(scaled))
+        .drop("_scale", "_length")
+    )
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
