@@ -1,43 +1,52 @@
 """Connected components of graphs that are mostly stars already, as those of copies are."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailvec.llm.lookups import totals_by
 from trailvec.sources.scratch import LoopState
 
+# A graph of at most this many links, 16 MB, is not worth rounds of shuffles.
+LINKS_PER_TASK = 1_000_000
+
 
 def smallest_connected(links: DataFrame) -> DataFrame:
-    """For undirected links of two ids: each `node` with a smaller one in its component, and the
-    smallest of those as its `label`.
+    """Each `node` of undirected links that is connected to a smaller id, the smallest as `label`.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), "Connected Components
     in MapReduce and Beyond". Neither step adds links or gathers a node's neighbours: minima are
     aggregated on the map side, and adaptive execution splits the join of a hot centre.
     """
     state = LoopState()
-    links = state.advance(_downward(links.toDF("node", "label")))
+    ends = "greatest(node, label) AS node", "least(node, label) AS label"
+    links = state.advance(links.toDF("node", "label").where("node != label").selectExpr(*ends))
+    if links.count() <= LINKS_PER_TASK:
+        whole = links.coalesce(1).groupBy()
+        return state.advance(whole.applyInArrow(_contract, "node long, label long"))
+    parent = F.min("label").alias("parent")
     while not _are_stars(links):
-        parents = _parents(links).toDF("label", "parent")
-        links = links.join(parents, "label", "left").selectExpr(
-            "node", "coalesce(parent, label) AS label"
-        )
-        links = state.advance(links)
-        hooked = links.join(_parents(links), "node")
+        raised = links.join(totals_by(links, "node", parent).toDF("label", "parent"), "label", "left")
+        links = state.advance(raised.selectExpr("node", "coalesce(parent, label) AS label"))
+        hooked = links.join(totals_by(links, "node", parent), "node")
         links = hooked.selectExpr("IF(label = parent, node, label) AS node", "parent AS label")
         links = state.advance(links.distinct())
     return links
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ends = "greatest(node, label) AS node", "least(node, label) AS label"
-    return links.where("node != label").selectExpr(*ends).distinct()
-
-
-def _parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("label").alias("parent"))
-
-
 def _are_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, node, 1, label, 0) AS (id, is_upper)")
     degrees = ends.groupBy("id").agg(F.expr("count(*) AS links"), F.expr("sum(is_upper) AS down"))
     return degrees.where("down > 0 AND links > 1").count() == 0
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    ids, places = np.unique(np.stack(links.columns), return_inverse=True)
+    roots = np.arange(len(ids))
+    while ((ends := roots[places])[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    is_merged = roots != np.arange(len(ids))
+    return pa.table({"node": ids[is_merged], "label": ids[roots[is_merged]]})

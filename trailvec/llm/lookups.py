@@ -34,6 +34,16 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame
     return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
 
 
+def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregates per whole-number key, fit to be joined back to rows in which one key is hot.
+
+    Adaptive execution cannot split a join that reuses an aggregate's partitioning. Grouping by the
+    key's complement makes the small aggregate take a shuffle of its own instead.
+    """
+    totals = rows.groupBy(F.bitwise_not(key).alias(key)).agg(*measures)
+    return totals.withColumn(key, F.bitwise_not(key))
+
+
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` of `doc_id` and `label`, chosen by hash and marked for a broadcast.
 

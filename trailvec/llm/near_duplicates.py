@@ -6,7 +6,7 @@
    large groups of copies with one comparison per member.
 3. Where a bucket still holds several classes, all candidate pairs between them are compared.
 
-Comparisons run in tiles of bounded size, which emit one link per merged text and never pairs.
+The last step runs in tiles of bounded size, which emit one link per merge and never pairs.
 """
 
 from collections.abc import Iterator
@@ -17,17 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailvec.functions.matrices import to_lists, to_matrix
-from trailvec.llm.batches import hash_together, map_texts, whole_text
+from trailvec.functions.matrices import to_lists
+from trailvec.llm.batches import hash_together, map_texts, slice_bounds, whole_text
 from trailvec.llm.components import smallest_connected
-from trailvec.llm.lookups import split_by_keys, text_digest, wrapped
+from trailvec.llm.lookups import split_by_keys, text_digest, totals_by, wrapped
 from trailvec.llm.prob_minhash import (
     probability_jaccard,
     signatures,
     similarity_bounds,
     weighted_shingles,
 )
-from trailvec.operators.skew import join_dimension
 from trailvec.sources.scratch import materialize
 
 # A tile holds two blocks of about this many bytes, in which each text counts for some of its own.
@@ -60,14 +59,14 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     ignored.
     """
     rows, classes = _classify(documents, matching)
-    return join_dimension(rows, classes, ["digest"], "left").selectExpr(
+    return rows.join(classes, "digest", "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(class_size, 1) AS class_size"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row of each class of `near_duplicate_classes`: one with the smallest id, unchanged."""
-    _, classes = _classify(documents, matching)
+    classes = materialize(_classify(documents, matching)[1])
     contested, unique = split_by_keys(wrapped(documents), classes, "digest")
     classed = contested.join(classes, "digest", "left")
     firsts = classed.where("label IS NULL OR row.doc_id <=> class_id")
@@ -88,113 +87,142 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
         )
     )
     distinct = materialize(
-        signed.groupBy("digest").agg(
+        signed.groupBy("digest", "buckets").agg(
             F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")
         )
     )
-    suspects = materialize(_suspects(documents, signed, distinct, matching))
-    labels = _label(suspects, matching)
-    members = distinct.join(labels, "node", "left").where("n > 1 OR label IS NOT NULL")
-    members = materialize(members.withColumn("label", F.coalesce("label", "node")))
-    totals = members.groupBy("label").agg(
-        F.min("first_id").alias("class_id"), F.sum("n").alias("class_size")
+    suspects = materialize(_suspects(documents, distinct, matching))
+    stars = materialize(_follow_pivots(suspects, matching))
+    chains = stars.select("node", "label").join(stars.selectExpr("label AS node"), "node", "semi")
+    labelled = materialize(_merge_labels(stars, chains))
+    labelled = _merge_labels(labelled, _links_between_labels(labelled, suspects, matching))
+    members = materialize(
+        distinct.join(labelled.select("node", "label"), "node", "left")
+        .where("n > 1 OR label IS NOT NULL")
+        .selectExpr("digest", "first_id", "n", "coalesce(label, node) AS label")
     )
-    classes = members.join(totals.where("class_size > 1"), "label")
-    classes = materialize(classes.select("digest", "label", "class_id", "class_size"))
+    totals = totals_by(
+        members, "label", F.min("first_id").alias("class_id"), F.sum("n").alias("class_size")
+    )
+    classes = members.join(totals.where("class_size > 1"), "label").drop("first_id", "n")
     return signed.select("doc_id", "digest"), classes
 
 
 def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:
+    """Each text's bucket for every band. A bucket's remainder by the number of bands is its band."""
     shingles = weighted_shingles(texts, matching.shingle_words)
     registers = signatures(shingles, matching.bands * matching.band_registers)
-    band_numbers = np.arange(matching.bands, dtype=np.uint64)
-    buckets = hash_together([band_numbers, *np.hsplit(registers, matching.band_registers)])
-    return to_lists(buckets.view(np.int64))
+    hashes = hash_together(np.hsplit(registers, matching.band_registers)).view(np.int64) >> 1
+    return to_lists(hashes - hashes % matching.bands + np.arange(matching.bands))
 
 
-def _suspects(
-    documents: DataFrame, signed: DataFrame, distinct: DataFrame, matching: Matching
-) -> DataFrame:
-    """The distinct texts with enough `shared` buckets. Those in full ones have high `centrality`."""
-    originals = signed.join(distinct, "node", "left_semi")
-    entries = originals.select("node", F.explode("buckets").alias("bucket"))
+def _suspects(documents: DataFrame, distinct: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct texts with enough `shared` buckets. Full buckets give a high `centrality`."""
+    entries = distinct.select("node", "digest", F.explode("buckets").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
     sharing = materialize(
         split_by_keys(entries, sizes, "bucket")[0]
         .join(sizes, "bucket")
-        .groupBy("node")
+        .groupBy("node", "digest")
         .agg(F.collect_list("bucket").alias("shared"), F.sum("count").alias("centrality"))
         .where(F.size("shared") >= matching.min_bands)
-        .join(signed.select("node", "digest", "buckets"), "node")
     )
     texts = documents.select(text_digest().alias("digest"), whole_text().alias("text"))
     wanted, _ = split_by_keys(texts, sharing, "digest")
-    weight = (F.octet_length("text") + TEXT_BYTES).alias("bytes")
-    return wanted.distinct().join(sharing, "digest").select("*", weight).drop("digest")
+    return wanted.dropDuplicates(["digest"]).join(sharing, "digest").drop("digest")
 
 
-def _label(suspects: DataFrame, matching: Matching) -> DataFrame:
-    """The `label` of each suspect's `node`, equal within a class."""
+def _follow_pivots(suspects: DataFrame, matching: Matching) -> DataFrame:
+    """The suspects without their texts. `label` is their pivot if it is a near copy, else `node`."""
     members = suspects.select("node", "centrality", F.explode("shared").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS `group`"))
-    followers = (
-        members.join(materialize(pivots), "bucket")
-        .where("node != `group`")
+    most_central = F.expr("max(struct(centrality, node)).node AS leader")
+    choices = (
+        members.join(totals_by(members, "bucket", most_central), "bucket")
+        .where("node != leader")
         .groupBy("node")
-        .agg(F.mode("group", True).alias("group"))
+        .agg(F.mode("leader", True).alias("leader"))
     )
-    stars = followers.selectExpr("`group`", "stack(2, node, true, `group`, false) AS (node, inside)")
-    stars = stars.distinct().withColumn("label", F.col("node"))
-    labels = _relabel(suspects.selectExpr("node", "node AS label"), stars, suspects, matching)
-
-    # Buckets are pooled by the class of their pivot, so that a text travels once for all of them.
-    labelled = materialize(members.join(labels, "node"))
-    mixed = (
-        labelled.groupBy("bucket")
-        .agg(
-            F.expr("max(struct(centrality, label)).label AS `group`"),
-            F.expr("min(label) < max(label) AS is_mixed"),
-        )
-        .where("is_mixed")
+    # A text without a pivot gets a key of its own that matches nothing, not a null that many share.
+    pairs = (
+        suspects.join(choices, "node", "left")
+        .withColumn("leader", F.coalesce("leader", F.bitwise_not("node")))
+        .join(suspects.selectExpr("node AS leader", "text AS other"), "leader", "left")
+        .withColumn("bytes", F.octet_length("text") + TEXT_BYTES)
     )
-    pools = labelled.join(materialize(mixed), "bucket").select("group", "node", "label").distinct()
-    return _relabel(labels, pools.withColumn("inside", F.expr("label = `group`")), suspects, matching)
 
+    @F.arrow_udf("boolean")
+    def are_near(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others in columns:
+            for rows in slice_bounds(texts, others):
+                yield _are_near(texts[rows], others[rows], matching)
+
+    label = F.when(are_near("text", "other"), F.col("leader")).otherwise(F.col("node"))
+    return pairs.select("node", "shared", "centrality", "bytes", label.alias("label"))
+
+
+def _are_near(texts: pa.Array, others: pa.Array, matching: Matching) -> pa.Array:
+    verdicts = others.is_valid().to_numpy(zero_copy_only=False, writable=True)
+    if n := verdicts.sum():
+        both = pa.concat_arrays([texts.filter(verdicts), others.drop_null()])
+        shingles = weighted_shingles(both, matching.shingle_words)
+        similarities = [probability_jaccard(shingles, pair, n + pair) for pair in range(n)]
+        verdicts[verdicts.copy()] = np.array(similarities) >= matching.threshold - _ROUNDING
+    return pa.array(verdicts)
+
+
+def _merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    merged = labelled.join(smallest_connected(links).toDF("label", "merged"), "label", "left")
+    return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
-def _relabel(
-    labels: DataFrame, groups: DataFrame, suspects: DataFrame, matching: Matching
-) -> DataFrame:
-    """`labels` after the merges within `groups`, whose `inside` rows need no mutual comparison."""
-    groups = materialize(groups.join(suspects.select("node", "bytes"), "node"))
-    blocks = groups.groupBy("group").agg(
+
+def _links_between_labels(labelled: DataFrame, suspects: DataFrame, matching: Matching) -> DataFrame:
+    """Enough links to connect all labels that have a pair of near copies among their candidates.
+
+    Buckets with several labels are pooled by the label of their pivot, so that a text travels once
+    for all of them. The texts `inside` that label need no comparison with one another.
+    """
+    members = labelled.withColumn("bucket", F.explode("shared"))
+    buckets = totals_by(
+        members,
+        "bucket",
+        F.expr("max(struct(centrality, label)).label AS pool"),
+        F.expr("min(label) < max(label) AS is_mixed"),
+    )
+    pools = materialize(
+        members.join(buckets.where("is_mixed"), "bucket")
+        .selectExpr("pool", "node", "label", "bytes", "label = pool AS inside")
+        .distinct()
+    )
+    blocks = totals_by(
+        pools,
+        "pool",
         F.expr(f"int(ceil(sum(IF(inside, 0, bytes)) / {BLOCK_BYTES})) AS n_outer"),
         F.expr(f"int(ceil(sum(IF(inside, bytes, 0)) / {BLOCK_BYTES})) AS n_inner"),
     )
     block = "IF(inside, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer))"
     opposite = "array_remove(sequence(0, n_outer + IF(inside, 0, n_inner) - 1), block)"
-    tiles = (
-        groups.join(materialize(blocks), "group")
-        .join(suspects.select("node", "buckets", "text"), "node")
+    return (
+        pools.join(blocks, "pool")
+        .join(suspects, "node")
         .withColumn("block", F.expr(block))
         .withColumn("opposite", F.explode(F.expr(opposite)))
         .selectExpr(
-            "xxhash64(`group`, least(block, opposite), greatest(block, opposite)) AS tile",
-            *("label", "inside", "buckets", "text"),
+            "xxhash64(pool, least(block, opposite), greatest(block, opposite)) AS tile",
+            *("label", "inside", "shared", "text"),
         )
-    )
-    links = tiles.groupBy("tile").applyInArrow(
-        lambda tile: _verify(tile, matching), "node long, label long"
-    )
-    merged = smallest_connected(links).toDF("label", "merged")
-    return materialize(
-        labels.join(merged, "label", "left").selectExpr("node", "coalesce(merged, label) AS label")
+        .groupBy("tile")
+        .applyInArrow(lambda tile: _verify(tile, matching), "node long, label long")
     )
 
 
 def _verify(tile: pa.Table, matching: Matching) -> pa.Table:
     """Links between the labels of a tile that verified pairs of texts connect."""
     shingles = weighted_shingles(tile["text"].combine_chunks(), matching.shingle_words)
-    buckets, before = to_matrix(tile["buckets"]), tile["label"].to_numpy()
+    shared, before = tile["shared"].combine_chunks(), tile["label"].to_numpy()
+    # A band in which a text is alone holds the text's row number, and so agrees with no other.
+    buckets = np.repeat(np.arange(len(tile))[:, None], matching.bands, axis=1)
+    listed = shared.flatten().to_numpy()
+    buckets[shared.value_parent_indices(), listed % matching.bands] = listed
     labels, is_pending = before.copy(), np.ones(len(tile), bool)
     threshold = matching.threshold - _ROUNDING
 
