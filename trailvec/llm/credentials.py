@@ -6,15 +6,12 @@ short password, are reported only if an interval join finds a complementary part
 same scope. Only the positions of parts are shuffled, never texts.
 """
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.llm.batches import whole_text
-from trailvec.llm.spans import find_matches, let, only_if, scan
+from trailvec.llm.spans import find_matches, let, only_if, quoted, scan
 from trailvec.sources.scratch import materialize
 
 # Parts belong together if at most this many characters lie between them.
@@ -132,7 +129,7 @@ def find_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
         documents.select(
             "doc_id",
             F.monotonically_increasing_id().alias("row"),
-            _scoped_parts(whole_text()).alias("parts"),
+            F.expr(_scoped_parts("text")).alias("parts"),
         )
     )
     parts = scanned.select("row", F.inline("parts"))
@@ -152,30 +149,28 @@ def find_credentials(documents: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
 
-def _scoped_parts(text: Column) -> Column:
-    """The `start`, `end`, `part` (its place in `PARTS`) and `scope` of every candidate."""
+def _scoped_parts(text: str) -> str:
+    """SQL for the `start`, `end`, `part` (its place in `PARTS`) and `scope` of every candidate."""
 
-    def numbered(matches: Column, number: int) -> Column:
-        part = F.lit(number).alias("part")
-        return F.transform(
-            matches, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), part)
-        )
-
-    def candidates(number: int, part: Part) -> Column:
-        matches = F.filter(find_matches(text, part.pattern), lambda m: m["value"].rlike(part.check))
-        return only_if(reduce(or_, map(text.contains, part.needs)), numbered(matches, number))
-
-    def count_breaks(marks: Column) -> Column:
-        is_break = F.transform(marks, lambda mark: (mark["part"] < 0).cast("int"))
-        scopes = scan(is_break, lambda left, right: left + right)
-        scoped = F.zip_with(marks, scopes, lambda mark, scope: mark.withField("scope", scope))
-        return F.filter(scoped, lambda mark: mark["part"] >= 0)
+    def numbered(matches: str, number: int) -> str:
+        return f"transform({matches}, found -> struct(found.start, found.end, {number} AS part))"
 
-    def with_scopes(parts: Column) -> Column:
-        marks = F.sort_array(F.concat(parts, numbered(find_matches(text, SCOPE_BREAK), -1)))
-        return only_if(F.size(parts) > 0, let(marks, count_breaks))
+    def candidates(number: int, part: Part) -> str:
+        is_possible = " OR ".join(f"contains({text}, {quoted(need)})" for need in part.needs)
+        is_sound = f"found.value RLIKE {quoted(part.check)}"
+        matches = f"filter({find_matches(text, part.pattern)}, found -> {is_sound})"
+        return only_if(is_possible, numbered(matches, number))
 
-    return let(F.concat(*(candidates(*entry) for entry in enumerate(PARTS))), with_scopes)
+    scopes = scan("transform(marks, mark -> int(mark.part < 0))")
+    scoped = "(mark, n) -> struct(mark.start, mark.end, mark.part, n AS scope)"
+    with_scopes = let(
+        f"filter(zip_with(marks, {scopes}, {scoped}), mark -> mark.part >= 0)",
+        marks=f"sort_array(candidates || {numbered(find_matches(text, SCOPE_BREAK), -1)})",
+    )
+    return let(
+        only_if("size(candidates) > 0", with_scopes),
+        candidates=" || ".join(candidates(*entry) for entry in enumerate(PARTS)),
+    )
 
 
 def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:

@@ -4,14 +4,13 @@ Regular expressions propose spans, checksums and range checks confirm them, and
 a span raise or lower its score.
 """
 
-from collections.abc import Callable
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.llm.batches import whole_text
-from trailvec.llm.spans import excerpt, find_matches, fixed_width, let, mask_spans, only_if
+from trailvec.llm.spans import excerpt, find_matches, fixed_width, let, mask_spans, only_if, quoted
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -42,44 +41,21 @@ IBAN_COUNTRIES = {
     31: "MT",
 }
 
-
-def passes_luhn(value: Column) -> Column:
-    """Whether the digits of a value end in their Luhn check digit."""
-    doubled = F.transform(F.reverse(_digits(value)), lambda digit, i: digit * (1 + i % 2))
-    return _total(F.transform(doubled, lambda x: F.when(x > 9, x - 9).otherwise(x))) % 10 == 0
-
-
-def passes_mod_97(value: Column) -> Column:
-    """Whether a bank account number leaves 1 modulo 97, with its first four signs moved last."""
-
-    def append(remainder: Column, sign: Column) -> Column:
-        number = F.conv(sign, 36, 10).cast("int")
-        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
-
-    moved = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
-    return F.aggregate(F.split(moved, ""), F.lit(0), append) == 1
-
-
-def passes_routing_check(value: Column) -> Column:
-    """Whether the digits, weighted 3, 7, 1 in turn, add up to a multiple of ten."""
-    weights = F.lit([3, 7, 1])
-    return _total(F.transform(_digits(value), lambda d, i: d * F.get(weights, i % 3))) % 10 == 0
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit("[0-9]"), 0).cast("array<int>")
-
-
-def _has_digits(value: Column, fewest: int, most: int) -> Column:
-    return F.length(F.regexp_replace(value, "[^0-9]", "")).between(fewest, most)
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
-def _is_ip_address(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
+# Checks of `found.value`, the text of a match.
+_N_DIGITS = "length(regexp_replace(found.value, '[^0-9]', ''))"
+_DIGITS = "CAST(regexp_extract_all(found.value, '[0-9]', 0) AS array<int>)"
+_IN_BYTE_RANGE = "forall(split(found.value, '[.]'), part -> try_cast(part AS int) <= 255)"
+_PASSES_LUHN = f"""aggregate(
+    transform(reverse({_DIGITS}), (digit, i) -> digit * (1 + i % 2)),
+    0, (total, x) -> total + IF(x > 9, x - 9, x)) % 10 = 0"""
+_PASSES_MOD_97 = """aggregate(
+    transform(
+        split(regexp_replace(replace(found.value, ' '), '^(.{4})(.*)$', '$2$1'), ''),
+        sign -> int(conv(sign, 36, 10))),
+    0, (remainder, x) -> (remainder * IF(x > 9, 100, 10) + x) % 97) = 1"""
+_PASSES_ROUTING_CHECK = f"""aggregate(
+    transform({_DIGITS}, (digit, i) -> digit * array(3, 7, 1)[i % 3]),
+    0, (total, x) -> total + x) % 10 = 0"""
 
 
 class Recogniser(NamedTuple):
@@ -87,7 +63,7 @@ class Recogniser(NamedTuple):
 
     kind: str
     pattern: str
-    confirms: Callable[[Column], Column]
+    confirms: str
     score: float
     context_words: str
     needs: str = "[0-9]"
@@ -107,7 +83,7 @@ RECOGNISERS = (
     Recogniser(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value: F.lit(True),
+        "true",
         0.9,
         "e-?mail|contact|write|kontakt|courriel|correo",
         needs="@",
@@ -115,80 +91,79 @@ RECOGNISERS = (
     Recogniser(
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        _is_ip_address,
+        _IN_BYTE_RANGE,
         0.8,
         "ip|address|host|client|login",
     ),
     Recogniser(
-        "card", _DIGIT_RUN, lambda v: _has_digits(v, 16, 19) & passes_luhn(v), 0.85, _CARD_WORDS
+        "card", _DIGIT_RUN, f"{_N_DIGITS} IN (16, 17, 18, 19) AND {_PASSES_LUHN}", 0.85, _CARD_WORDS
     ),
     Recogniser(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: _has_digits(v, 8, 15), 0.8, _PHONE_WORDS
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        f"{_N_DIGITS} >= 8 AND {_N_DIGITS} <= 15",
+        0.8,
+        _PHONE_WORDS,
     ),
     Recogniser(
         "iban",
         rf"(?=[A-Z]{{2}}[0-9])\b(?:{_IBAN})\b",
-        passes_mod_97,
+        _PASSES_MOD_97,
         0.75,
         "iban|account|bank|transfer|konto|compte|cuenta",
     ),
     Recogniser(
         "short_card",
         _DIGIT_RUN,
-        lambda v: _has_digits(v, 13, 15) & passes_luhn(v),
+        f"{_N_DIGITS} IN (13, 14, 15) AND {_PASSES_LUHN}",
         0.4,
         _CARD_WORDS,
     ),
-    Recogniser("routing", r"(?=[0-9])\b[0-9]{9}\b", passes_routing_check, 0.3, "routing|aba|rtn"),
+    Recogniser("routing", r"(?=[0-9])\b[0-9]{9}\b", _PASSES_ROUTING_CHECK, 0.3, "routing|aba|rtn"),
     Recogniser(
         "ssn",
         r"(?=[0-9])(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        lambda value: ~value.rlike("^(000|666|9)|-00-|-0000"),
+        "found.value NOT RLIKE '^(000|666|9)|-00-|-0000'",
         0.4,
         "ssn|social security|taxpayer",
     ),
     Recogniser(
         "local_phone",
         r"(?=[(0-9])(?<![+0-9][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
-        lambda value: value.rlike(r"^\(?[2-9]"),
+        "found.value RLIKE '^[(]?[2-9]'",
         0.35,
         _PHONE_WORDS,
     ),
 )
 
 
-def personal_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
-    """The `kind`, `start`, `end` and `score` of each finding, by `RECOGNISERS` and then start."""
-    by_need: dict[str, list[Column]] = {}
-    for recogniser in RECOGNISERS:
-        by_need.setdefault(recogniser.needs, []).append(_recognise(text, recogniser))
-    found = (only_if(text.rlike(needs), F.concat(*kinds)) for needs, kinds in by_need.items())
-    return F.filter(F.concat(*found), lambda span: span["score"] >= min_score)
-
-
-def _recognise(text: Column, recogniser: Recogniser) -> Column:
-    def scored(wide: Column, match: Column) -> Column:
-        start, end = match["start"], match["end"]
-        before = excerpt(wide, start - CONTEXT_CHARS, start)
-        context = F.concat_ws(" ", before, excerpt(wide, end, end + CONTEXT_CHARS))
-        support, doubt = (
-            context.rlike(rf"(?iU)\b(?:{words})s?\b").cast("int")
-            for words in (recogniser.context_words, IMPERSONAL_WORDS)
-        )
-        score = F.least(F.lit(1.0), recogniser.score + CONTEXT_WEIGHT * (support - doubt))
-        return F.struct(
-            F.lit(recogniser.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            F.round(score, 2).alias("score"),
-        )
-
-    def in_context(matches: Column) -> Column:
-        spans = let(fixed_width(text), lambda wide: F.transform(matches, lambda m: scored(wide, m)))
-        return only_if(F.size(matches) > 0, spans)
-
+def personal_spans(text: str, min_score: float = MIN_SCORE) -> str:
+    """SQL for the `kind`, `start`, `end` and `score` of all findings, by kind and then start."""
+    found = (
+        only_if(f"{text} RLIKE {quoted(needs)}", " || ".join(_recognise(text, r) for r in kinds))
+        for needs, kinds in groupby(RECOGNISERS, lambda recogniser: recogniser.needs)
+    )
+    return f"filter({' || '.join(found)}, span -> span.score >= {min_score}D)"
+
+
+def _recognise(text: str, recogniser: Recogniser) -> str:
+    before = excerpt("wide", f"found.start - {CONTEXT_CHARS}", "found.start")
+    after = excerpt("wide", "found.end", f"found.end + {CONTEXT_CHARS}")
+    support, doubt = (
+        "int(context RLIKE {})".format(quoted(rf"(?iU)\b(?:{words})s?\b"))
+        for words in (recogniser.context_words, IMPERSONAL_WORDS)
+    )
+    score = let(
+        f"double(least(1, {recogniser.score} + {CONTEXT_WEIGHT} * ({support} - {doubt})))",
+        context=f"{before} || ' ' || {after}",
+    )
+    span = f"struct('{recogniser.kind}' AS kind, found.start, found.end, {score} AS score)"
+    scored = let(f"transform(confirmed, found -> {span})", wide=fixed_width(text))
     proposed = find_matches(text, recogniser.pattern)
-    return let(F.filter(proposed, lambda match: recogniser.confirms(match["value"])), in_context)
+    return let(
+        only_if("size(confirmed) > 0", scored),
+        confirmed=f"filter({proposed}, found -> {recogniser.confirms})",
+    )
 
 
 def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -197,7 +172,7 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
     Null and empty texts have none. Spans of different kinds may overlap. Rows are treated one by
     one, so repeated rows stay repeated. A column named `spans` is replaced, and others are kept.
     """
-    return documents.withColumn("spans", personal_spans(whole_text(), min_score))
+    return documents.withColumn("spans", F.expr(personal_spans("text", min_score)))
 
 
 def redact_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -205,5 +180,4 @@ def redact_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) ->
 
     Texts without findings, null ones included, and all other columns stay as they are.
     """
-    spans = personal_spans(whole_text(), min_score)
-    return documents.withColumn("text", let(spans, lambda found: mask_spans(F.col("text"), found)))
+    return documents.withColumn("text", F.expr(mask_spans("text", personal_spans("text", min_score))))

@@ -35,8 +35,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts, a digest and the spans."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
-    report = span_report(F.col("spans"), personal_data.CORE_KINDS)
-    return found.select("doc_id", *report, F.array_max("spans.score").alias("top_score"))
+    report = span_report(personal_data.CORE_KINDS)
+    return found.selectExpr("doc_id", *report, "array_max(spans.score) AS top_score")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,8 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def credentials_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts, a digest, the spans, and how many have a partner."""
     found = credentials.find_credentials(read_table(spark, data_dir, "documents"))
-    n_linked = F.size(F.array_compact("spans.partner")).cast("long").alias("n_linked")
-    return found.select("doc_id", *span_report(F.col("spans"), credentials.CORE_KINDS), n_linked)
+    n_linked = "bigint(size(array_compact(spans.partner))) AS n_linked"
+    return found.selectExpr("doc_id", *span_report(credentials.CORE_KINDS), n_linked)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,105 +1,88 @@
-"""Positions of regular-expression matches, with built-in functions only.
+"""SQL for the positions of regular-expression matches, with built-in functions only.
 
 A span has a `start` and an exclusive `end`, counted in code points from 0. The work stays close
-to linear in the length of a text, however many matches it holds.
+to linear in the length of a text, however many matches it holds. Expressions are composed as text,
+because building such deep ones from columns takes seconds.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_BYTE_ORDER_MARK = "X'0000FEFF'"
 
-_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
+def quoted(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
+def let(body: str, **values: str) -> str:
+    """`body` with names for some values, each computed once. A value may use earlier names."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
-def scan(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of non-negative numbers, found in doubling steps."""
 
-    def double(totals: Column, step: Column) -> Column:
-        reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(
-            totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - reach), F.lit(0)))
-        )
+def only_if(condition: str, array: str) -> str:
+    """An array, or an empty one without computing it."""
+    return f"IF({condition}, {array}, array())"
 
-    def steps(values: Column) -> Column:
-        return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
 
-    return let(numbers, lambda values: F.aggregate(steps(values), values, double))
+def scan(numbers: str, combine: str = "{} + {}") -> str:
+    """The running sums, or other totals, of non-negative numbers, found in doubling steps."""
+    earlier = "coalesce(get(totals, place - shiftleft(1, step)), 0)"
+    double = f"transform(totals, (total, place) -> {combine.format('total', earlier)})"
+    steps = "sequence(0, int(log2(size(numbers) + 1)))"
+    return let(f"aggregate({steps}, numbers, (totals, step) -> {double})", numbers=numbers)
 
 
-def find_matches(text: Column, pattern: str) -> Column:
+def find_matches(text: str, pattern: str) -> str:
     """The leftmost matches that do not overlap, as structs of `start`, `end` and `value`."""
+    gaps = f"slice(split({text}, {quoted(pattern)}), 1, size(hits))"
+    ends = scan(f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))")
+    span = "named_struct('start', stop - length(hit), 'end', stop, 'value', hit)"
+    return let(
+        only_if("size(hits) > 0", f"zip_with(hits, {ends}, (hit, stop) -> {span})"),
+        hits=f"regexp_extract_all({text}, {quoted(pattern)}, 0)",
+    )
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        ends = scan(strides, lambda left, right: left + right)
-        return only_if(F.size(values) > 0, F.zip_with(values, ends, span))
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
-
-
-def only_if(condition: Column, array: Column) -> Column:
-    """An array, or an empty one without computing it."""
-    return F.when(condition, array).otherwise(F.array())
 
-
-def fixed_width(text: Column) -> Column:
+def fixed_width(text: str) -> str:
     """A text as four bytes per code point, from which `excerpt` cuts without a search."""
-    return F.encode(F.make_valid_utf8(text), "UTF-32")
+    return f"encode(make_valid_utf8({text}), 'UTF-32')"
 
 
-def excerpt(wide: Column, start: Column, end: Column) -> Column:
+def excerpt(wide: str, start: str, end: str) -> str:
     """The code points from `start` up to `end` of a `fixed_width` text, as far as it has them."""
-    start = F.greatest(start, F.lit(0))
-    piece = F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
-    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+    first = f"greatest({start}, 0)"
+    piece = f"substring({wide}, 4 * {first} + 1, 4 * greatest({end} - {first}, 0))"
+    return f"decode({_BYTE_ORDER_MARK} || {piece}, 'UTF-32')"
 
 
-def mask_spans(text: Column, spans: Column) -> Column:
+def mask_spans(text: str, spans: str) -> str:
     """The text with `[KIND]` in place of each span. Spans that overlap share the first's tag."""
-
-    def rebuild(wide: Column, ordered: Column, covered: Column) -> Column:
-        def gap_and_tag(span: Column, i: Column) -> Column:
-            done = F.coalesce(F.get(covered, i - 1), F.lit(0))
-            tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(excerpt(wide, done, span["start"]), tag))
-
-        rest = excerpt(wide, F.array_max(covered), F.length(text))
-        return F.concat(F.array_join(F.transform(ordered, gap_and_tag), ""), rest)
-
-    def mask(ordered: Column) -> Column:
-        return let(
-            scan(ordered["end"], F.greatest),
-            lambda covered: let(fixed_width(text), lambda wide: rebuild(wide, ordered, covered)),
-        )
-
-    fields = ("start", "end", "kind")
-    by_start = F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-    return F.when(F.size(spans) > 0, let(F.sort_array(by_start), mask)).otherwise(text)
+    done = "coalesce(get(covered, turn - 1), 0)"
+    tagged = f"{excerpt('wide', done, 'span.start')} || '[' || upper(span.kind) || ']'"
+    pieces = f"transform(ordered, (span, turn) -> IF(span.start >= {done}, {tagged}, ''))"
+    masked = let(
+        f"array_join({pieces}, '') || {excerpt('wide', 'array_max(covered)', f'length({text})')}",
+        ordered="sort_array(transform(unwanted, span -> struct(span.start, span.end, span.kind)))",
+        covered=scan("ordered.end", "greatest({}, {})"),
+        wide=fixed_width(text),
+    )
+    return let(f"IF(size(unwanted) > 0, {masked}, {text})", unwanted=spans)
 
 
-def span_report(spans: Column, kinds: Sequence[str]) -> list[Column]:
-    """Columns that sum up spans: `n_<kind>` and `base_sha256` for `kinds`, and `spans` for all."""
+def span_report(kinds: Sequence[str]) -> list[str]:
+    """Columns that sum up `spans`: `n_<kind>` and `base_sha256` for `kinds`, and all as text."""
 
-    def of_kinds(*wanted: str) -> Column:
-        return F.filter(spans, lambda span: span["kind"].isin(*wanted))
+    def of_kinds(*wanted: str) -> str:
+        return f"filter(spans, span -> span.kind IN ({', '.join(map(quoted, wanted))}))"
 
-    def listed(some: Column) -> Column:
-        entries = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(entries, ",")
+    def listed(some: str) -> str:
+        return f"array_join(transform({some}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     return [
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed(spans).alias("spans"),
+        *(f"bigint(size({of_kinds(kind)})) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(of_kinds(*kinds))}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
     ]
