@@ -21,6 +21,9 @@ PRIOR_RATES = np.array([0.01, 0.2])
 PRIOR_SHARE = 0.1
 PRIOR_ROWS = 2.0
 
+# Voters that correlate this much over all rows are taken for echoes from the start.
+ECHO_CORRELATION = 0.9
+
 
 class LabelModel(NamedTuple):
     """`rates[voter, class, parent fired]` is how often a voter fires; a root's parent is -1."""
@@ -59,7 +62,8 @@ def fit_label_model(
         weights = np.stack([1 - chances, chances]) * trusted
         joint = np.stack([_joint_counts(votes, of_class) for of_class in weights])
         # The classes must take shape first, or dependencies would explain all agreement away.
-        parents = _dependency_forest(joint) if 3 * iteration >= iterations else model.parents
+        is_echo = _correlations(joint.sum(axis=0, keepdims=True)) >= ECHO_CORRELATION
+        parents = _dependency_forest(joint, is_echo | (3 * iteration >= iterations))
         fired = weights @ votes
         model = LabelModel(
             share=(weights[1].sum() + PRIOR_ROWS * PRIOR_SHARE) / (weights.sum() + PRIOR_ROWS),
@@ -100,12 +104,12 @@ def _correlations(joint: np.ndarray) -> np.ndarray:
     return covariances / np.outer(spreads, spreads)
 
 
-def _dependency_forest(joint: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the best forest of the links that pass the Bayesian criterion."""
+def _dependency_forest(joint: np.ndarray, is_allowed: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the best forest of allowed links that pass the Bayesian criterion."""
     joint = joint + 1e-9
     expected = joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)
     expected /= joint.sum(axis=(1, 2), keepdims=True)
-    gains = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2))
+    gains = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2)) * is_allowed
     cost = np.log(joint[..., 0, 0].sum() + 2)
     parents, trees = np.full(len(gains), -1), np.arange(len(gains))
     for child, parent in sorted(combinations(range(len(gains)), 2), key=lambda pair: -gains[pair]):
