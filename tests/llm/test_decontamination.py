@@ -22,7 +22,8 @@ def plain_alignment(item, text):
     for end, word in enumerate(text, 1):
         previous, costs = costs, [0]
         for place, wanted in enumerate(item):
-            costs.append(min(previous[place] + (word != wanted), previous[place + 1] + 1, costs[-1] + 1))
+            replaced = previous[place] + (word != wanted)
+            costs.append(min(replaced, previous[place + 1] + 1, costs[-1] + 1))
         best = min(best, (costs[-1], end))
     return best
 
@@ -60,10 +61,11 @@ def test_recall_at_the_most_edits_allowed():
 
 
 def test_the_sample_corpus(spark, data_dir):
-    texts, items = (
-        [" {} ".format(" ".join(re.findall(r"[^\W_]+", t.lower()))) for t in column(data_dir, n, "text")]
-        for n in ("documents", "benchmark")
-    )
+    def plain_texts(table):
+        words = (re.findall(r"[^\W_]+", text.lower()) for text in column(data_dir, table, "text"))
+        return [f" {' '.join(own)} " for own in words]
+
+    texts, items = plain_texts("documents"), plain_texts("benchmark")
     expected = [[number for number, item in enumerate(items) if item in text] for text in texts]
     found = rows(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_ids", "contaminated")
     assert [row[1:] for row in found] == [(ids, bool(ids)) for ids in expected]

@@ -50,7 +50,7 @@ def edited(text, seed):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("aAb"), max_size=40).map(" ".join), min_size=2, max_size=2))
+@given(st.tuples(*[st.lists(st.sampled_from("aAb"), max_size=40).map(" ".join)] * 2))
 def test_the_similarity_is_exact_and_within_its_bound(texts):
     shingles = prob_minhash.weighted_shingles(pa.array(texts), 5)
     similarity = prob_minhash.probability_jaccard(shingles, 0, 1)

@@ -25,9 +25,9 @@ def pages(spark, triples):
 def segments(name, block=BLOCK, total=len(BLOCK), **more):
     """A response as records of seven bytes each."""
     parts = [block[at : at + 7] for at in range(0, len(block), 7)]
+    first = {"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http"}
+    later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
     for number, part in enumerate(parts, 1):
-        first = {"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http"}
-        later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
         headers = first | more if number == 1 else later
         headers["WARC-Segment-Total-Length"] = total if number == len(parts) else None
         yield format_record(headers | {"warc-segment-number": number}, part)
@@ -66,6 +66,7 @@ def test_odd_pages_come_back_from_segments_in_many_files(spark, tmp_path, monkey
 
 
 def test_shuffled_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
+    revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "r", "WARC-Refers-To": "gap"}
     # All but the first of these records are damaged on purpose.
     records = [
         *segments("sound"),
@@ -78,7 +79,7 @@ def test_shuffled_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
         list(segments("conflict", BLOCK.upper()))[3],
         *segments("chunks", BLOCK.replace(b"A\r", b"B\r")),
         *segments("digest", **{"WARC-Payload-Digest": "sha256:" + "0" * 64}),
-        format_record({"WARC-Type": "revisit", "WARC-Record-ID": "r", "WARC-Refers-To": "gap"}, b""),
+        format_record(revisit, b""),
     ]
     random.Random(0).shuffle(records)
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]) + records[0][:30])

@@ -27,7 +27,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         return state.advance(whole.applyInArrow(_contract, "node long, label long"))
     parent = F.min("label").alias("parent")
     while not _are_stars(links):
-        raised = links.join(totals_by(links, "node", parent).toDF("label", "parent"), "label", "left")
+        above_labels = totals_by(links, "node", parent).toDF("label", "parent")
+        raised = links.join(above_labels, "label", "left")
         links = state.advance(raised.selectExpr("node", "coalesce(parent, label) AS label"))
         hooked = links.join(totals_by(links, "node", parent), "node")
         links = hooked.selectExpr("IF(label = parent, node, label) AS node", "parent AS label")

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -40,7 +39,9 @@ class Overlap(NamedTuple):
     min_words: int = 5
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The `doc_id` and `leaks` of each row: the items of `item_id` and `text` that its text holds.
 
     Leaks are in order of `item_id`. Each has the fewest `edits` of any match, and `end_word`, the
@@ -48,11 +49,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Ov
     row gets its own result, also if ids are null or repeat. Other columns are ignored.
     """
     rows = documents.select("doc_id", text_digest().alias("digest"))
-    marked = join_dimension(rows, _leaks_by_digest(documents, benchmark, overlap), ["digest"], "left")
+    leaks = _leaks_by_digest(documents, benchmark, overlap)
+    marked = join_dimension(rows, leaks, ["digest"], "left")
     return marked.selectExpr("doc_id", "coalesce(leaks, array()) AS leaks")
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns as they were."""
     leaked = _leaks_by_digest(documents, benchmark, overlap).select("digest")
     suspect, clean = split_by_keys(wrapped(documents), leaked, "digest")
@@ -79,6 +83,7 @@ def _scan(texts: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
     symbols, offsets = words.hashes()[is_long[words.owners()]], offsets_of(words.counts()[is_long])
     index = PassageIndex(symbols, offsets, overlap.edit_share, overlap.recall)
     item_ids = items["item_id"].combine_chunks().filter(is_long)
+    # Unlike a broadcast's own pickling, this carries the classes to executors that lack them.
     shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps((index, item_ids)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

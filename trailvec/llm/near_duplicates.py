@@ -109,7 +109,7 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
 
 
 def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:
-    """Each text's bucket for every band. A bucket's remainder by the number of bands is its band."""
+    """Each text's bucket for every band. A bucket modulo the number of bands is its band."""
     shingles = weighted_shingles(texts, matching.shingle_words)
     registers = signatures(shingles, matching.bands * matching.band_registers)
     hashes = hash_together(np.hsplit(registers, matching.band_registers)).view(np.int64) >> 1
@@ -133,7 +133,7 @@ def _suspects(documents: DataFrame, distinct: DataFrame, matching: Matching) ->
 
 
 def _follow_pivots(suspects: DataFrame, matching: Matching) -> DataFrame:
-    """The suspects without their texts. `label` is their pivot if it is a near copy, else `node`."""
+    """The suspects without texts. `label` is their pivot if it is a near copy, else `node`."""
     members = suspects.select("node", "centrality", F.explode("shared").alias("bucket"))
     most_central = F.expr("max(struct(centrality, node)).node AS leader")
     choices = (
@@ -175,7 +175,9 @@ def _merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
     return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
-def _links_between_labels(labelled: DataFrame, suspects: DataFrame, matching: Matching) -> DataFrame:
+def _links_between_labels(
+    labelled: DataFrame, suspects: DataFrame, matching: Matching
+) -> DataFrame:
     """Enough links to connect all labels that have a pair of near copies among their candidates.
 
     Buckets with several labels are pooled by the label of their pivot, so that a text travels once

@@ -140,7 +140,7 @@ def _with_buckets(rows: DataFrame, tables: CrossPolytopeTables, per_table: int)
 def _search(index: DataFrame, probing: DataFrame, k: int) -> DataFrame:
     """The best `k` of the rows in each query's buckets, with their `position`."""
     entries, probes = (
-        side.select("id", F.explode("buckets").alias("bucket"), "vector") for side in (index, probing)
+        side.selectExpr("id", "explode(buckets) AS bucket", "vector") for side in (index, probing)
     )
     loads = materialize(
         entries.selectExpr("bucket", "1 AS n_rows", "0 AS n_queries")

@@ -180,4 +180,5 @@ def redact_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) ->
 
     Texts without findings, null ones included, and all other columns stay as they are.
     """
-    return documents.withColumn("text", F.expr(mask_spans("text", personal_spans("text", min_score))))
+    masked = mask_spans("text", personal_spans("text", min_score))
+    return documents.withColumn("text", F.expr(masked))

@@ -103,7 +103,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", map_texts(start_task, "double"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, max_score: float = MAX_SCORE) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, max_score: float = MAX_SCORE
+) -> DataFrame:
     """The rows that score below `max_score`, with all their columns as they were."""
     scored = score_toxicity(documents.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("score") < max_score).select("row.*")
@@ -176,7 +178,8 @@ def fit_logistic(
     weights, squares = start.copy(), np.full(width + 1, 1e-8)
     for _ in range(TRAINING_STEPS):
         errors = counts * (logistic(np.bincount(owners, weights[numbers], len(targets))) - targets)
-        slopes = np.bincount(numbers, errors[owners], width + 1) + WEIGHT_PENALTY * (weights - start)
+        slopes = np.bincount(numbers, errors[owners], width + 1)
+        slopes += WEIGHT_PENALTY * (weights - start)
         squares = 0.98 * squares + slopes**2
         weights -= 0.3 * slopes / np.sqrt(squares + 1)
     return weights

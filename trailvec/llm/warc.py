@@ -83,8 +83,10 @@ def write_archives(
         .drop("copies")
     )
     is_revisit = F.col("original").isNotNull() & (F.col("original") != page)
-    planned = join_dimension(rows, materialize(originals), ["digest"], "left").withColumns(
-        {"original": F.when(is_revisit, F.col("original")), "payload": F.when(~is_revisit, F.col("payload"))}
+    planned = (
+        join_dimension(rows, materialize(originals), ["digest"], "left")
+        .withColumn("payload", F.when(~is_revisit, F.col("payload")))
+        .withColumn("original", F.when(is_revisit, F.col("original")))
     )
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = (
         records.where(~is_revisit & (F.col("status") == "ok"))
-        .select(F.col("record_id").alias("refers_to_record"), F.struct("page_id", *columns).alias("of"))
+        .select(F.expr("record_id AS refers_to_record"), F.struct("page_id", *columns).alias("of"))
         .join(records.where(is_revisit).select("refers_to_record").distinct(), "refers_to_record")
         .dropDuplicates(["refers_to_record"])
     )

@@ -14,6 +14,7 @@ _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHUNK_END = re.compile(_LINE_END)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_READ_ERRORS = (EOFError, KeyError, MemoryError, OSError, OverflowError, ValueError, zlib.error)
 
 
 class Damaged(ValueError):
@@ -43,7 +44,7 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             if len(block) != length:
                 raise EOFError
             yield headers, block
-    except (EOFError, KeyError, MemoryError, OSError, OverflowError, ValueError, zlib.error) as error:
+    except _READ_ERRORS as error:
         raise Damaged("unreadable") from error
 
 
