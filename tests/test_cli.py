@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows
 from trailvec.cli import main
+from trailvec.plans.dimensions import SitelinkTable
 from trailvec.plans.models import store_index
 from trailvec.queries import articles, sessions, streams, vectors
 from trailvec.sources.tables import read_table
@@ -33,9 +34,9 @@ def test_sitelinks_from_dump_files(spark, small_data_dir, tmp_path, run, stored)
         (tmp_path / day).write_text("\n".join(dump), encoding="utf-8")
         run(f"merge-sitelinks --source OUT --day {day} --data DATA --out OUT/merged")
     run("extract-sitelinks --source OUT --day 2024-03-04 --data OUT")
-    extracted, merged = stored("sitelinks.parquet"), stored("merged/rows").drop("bucket")
+    extracted, merged = stored("sitelinks.parquet"), SitelinkTable(spark, f"{tmp_path}/merged")
     assert rows(extracted) == rows(articles.extract_sitelinks(spark, small_data_dir))
-    assert rows(merged) == rows(articles.merge_sitelink_updates(spark, small_data_dir))
+    assert rows(merged.read()) == rows(articles.merge_sitelink_updates(spark, small_data_dir))
 
 
 def test_language_corpora_are_replaced_by_a_rerun(spark, small_data_dir, tmp_path, run):

@@ -133,10 +133,11 @@ def test_the_title_map_keeps_the_neighbours_of_the_reduced_model(spark, data_dir
 
 def test_a_large_map_keeps_its_neighbours(spark):
     chance = np.random.default_rng(0)
-    stored = np.repeat(chance.normal(size=(600, 12)), 15, axis=0) + chance.normal(0, 0.1, (9000, 12))
+    stored = np.repeat(chance.normal(size=(600, 12)), 15, axis=0)
+    stored += chance.normal(0, 0.1, stored.shape)
     tokens = [f"Q{number}" for number in range(len(stored))]
-    model = spark.createDataFrame(pa.table({"token": tokens, "rank": range(9000), "vector": [*stored]}))
-    found = by_token(layout.neighbour_map(materialize(model)), tokens)
+    model = pa.table({"token": tokens, "rank": range(9000), "vector": [*stored]})
+    found = by_token(layout.neighbour_map(materialize(spark.createDataFrame(model))), tokens)
     points, kept = np.array([(row.x, row.y) for row in found]), []
     for place in range(0, len(points), 7):
         nearest = np.argsort(np.linalg.norm(points - points[place], axis=1))[1:11]
@@ -151,7 +152,8 @@ def nearest_rows(points, n):
 
 
 def test_each_published_model_gets_a_map_of_its_own(spark, any_data_dir):
-    loaded = run_sql(any_data_dir, f"FROM ({vectors_sql.LOADED_VECTORS_SQL}) ORDER BY ALL").to_pylist()
+    in_order = f"FROM ({vectors_sql.LOADED_VECTORS_SQL}) ORDER BY ALL"
+    loaded = run_sql(any_data_dir, in_order).to_pylist()
     found = rows(vectors.map_vector_files(spark, any_data_dir))
     assert [row[:5] for row in found] == [
         (row["file_name"], row["rank"], row["lang"], len(row["vector"]), row["token"])
@@ -176,7 +178,8 @@ def test_a_map_does_not_depend_on_the_partitioning(spark, small_data_dir, config
 
 def test_a_model_of_equal_vectors_has_a_map_but_no_variance(spark):
     model = spark.range(3).selectExpr("string(id) token", "id rank", "array(0.1D, 0.7D) vector")
-    assert rows(layout.component_map(model, sweeps=1), "x", "y", "kept_variance") == [(0, 0, None)] * 3
+    placed = layout.component_map(model, sweeps=1)
+    assert rows(placed, "x", "y", "kept_variance") == [(0, 0, None)] * 3
 
 
 @pytest.mark.parametrize(

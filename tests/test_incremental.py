@@ -202,7 +202,7 @@ def test_a_dump_renames_and_removes_sitelinks_also_after_a_stop(spark, tmp_path)
     dump, day = spark.createDataFrame(lines, ["body"]).coalesce(1), date(2024, 3, 4)
     table = SitelinkTable(spark, str(tmp_path))
     table.start_from(spark.createDataFrame(stored, SCHEMAS["sitelinks"]))
-    with stopping(files, "replace_partitions"):
+    with stopping(files, "write_note", lambda _, path: path.endswith(day.isoformat())):
         table.merge_dump(dump, day)
     table.merge_dump(dump, day)
     assert rows(table.read()) == [("Q1", "en", "New_name", day), ("Q3", "en", "Same", None)]

@@ -132,7 +132,7 @@ def test_a_half_written_output_is_refused_and_then_made_again(release, tmp_path)
     ],
     ids=["nothing", "days", "readers", "gap"],
 )
-def test_resuming_with_other_arguments_rebuilds_what_they_affect(release, data_dir, change, rebuilt):
+def test_resuming_rebuilds_what_changed_arguments_affect(release, data_dir, change, rebuilt):
     before = parts(release.path)
     days = dict(zip(("first_day", "last_day"), RELEASE_DAYS))
     arguments = {"data_dir": data_dir, "langs": ["en"], "resume": True} | days | change

@@ -96,7 +96,8 @@ def test_an_empty_corpus_gives_no_draws(spark, empty_data_dir, query):
 
 @pytest.mark.parametrize("at_once", [5, 60_000])
 def test_training_noise_follows_the_damped_counts(at_once):
-    noise, chance = NoiseDistribution.of(np.array([81, 16]), np.array([2, 4])), np.random.default_rng(0)
+    noise = NoiseDistribution.of(np.array([81, 16]), np.array([2, 4]))
+    chance = np.random.default_rng(0)
     drawn = sum(np.bincount(*noise.draw(at_once, chance), 6) for _ in range(60_000 // at_once))
     for count, weight in zip(drawn, [27, 27, 8, 8, 8, 8]):
         assert_likely(count, 60_000, weight / 86)
@@ -124,4 +125,5 @@ def test_each_pass_draws_its_own_pairs_as_a_plain_loop_would(spark):
             radius = chance.randint(1, settings.window)
             contexts = (other for j, other in enumerate(kept) if 0 < abs(i - j) <= radius)
             trained.update((center, context) for context in contexts)
-    assert dict(weights) == pytest.approx({pair: n / passes for pair, n in trained.items()}, rel=0.06)
+    expected = {pair: n / passes for pair, n in trained.items()}
+    assert dict(weights) == pytest.approx(expected, rel=0.04)

@@ -117,7 +117,7 @@ def test_lookups_pick_their_sitelinks_before_any_shuffle(spark, small_data_dir,
 
 
 def test_all_noise_draws_share_one_join(spark, small_data_dir, plan):
-    assert len(re.findall(r"Join \[slot", plan(corpus.negative_samples(spark, small_data_dir)))) == 1
+    assert plan(corpus.negative_samples(spark, small_data_dir)).count("Join [slot") == 1
 
 
 def test_histories_become_corpora_without_a_shuffle_or_python(spark, small_data_dir, plan):

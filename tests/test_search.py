@@ -133,7 +133,7 @@ def test_searches_between_subjects_look_into_more_cells_but_not_all(spark, large
     for n_items in (1, 2, 3):
         picked = np.random.default_rng(n_items).choice(units[units.any(axis=1)], (600, n_items))
         points = brute_force.unit_rows(picked.sum(axis=1))
-        searches = spark.createDataFrame(enumerate(points.tolist()), ["search", "vector"]).coalesce(1)
+        searches = spark.createDataFrame(enumerate(points.tolist()), ["search", "vector"])
         found = index.search_index(built, searches, ["search"])
         answers = rows(found, "search", "neighbour", "position", "score")
         assert recall(answers, dict(enumerate(points)), large_data_dir) >= 0.95

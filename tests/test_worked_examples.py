@@ -30,9 +30,7 @@ def rounded(value):
 
 
 def model(points=COMPASS, lang="all"):
-    return [
-        (token, lang, rank, [*point, *[0] * 48]) for rank, (token, point) in enumerate(points.items())
-    ]
+    return [(token, lang, rank, [*points[token], *[0] * 48]) for rank, token in enumerate(points)]
 
 
 def links(lang, items):
@@ -55,7 +53,8 @@ def vector_file(name, lang, *texts, first=0):
 
 
 def test_related_reading_passes_over_missing_items_and_takes_smallest_names(answer):
-    sitelinks = [*links("de", "ACZ"), ("C", "de", "Also_C"), ("Z", "de", "de_A"), *links("fr", "BB")]
+    sitelinks = links("de", "ACZ") + links("fr", "BB")
+    sitelinks += [("C", "de", "Also_C"), ("Z", "de", "de_A")]
     assert answer(vectors.related_reading, token_vectors=model(), sitelinks=sitelinks) == [
         ("de", "Also_C", 1, "A", "de_A", 0.6),
         ("de", "de_A", 1, "C", "Also_C", 0.6),
@@ -137,7 +136,7 @@ def test_a_string_that_spells_an_object_is_no_object(answer):
     early, late = date(2024, 3, 4), date(2024, 3, 11)
     response = json.dumps({"entities": entities | {"Q4": json.dumps(entities["Q3"])}})
     entity_json = [
-        *(("dump", early, json.dumps({"id": item} | rest) + ",") for item, rest in entities.items()),
+        *(("dump", early, json.dumps({"id": item} | entities[item]) + ",") for item in entities),
         *(("api", day, response) for day in (early, early, late)),
         ("api", late, response[:-1]),
         ("api", late, json.dumps({"entities": json.dumps(entities)})),

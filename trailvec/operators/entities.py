@@ -86,14 +86,13 @@ def _whole_document(text: Column, schema: str) -> Column:
 
 def _members(text: Column) -> Column:
     """The `key` and `value` text of each member of an object, with null for a string value."""
-    typed = F.when(_has_escapes(text), F.map_values(F.from_json(text, "map<string, variant>")))
-    return F.zip_with(
-        F.map_entries(F.from_json(text, MEMBERS_SCHEMA)),
-        F.coalesce(typed, F.array()),
-        lambda member, value: F.struct(
-            member["key"].alias("key"), F.when(_string(value).isNull(), member["value"]).alias("value")
-        ),
-    )
+
+    def checked(member: Column, typed: Column) -> Column:
+        return member.withField("value", F.when(_string(typed).isNull(), member["value"]))
+
+    variants = F.when(_has_escapes(text), F.map_values(F.from_json(text, "map<string, variant>")))
+    members = F.map_entries(F.from_json(text, MEMBERS_SCHEMA))
+    return F.zip_with(members, F.coalesce(variants, F.array()), checked)
 
 
 def _unless_string(value: Column, text: Column, name: str) -> Column:

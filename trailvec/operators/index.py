@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailvec.functions.matrices import to_matrix
@@ -33,7 +33,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`entries` (`token`, unit `vector`, `cell`), the cells' `centres`, and a number of `shards`."""
+    """`entries` (`token`, unit `vector`, `cell`), the cells' `centres`, and how many `shards`."""
 
     entries: DataFrame
     centres: np.ndarray

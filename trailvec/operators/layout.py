@@ -42,7 +42,7 @@ MAX_FORCE = 4.0
 def neighbour_map(
     model: DataFrame, n: int = NEIGHBOURS, sweeps: int = SWEEPS, seed: int = 0
 ) -> DataFrame:
-    """Every `token` of one model, with its `rank`, at a point `x`, `y`, near those of its cosine."""
+    """Every `token` of one model, with its `rank`, at a point `x`, `y`. Nearness is by cosine."""
     rows = model.select("token", "rank", "vector")
     return _lay_out(rows, principal_components(rows, 2), n, sweeps, seed)
 
@@ -137,9 +137,9 @@ def _sweep(
         return moved.append_column("x", [at[own].real]).append_column("y", [at[own].imag])
 
     dealt = state.withColumn("repels", random_below(regions, f"repel {seed}", "token").cast("int"))
+    dealt = dealt.selectExpr("*", "explode(array_union(tasks, array(repels))) AS task")
     shown, linked = (
-        side.repartitionById(regions, "task").groupBy("task")
-        for side in (dealt.selectExpr("*", "explode(array_union(tasks, array(repels))) task"), links)
+        side.repartitionById(regions, "task").groupBy("task") for side in (dealt, links)
     )
     return shown.cogroup(linked).applyInArrow(move, state.schema.toNullable())
 

@@ -1,7 +1,7 @@
 """Searches and maps of models as they are published, in text files.
 
-Loaded rows have `file_name`, `rank`, `lang`, `token` and a unit `vector`. A model is the rows of one
-`lang` and width, over all files. Unlike in a release, a token may stand on several of its rows.
+Loaded rows have `file_name`, `rank`, `lang`, `token` and a unit `vector`. A model is the rows of
+one `lang` and width, over all files. Unlike in a release, a token may stand on several of its rows.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -83,7 +83,7 @@ def _routes(lookups: DataFrame, sitelinks: DataFrame) -> DataFrame:
 
 
 def map_models(loaded: DataFrame, components: int, seed: int = 0) -> DataFrame:
-    """Every row at `x` and `y` on its own model's `component_map`, with `dim` and `kept_variance`."""
+    """Every row at `x` and `y` on its model's `component_map`, with `dim` and `kept_variance`."""
     rows = loaded.withColumns(
         {"dim": F.size("vector"), "name": F.concat_ws(" ", "rank", "file_name")}
     )

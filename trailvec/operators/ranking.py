@@ -67,20 +67,3 @@ def running_sum(sliced: DataFrame, order: Order, value: Column, name: str) -> Da
     so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     summed = sliced.withColumn(name, so_far).join(carried, "_slice")
     return summed.withColumn(name, F.col(name) + F.col("_carried")).drop("_carried")
-
-
-def with_previous(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `previous`: the `order` columns of the row before, null for a group's first row.
-
-    Slices (see `with_slice`) are sorted on their own, and only their last rows meet in one task.
-    """
-    row = F.struct(*order)
-    slice_before = F.lag("last").over(Window.partitionBy("_slice.owner").orderBy("_slice.no"))
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(F.max(row).alias("last"))
-        .select("_slice", slice_before.alias("_carried"))
-    )
-    row_before = F.lag(row).over(Window.partitionBy("_slice").orderBy(*order))
-    linked = sliced.withColumn("previous", row_before).join(carried, "_slice")
-    return linked.withColumn("previous", F.expr("coalesce(previous, _carried)")).drop("_carried")

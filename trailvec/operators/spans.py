@@ -39,7 +39,9 @@ def merge_spans(
     )
 
 
-def near_days_of(spans: DataFrame, margin: int, start: str = "start_ts", end: str = "end_ts") -> Column:
+def near_days_of(
+    spans: DataFrame, margin: int, start: str = "start_ts", end: str = "end_ts"
+) -> Column:
     """True if the time from `start` to `end` comes within `margin` seconds of a day of `spans`.
 
     Spelled as plain comparisons, so that Parquet row groups of other days are skipped.

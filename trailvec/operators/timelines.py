@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailvec.functions.times import seconds_between, time_slot
-from trailvec.operators.ranking import running_sum, top_per_group, with_previous, with_slice
+from trailvec.operators.ranking import top_per_group, with_slice
 from trailvec.operators.skew import salts_per_key
 from trailvec.rules import CLIENT, VIEW_ORDER, SessionRules
 from trailvec.sources.scratch import materialize
@@ -60,10 +60,29 @@ def _link_whole(
 def _link_sliced(
     views: DataFrame, keys: Sequence[str], order: Sequence[str], rise: Column | None
 ) -> DataFrame:
+    """Slices are linked on their own, and one summary of each carries the rest across them."""
     distinct = materialize(views.groupBy(*keys, *order).agg(F.expr("count(*) AS copies")))
-    linked = with_previous(with_slice(distinct, keys, time_slot("ts", SLICE_SECONDS)), order)
-    numbered = linked if rise is None else running_sum(linked, order, rise, "stretch")
-    return numbered.drop("_slice")
+    view, step = F.struct(*order), F.lit(0) if rise is None else F.coalesce(rise, F.lit(0))
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    linked = (
+        with_slice(distinct, keys, time_slot("ts", SLICE_SECONDS))
+        .withColumn("previous", F.lag(view).over(in_slice))
+        .withColumn("stretch", F.sum(step * F.isnotnull("previous").cast("int")).over(in_slice))
+    )
+    slices = Window.partitionBy("_slice.owner").orderBy("_slice.no")
+    rises_before = F.sum(step + F.col("rises")).over(slices) - F.col("rises")
+    summaries = (
+        linked.groupBy("_slice")
+        .agg(F.min(view).alias("first"), F.max(view).alias("last"), F.max("stretch").alias("rises"))
+        .select("_slice", "first.*", "rises", F.lag("last").over(slices).alias("previous"))
+        .select("_slice", F.col("previous").alias("_previous"), rises_before.alias("_stretch"))
+    )
+    carried = {"previous": "coalesce(previous, _previous)", "stretch": "stretch + _stretch"}
+    return (
+        linked.join(summaries, "_slice")
+        .withColumns({name: F.expr(value) for name, value in carried.items()})
+        .drop("_slice", "_previous", "_stretch")
+    )
 
 
 def _pause() -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailvec.functions.times import log_day, logged_between, utc_day
+from trailvec.functions.times import log_day, logged_between
 from trailvec.operators import sketches
 from trailvec.operators.readership import daily_item_views
 from trailvec.operators.spans import activity_spans, merge_spans, sessions_in_reach

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailvec.operators.entities import entity_sitelinks, parse_dump
 from trailvec.operators.skew import join_dimension
 from trailvec.sources import files
-from trailvec.sources.merged_table import Change, MergedTable, key_bucket
+from trailvec.sources.delta_table import DeltaTable
 from trailvec.sources.scratch import materialize, scratch_scope
 from trailvec.sources.tables import SCHEMAS, read_table, table_path
 from trailvec.sources.text import read_lines
@@ -22,8 +22,6 @@ EXPORTED_TABLES = {
     "page_props": "page_title",
 }
 
-SITELINK_BUCKETS = 16
-
 
 def read_dump(spark: SparkSession, dump_dir: str, day: date) -> DataFrame:
     """The lines of the entity dump in `<dump_dir>/<day>`, in `body`."""
@@ -38,21 +36,24 @@ def extract_sitelinks(spark: SparkSession, dump_dir: str, day: date, data_dir: s
 
 
 class SitelinkTable:
-    """Sitelinks that follow later dumps. `as_of` is the day of a row's dump, if it has one."""
+    """Sitelinks that follow later dumps. `as_of` is the day of a row's dump, if it has one.
+
+    A dump stores only its own rows, and one without a title for each item that it lists. An item's
+    rows of earlier days no longer count.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        schema = f"{SCHEMAS['sitelinks']}, as_of date, bucket int"
-        self._table = MergedTable(spark, path, schema, "bucket")
+        self._table = DeltaTable(spark, path, f"{SCHEMAS['sitelinks']}, as_of date", _latest_rows)
 
     def read(self) -> DataFrame:
         """The current sitelinks."""
-        return self._table.read().drop("bucket")
+        return self._table.read().where("title IS NOT NULL")
 
     def start_from(self, sitelinks: DataFrame) -> None:
         """Fill a new table with sitelinks that were loaded before."""
-        rows = _bucketed(sitelinks.distinct().withColumn("as_of", F.expr("date(NULL)")))
-        self._table.change("start", lambda _: (range(SITELINK_BUCKETS), rows))
+        rows = sitelinks.distinct().withColumn("as_of", F.expr("date(NULL)"))
+        self._table.add(date.min.isoformat(), lambda: rows)
 
     @scratch_scope()
     def merge_dump(self, lines: DataFrame, day: date) -> None:
@@ -61,17 +62,21 @@ class SitelinkTable:
         Dumps must be merged oldest first. Merging one again changes nothing.
         """
 
-        def compute(stored: DataFrame) -> Change:
-            if any(name > day.isoformat() for name in set(self._table.changes()) - {"start"}):
+        def changes() -> DataFrame:
+            if self._table.last_change() > day.isoformat():
                 raise ValueError(f"a later dump than that of {day} has already been merged")
             entities = _accept(lines, f"{self._path}/rejected/as_of={day}")
             listed = entities.select("id").distinct()
-            touched = self._table.partitions_of(_bucketed(entities))
-            stored = stored.where(F.col("bucket").isin(touched))
-            fresh = _bucketed(entity_sitelinks(entities).withColumn("as_of", F.lit(day)))
-            return touched, join_dimension(stored, listed, ["id"], "left_anti").unionByName(fresh)
+            rows = entity_sitelinks(entities).unionByName(listed, allowMissingColumns=True)
+            return rows.withColumn("as_of", F.lit(day))
+
+        self._table.add(day.isoformat(), changes)
 
-        self._table.change(day.isoformat(), compute)
+
+def _latest_rows(changes: DataFrame) -> DataFrame:
+    latest = changes.where("title IS NULL").groupBy("id").agg(F.expr("max(as_of) AS latest"))
+    dated = join_dimension(changes, latest, ["id"], "left")
+    return dated.where("as_of <=> latest").drop("latest")
 
 
 def _accept(lines: DataFrame, rejected_path: str) -> DataFrame:
@@ -82,10 +87,6 @@ def _accept(lines: DataFrame, rejected_path: str) -> DataFrame:
     return parsed.where("id IS NOT NULL")
 
 
-def _bucketed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", key_bucket(["id"], SITELINK_BUCKETS))
-
-
 def import_languages(
     spark: SparkSession, export_dir: str, langs: Sequence[str], data_dir: str
 ) -> None:

@@ -5,7 +5,7 @@ The searches here score every pair. That makes them a plain check on small table
 
 
 def _unit(vector: str) -> str:
-    """Columns that end in a vector's `norm` and `unit`, scaled so that no square leaves the range."""
+    """Columns that end in a vector's `norm` and `unit`, scaled so that squares stay in range."""
     return f"""
         greatest(list_max({vector}), -list_min({vector}), 1e-300) AS largest,
         list_transform({vector}, lambda x: x / 2 ** least(floor(log2(largest)), 1000)) AS scaled,
@@ -31,7 +31,7 @@ _LINKS = """
 article_items AS (SELECT lang, title, min(id) AS id FROM sitelinks GROUP BY ALL),
 item_titles AS (SELECT lang, id, min(title) AS title FROM sitelinks GROUP BY ALL)"""
 
-_FILES = r"""
+_LINES = r"""
 lines AS (
     SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS rank,
            trim(line, E' \t\r\n') AS stripped, split(stripped, ' ') AS fields
@@ -46,10 +46,9 @@ checked AS (
            len(numbers) = width AND len(list_filter(numbers, lambda x: isfinite(x))) = width
            AND regexp_full_match(stripped, '[^ ]+( [+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)*')
                AS is_valid
-    FROM lines JOIN headers USING (file_name) WHERE rank > 0),
-loaded AS (SELECT *, UNIT_COLUMNS FROM checked WHERE is_valid)""".replace(
-    "UNIT_COLUMNS", _unit("numbers")
-)
+    FROM lines JOIN headers USING (file_name) WHERE rank > 0)"""
+
+_FILES = f"{_LINES}, loaded AS (SELECT *, {_unit('numbers')} FROM checked WHERE is_valid)"
 
 VECTOR_TEXT_SQL = """
 SELECT lang, 0::BIGINT AS line_no, count(*) || ' ' || max(len(vector)) AS line

@@ -1,7 +1,6 @@
 """A Parquet table that takes each change once, at a cost that follows the size of the change."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,10 @@ class DeltaTable:
         n_changes, _ = self._latest()
         return self._merge(narrow(self._load(self._segments(n_changes))))
 
+    def last_change(self) -> str:
+        """The name of the latest change; empty before the first."""
+        return self._latest()[1]
+
     def add(self, name: str, compute: Callable[[], DataFrame | None]) -> None:
         """Add the rows that `compute` gives, unless a change of this name is already in.
 
@@ -64,11 +67,11 @@ class DeltaTable:
 
     def _latest(self) -> tuple[int, str]:
         """The number of changes so far, and the name of the last."""
-        list_names = partial(files.list_names, self._spark)
+        rows = f"{self._path}/rows"
         marks = (
             name.split("-", 2)
-            for segment in list_names(f"{self._path}/rows")
-            for name in list_names(f"{self._path}/rows/{segment}", f"{_MARKER}-*")
+            for segment in files.list_names(self._spark, rows)
+            for name in files.list_names(self._spark, f"{rows}/{segment}", f"{_MARKER}-*")
         )
         return max(((int(number), name) for _, number, name in marks), default=(0, ""))
 

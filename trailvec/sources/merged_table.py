@@ -1,9 +1,9 @@
 """A partitioned Parquet table that takes each change exactly once."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.sources import files
@@ -12,11 +12,6 @@ from trailvec.sources import files
 Change = tuple[Iterable, DataFrame]
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition value for tables that have no natural one."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 class MergedTable:
     """Plain Parquet under `<path>/rows`, changed by rewriting only the partitions concerned.
 
@@ -40,7 +35,7 @@ class MergedTable:
         return files.read_if_present(self._spark, self._rows, self._schema)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that some rows fall in. A table has few: days, batches or buckets."""
+        """The partitions that some rows fall in. A table has few: days or batches."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def changes(self) -> list[str]:
