@@ -78,11 +78,12 @@ def _link_sliced(
         .select("_slice", F.col("previous").alias("_previous"), rises_before.alias("_stretch"))
     )
     carried = {"previous": "coalesce(previous, _previous)", "stretch": "stretch + _stretch"}
-    return (
+    numbered = (
         linked.join(summaries, "_slice")
         .withColumns({name: F.expr(value) for name, value in carried.items()})
         .drop("_slice", "_previous", "_stretch")
     )
+    return numbered.drop("stretch") if rise is None else numbered
 
 
 def _pause() -> Column:
