@@ -49,11 +49,12 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     texts count 0. Rows are treated one by one, so repeated rows stay repeated. Columns with the
     two names are replaced, and others are kept.
     """
-    merges = documents.sparkSession.sparkContext.broadcast(read_merges(tokenizer_file))
+    # A plain tuple can be unpickled by executors that lack this package.
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(read_merges(tokenizer_file)))
     return documents.withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("long"),
-            "n_tokens": map_texts(lambda: TokenCounter(merges.value).count_texts, "long"),
+            "n_tokens": map_texts(lambda: TokenCounter(Merges(*shared.value)).count_texts, "long"),
         }
     )
 
