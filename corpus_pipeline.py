@@ -4,12 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.llm import decontamination, near_duplicates, packing, personal_data, toxicity
 from trailvec.llm.queries import PACKING_TOKENIZER
 from trailvec.llm.tables import read_table, tokenizer_path, training_labels
+from trailvec.session import get_session
 from trailvec.sources.scratch import LoopState
 
 
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the layout")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data).write.parquet(arguments.out)
