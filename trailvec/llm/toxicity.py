@@ -178,8 +178,8 @@ def fit_logistic(
     weights, squares = start.copy(), np.full(width + 1, 1e-8)
     for _ in range(TRAINING_STEPS):
         errors = counts * (logistic(np.bincount(owners, weights[numbers], len(targets))) - targets)
-        slopes = np.bincount(numbers, errors[owners], width + 1)
-        slopes += WEIGHT_PENALTY * (weights - start)
+        slopes = WEIGHT_PENALTY * (weights - start)
+        slopes += np.bincount(numbers, errors[owners], width + 1)
         squares = 0.98 * squares + slopes**2
         weights -= 0.3 * slopes / np.sqrt(squares + 1)
     return weights
