@@ -6,18 +6,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailvec.functions.hashing import mix
 
 # A task works on about this much text at a time, or on one text if that is longer. Each row
 # counts for some bytes of its own, so that a slice of empty texts is bounded too.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ROW_BYTES = 512
 
 _ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _OTHER_SIGNS = r"[^\p{L}\p{M}\p{N}\x00-\x7f]+"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 TextKernel = Callable[[pa.Array], pa.Array]
@@ -43,6 +45,22 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to a few slices, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, which at Spark's default size costs each
+    task hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
+
+
 def map_texts(start_task: Callable[[], TextKernel], result_type: str) -> Column:
     """One value for each `text`, from a kernel that is set up once in every task."""
 
@@ -52,6 +70,7 @@ def map_texts(start_task: Callable[[], TextKernel], result_type: str) -> Column:
             for rows in slice_bounds(texts):
                 yield kernel(texts[rows])
 
+    _limit_batches(SparkSession.active())
     # The flag keeps the optimizer from running the kernel again for each use of its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 

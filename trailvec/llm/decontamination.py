@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.llm.batches import offsets_of, plain_words, text_slices, whole_text
+from trailvec.llm.batches import map_batches, offsets_of, plain_words, text_slices, whole_text
 from trailvec.llm.edit_embedding import PassageIndex
 from trailvec.llm.lookups import split_by_keys, text_digest, wrapped
 from trailvec.operators.skew import join_dimension
@@ -95,6 +95,6 @@ def _scan(texts: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
                 columns = [batch["digest"].take(text), ids.take(item), edits, end]
                 yield pa.record_batch(columns, ["digest", "item_id", "edits", "end_word"])
 
-    found = materialize(texts.mapInArrow(search, f"digest binary, {_LEAK}"))
+    found = materialize(map_batches(texts, search, f"digest binary, {_LEAK}"))
     shared.destroy()
     return found

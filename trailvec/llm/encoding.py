@@ -7,11 +7,12 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from trailvec.llm.batches import offsets_of, ranges, spaced_words
 
 # A task remembers the ids of words up to about this many bytes.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 
 _BYTES_PER_ENTRY = 130
 
@@ -42,7 +43,7 @@ class Encoder:
         tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        self._by_word = _works_word_by_word(json.loads(definition))
+        self._by_word = _works_word_by_word(tokenizer)
         if self._by_word:
             normal = tokenizer.normalizer.normalize_str(" ".join(_LETTERS))
             prepared = (part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
@@ -79,11 +80,15 @@ class Encoder:
         return ids
 
 
-def _works_word_by_word(settings: dict) -> bool:
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    # Without the vocabulary, the settings are small enough to look at in every task.
+    shell = Tokenizer(BPE())
+    shell.normalizer, shell.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+    settings, added = json.loads(shell.to_str()), tokenizer.get_added_tokens_decoder().values()
     return (
         (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and all(re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"])
+        and all(re.fullmatch(r"<\S+>", token.content) for token in added)
     )
 
 

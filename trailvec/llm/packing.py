@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.llm.batches import offsets_of, ranges, text_slices, whole_text
+from trailvec.llm.batches import map_batches, offsets_of, ranges, text_slices, whole_text
 from trailvec.llm.encoding import Encoder
 from trailvec.operators.ranking import number_rows
 from trailvec.operators.skew import join_dimension
@@ -40,8 +40,9 @@ def pack_documents(
     pieces = cut_pieces(documents, tokenizer_file, capacity, end_id)
     stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     histogram = dict(stored.groupBy("length").count().collect())
-    schema = ", ".join(f"{field} long" for field in Placement._fields)
-    plan = documents.sparkSession.createDataFrame(plan_best_fit(histogram, capacity), schema)
+    runs = [run._asdict() for run in plan_best_fit(histogram, capacity)]
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    plan = documents.sparkSession.createDataFrame(pa.Table.from_pylist(runs, schema))
     return (
         number_rows(stored, ["length"], ["doc_id", "piece", "ids_crc32", "row"], "place")
         .join(F.broadcast(plan), "length")
@@ -114,7 +115,7 @@ def cut_pieces(
             yield pa.record_batch(columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, f"doc_id long, {_PIECE}" + ", ids array<int>" * with_ids)
+    return map_batches(texts, cut, f"doc_id long, {_PIECE}" + ", ids array<int>" * with_ids)
 
 
 class Placement(NamedTuple):

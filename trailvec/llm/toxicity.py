@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailvec.llm.additive_model import logistic
-from trailvec.llm.batches import Words, map_texts, offsets_of, plain_words, text_slices, whole_text
+from trailvec.llm.batches import (
+    Words,
+    map_batches,
+    map_texts,
+    offsets_of,
+    plain_words,
+    text_slices,
+    whole_text,
+)
 from trailvec.llm.label_model import UNLABELLED, LabelModel, fit_label_model
 from trailvec.llm.lookups import sample_labels
 from trailvec.llm.voters import STEM_CHARS, TermFinder, Voters
@@ -151,7 +159,7 @@ def telling_terms(
     z = f"{CAUTION}D"
     margin = f"{z} * sqrt(toxic * (1 - toxic / n) + {z} * {z} / 4)"
     best = (
-        texts.mapInArrow(count_words, "word string, n long, toxic long")
+        map_batches(texts, count_words, "word string, n long, toxic long")
         .groupBy("word")
         .agg(*sums)
         .selectExpr(f"explode(array_compact(array(word, {', '.join(stems)}))) AS term", "*")

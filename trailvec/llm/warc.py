@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trailvec.llm.batches import ROW_BYTES, SLICE_BYTES, whole_text
+from trailvec.llm.batches import ROW_BYTES, SLICE_BYTES, map_batches, whole_text
 from trailvec.llm.warc_format import (
     Damaged,
     chunked_response,
@@ -95,7 +95,7 @@ def write_archives(
         members = ({"payload": zlib.compress(record, 1, wbits=31)[:-1]} for record in records)
         return _batches(members, pa.schema({"payload": pa.binary()}))
 
-    lines = planned.mapInArrow(serialise, "payload binary").select(F.col("payload").cast("string"))
+    lines = map_batches(planned, serialise, "payload binary").selectExpr("string(payload)")
     writer = lines.write.option("maxRecordsPerFile", max(1, FILE_BYTES // segment_bytes))
     writer.text(folder, compression="none", lineSep="\0")
 
@@ -121,8 +121,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return _batches(map(_decode, _rows(batches)), _RECORD)
 
     schema = from_arrow_schema(_RECORD)
-    joined = _reassemble(files.mapInArrow(segments, from_arrow_schema(_SEGMENT)))
-    return files.mapInArrow(whole, schema).union(joined.mapInArrow(decode, schema))
+    joined = _reassemble(map_batches(files, segments, from_arrow_schema(_SEGMENT)))
+    return map_batches(files, whole, schema).union(map_batches(joined, decode, schema))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
