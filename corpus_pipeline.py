@@ -33,9 +33,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data, and count `n_chars` anew. No document is dropped."""
-    masked = personal_data.redact_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Put tags in place of personal data. `n_chars` follows the text; no document is dropped."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = personal_data.redact_personal_data(docs.withColumn("n_chars", docs.n_chars - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
