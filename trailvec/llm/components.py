@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.llm.lookups import totals_by
+from trailvec.llm.lookups import in_few_parts, totals_by
 from trailvec.sources.scratch import LoopState
 
-# A graph of at most this many links, 16 MB, is not worth rounds of shuffles.
+# A graph of at most this many links, 16 MB, is not worth repeated shuffles.
 LINKS_PER_TASK = 1_000_000
 
 
@@ -21,7 +21,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     state = LoopState()
     ends = "greatest(node, label) AS node", "least(node, label) AS label"
-    links = state.advance(links.toDF("node", "label").where("node != label").selectExpr(*ends))
+    downward = links.toDF("node", "label").where("node != label").selectExpr(*ends)
+    links = state.advance(in_few_parts(downward))
     if links.count() <= LINKS_PER_TASK:
         whole = links.coalesce(1).groupBy()
         return state.advance(whole.applyInArrow(_contract, "node long, label long"))

@@ -1,4 +1,4 @@
-"""Ways to pick documents out of a corpus without shuffling all of its texts."""
+"""Small tables beside a corpus, and joins with them that do not shuffle all of its texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     return totals.withColumn(key, F.bitwise_not(key))
 
 
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """The small result of a large shuffle, dealt out so that storing it makes one file per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` of `doc_id` and `label`, chosen by hash and marked for a broadcast.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trailvec.functions.matrices import to_lists
 from trailvec.llm.batches import hash_together, map_texts, slice_bounds, whole_text
 from trailvec.llm.components import smallest_connected
-from trailvec.llm.lookups import split_by_keys, text_digest, totals_by, wrapped
+from trailvec.llm.lookups import in_few_parts, split_by_keys, text_digest, totals_by, wrapped
 from trailvec.llm.prob_minhash import (
     probability_jaccard,
     signatures,
@@ -92,11 +92,12 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
         )
     )
     suspects = materialize(_suspects(documents, distinct, matching))
-    stars = materialize(_follow_pivots(suspects, matching))
-    chains = stars.select("node", "label").join(stars.selectExpr("label AS node"), "node", "semi")
+    stars = _store_small(_follow_pivots(suspects, matching))
+    followers = stars.where("node != label").select("node", "label")
+    chains = followers.join(followers.selectExpr("label AS node"), "node", "left_semi")
     labelled = materialize(_merge_labels(stars, chains))
     labelled = _merge_labels(labelled, _links_between_labels(labelled, suspects, matching))
-    members = materialize(
+    members = _store_small(
         distinct.join(labelled.select("node", "label"), "node", "left")
         .where("n > 1 OR label IS NOT NULL")
         .selectExpr("digest", "first_id", "n", "coalesce(label, node) AS label")
@@ -108,6 +109,10 @@ def _classify(documents: DataFrame, matching: Matching) -> tuple[DataFrame, Data
     return signed.select("doc_id", "digest"), classes
 
 
+def _store_small(rows: DataFrame) -> DataFrame:
+    return materialize(in_few_parts(rows))
+
+
 def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:
     """Each text's bucket for every band. A bucket modulo the number of bands is its band."""
     shingles = weighted_shingles(texts, matching.shingle_words)
@@ -119,8 +124,8 @@ def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:
 def _suspects(documents: DataFrame, distinct: DataFrame, matching: Matching) -> DataFrame:
     """The distinct texts with enough `shared` buckets. Full buckets give a high `centrality`."""
     entries = distinct.select("node", "digest", F.explode("buckets").alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    sharing = materialize(
+    sizes = _store_small(entries.groupBy("bucket").count().where("count > 1"))
+    sharing = _store_small(
         split_by_keys(entries, sizes, "bucket")[0]
         .join(sizes, "bucket")
         .groupBy("node", "digest")
@@ -161,13 +166,13 @@ def _follow_pivots(suspects: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _are_near(texts: pa.Array, others: pa.Array, matching: Matching) -> pa.Array:
-    verdicts = others.is_valid().to_numpy(zero_copy_only=False, writable=True)
-    if n := verdicts.sum():
-        both = pa.concat_arrays([texts.filter(verdicts), others.drop_null()])
+    is_near = others.is_valid().to_numpy(zero_copy_only=False, writable=True)
+    if n := is_near.sum():
+        both = pa.concat_arrays([texts.filter(is_near), others.drop_null()])
         shingles = weighted_shingles(both, matching.shingle_words)
         similarities = [probability_jaccard(shingles, pair, n + pair) for pair in range(n)]
-        verdicts[verdicts.copy()] = np.array(similarities) >= matching.threshold - _ROUNDING
-    return pa.array(verdicts)
+        is_near[is_near.copy()] = np.array(similarities) >= matching.threshold - _ROUNDING
+    return pa.array(is_near)
 
 
 def _merge_labels(labelled: DataFrame, links: DataFrame) -> DataFrame:
@@ -190,7 +195,7 @@ def _links_between_labels(
         F.expr("max(struct(centrality, label)).label AS pool"),
         F.expr("min(label) < max(label) AS is_mixed"),
     )
-    pools = materialize(
+    pools = _store_small(
         members.join(buckets.where("is_mixed"), "bucket")
         .selectExpr("pool", "node", "label", "bytes", "label = pool AS inside")
         .distinct()
