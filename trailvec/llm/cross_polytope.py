@@ -4,10 +4,14 @@ See Andoni et al. (2015), "Practical and Optimal LSH for Angular Distance". A ha
 vector pseudo-randomly and names the nearest signed axis. A table's bucket joins several hashes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 ROTATION_STEPS = 3
 
+_NUMBERS_AT_ONCE = 1 << 16
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, in n log n steps."""
@@ -65,6 +69,12 @@ class CrossPolytopeTables:
             found.append(buckets)
         return np.hstack(found)
 
+    def probes_in_steps(self, vectors: np.ndarray, per_table: int) -> Iterator[np.ndarray]:
+        """The rows of `probes`, so few at a time that their working memory stays bounded."""
+        step = max(1, _NUMBERS_AT_ONCE // max(per_table, self._height))
+        for first in range(0, len(vectors), step):
+            yield self.probes(vectors[first : first + step], per_table)
+
     def _directions(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors as columns, padded to a power of two. The centre itself stays zero."""
         moved, tiny = vectors - self.centre, np.finfo(float).tiny

@@ -1,11 +1,13 @@
 """Approximate nearest neighbours, from multiprobe cross-polytope tables and exact reranking.
 
 Buckets are dealt out to shards of bounded size, and a query travels once to each shard in which it
-probes a bucket. A crowded bucket is cut into tiles on both sides, so no candidate is dropped. The
-number of probes is set for each batch of queries, by measuring recall against brute force.
+probes a bucket. Buckets that no query probes stay where they are. A crowded one is cut into tiles
+on both sides, so no candidate is dropped. The number of probes is set for each batch of queries, by
+measuring recall against brute force.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from trailvec.functions.matrices import to_lists, to_matrix
 from trailvec.functions.vectors import is_complete, is_nonzero
 from trailvec.llm.batches import offsets_of, ranges
 from trailvec.llm.cross_polytope import CrossPolytopeTables
+from trailvec.llm.lookups import split_by_keys
 from trailvec.operators.ranking import top_per_group
 from trailvec.operators.skew import join_dimension
 from trailvec.sources.scratch import materialize
@@ -25,7 +28,6 @@ from trailvec.sources.scratch import materialize
 SHARD_ROWS = 32_768
 TILE_ROWS = 2_048
 
-_HASHED_AT_ONCE = 1_024
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -53,30 +55,39 @@ def nearest_neighbours(
     null or their vector is null, zero, not finite throughout or not of the most common length.
     Of rows with the same id, the one with the smallest vector counts.
     """
-    spark = vectors.sparkSession
     lengths = vectors.where(_is_usable(F.size("embedding"))).groupBy(F.size("embedding")).count()
     width, _ = min(lengths.collect(), key=lambda row: (-row[1], row[0]), default=(0, 0))
     # Of equal vectors, only the smallest k ids and the query's own can ever matter.
     firsts = top_per_group(_usable(vectors, width), ["vector"], ["id"], search.k + 1)
     rows, pending = materialize(firsts.drop("position")), materialize(_usable(queries, width))
-    n_rows, results = rows.count(), spark.createDataFrame([], f"{_FOUND}, position int")
-    if n_rows and not pending.isEmpty():
+    results = rows.limit(0).selectExpr("id query_id", "id vec_id", "0D score", "0 position")
+    if (n_rows := rows.count()) and len(trials := _sample(pending, search)):
         centre = np.median(to_matrix(_sample(rows, search)["vector"]).astype(float), axis=0)
         bits = max(1, (n_rows // search.bucket_rows).bit_length())
         tables = CrossPolytopeTables(centre, search.tables, bits)
         index = materialize(_with_buckets(rows, tables, 1))
-        probes = probes_for_recall(rows, _sample(pending, search), tables, search)
-        while not pending.isEmpty():
-            probing = materialize(_with_buckets(pending, tables, probes))
-            found = materialize(_search(index, probing, search.k))
-            is_exhaustive = probes >= 1 << bits
-            done = found.where(f"position = {1 if is_exhaustive else search.k}").select("query_id")
-            results = results.union(found.join(done, "query_id", "left_semi"))
-            short = probing.drop("buckets").join(done.toDF("id"), "id", "left_anti")
-            pending, probes = short.where(F.lit(not is_exhaustive)), 4 * probes
+        probes = probes_for_recall(rows, trials, tables, search)
+        for answers in _widening_search(index, pending, tables, probes, search.k):
+            results = results.union(answers)
     return results.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
+def _widening_search(
+    index: DataFrame, queries: DataFrame, tables: CrossPolytopeTables, probes: int, k: int
+) -> Iterator[DataFrame]:
+    """Answers in parts. Queries that meet fewer than `k` rows try again with more probes."""
+    while not queries.isEmpty():
+        probing = materialize(_with_buckets(queries, tables, probes))
+        found = materialize(_search(index, probing, k))
+        if probes >= 1 << tables.bits:
+            yield found
+            return
+        done = found.where(f"position = {k}").select("query_id")
+        yield found.join(done, "query_id", "left_semi")
+        queries = probing.drop("buckets").join(done.toDF("id"), "id", "left_anti")
+        probes *= 4
+
+
 def probes_for_recall(
     rows: DataFrame, sample: pa.Table, tables: CrossPolytopeTables, search: Search
 ) -> int:
@@ -103,14 +114,16 @@ def probes_for_recall(
     if not len(truth):
         return 1
     homes, numbers = tables.buckets(to_matrix(truth["vector"])), truth["number"].to_numpy()
-    limit = 1
+    limit = 4
     while True:
-        limit = min(4 * limit, 1 << tables.bits)
-        sequences = tables.probes(points, limit).reshape(len(points), tables.n_tables, limit)
-        hits = np.array([(sequences[n] == home[:, None]).any(0) for n, home in zip(numbers, homes)])
-        recalls = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
-        if recalls[-1] >= min(search.recall, 1):
-            return 1 + int(np.argmax(recalls >= min(search.recall, 1)))
+        depths = []
+        for number, probed in enumerate(chain.from_iterable(tables.probes_in_steps(points, limit))):
+            for home in homes[numbers == number]:
+                is_hit = (probed.reshape(tables.n_tables, -1) == home[:, None]).any(axis=0)
+                depths.append(is_hit.argmax() if is_hit.any() else limit)
+        if (depth := np.quantile(depths, search.recall, method="inverted_cdf")) < limit:
+            return int(depth) + 1
+        limit *= 4
 
 
 def _is_usable(width: Column | int) -> Column:
@@ -130,9 +143,7 @@ def _sample(rows: DataFrame, search: Search) -> pa.Table:
 def _with_buckets(rows: DataFrame, tables: CrossPolytopeTables, per_table: int) -> DataFrame:
     def probe(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in columns:
-            for first in range(0, len(vectors), _HASHED_AT_ONCE):
-                some = to_matrix(vectors.slice(first, _HASHED_AT_ONCE))
-                yield to_lists(tables.probes(some, per_table))
+            yield from map(to_lists, tables.probes_in_steps(to_matrix(vectors), per_table))
 
     return rows.withColumn("buckets", F.arrow_udf(probe, "array<long>")("vector"))
 
@@ -165,7 +176,8 @@ def _search(index: DataFrame, probing: DataFrame, k: int) -> DataFrame:
         )
         return tiled.withColumn("shard", F.pmod("tile", F.lit(n_shards)))
 
-    held = in_tiles(entries, "pieces", "blocks").select("shard", "tile", "id", "vector")
+    probed, _ = split_by_keys(entries, loads.where("n_queries > 0 AND n_rows > 0"), "bucket")
+    held = in_tiles(probed, "pieces", "blocks").select("shard", "tile", "id", "vector")
     asking = (
         in_tiles(probes.drop("vector"), "blocks", "pieces")
         .groupBy("id", "shard")
