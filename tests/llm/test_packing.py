@@ -18,7 +18,7 @@ from trailvec.llm.encoding import Encoder
 from trailvec.llm.packing import pack_documents, packed_sequences, plan_best_fit
 from trailvec.llm.tables import tokenizer_path
 
-PIECES = [*" \n\x0b\x1c\x85\xa0'.,!|<ÉßµªΣİ́1", "'s", "The", "<|endoftext|>"]
+PIECES = [*" \n\x0b\x1c\x85\xa0'.,!#=_×|<ÉßµªΣİ́1", "'s", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,15 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2000])
+def test_forgetting_words_changes_no_ids(path, data_dir, cache_bytes):
+    definition = Path(path).read_text(encoding="utf-8")
+    encoder, tokenizer = Encoder(definition, cache_bytes), Tokenizer.from_str(definition)
+    for text in ["", *column(data_dir, "documents", "text")[:60], "x" * 5000, "The end."]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 20)))
 def test_the_plan_is_best_fit_decreasing(histogram):

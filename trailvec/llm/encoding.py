@@ -2,19 +2,21 @@
 
 import json
 import re
-from array import array
+import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from trailvec.llm.batches import offsets_of, ranges, spaced_words
+from trailvec.llm.batches import spaced_words, text_bytes, texts_from_bytes
 
-# A task remembers the ids of words up to about this many bytes.
-CACHE_BYTES = 64 << 20
+# A task remembers words and their ids up to about this many bytes.
+CACHE_BYTES = 12 << 20
 
-_BYTES_PER_ENTRY = 130
+_IDS = pa.large_list(pa.uint32())
 
 # The preparation of lower-case, word-level encodings. Under it no token depends on what lies
 # beyond white space, or on whether a run of letters is followed by punctuation.
@@ -29,55 +31,96 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin letters, which that preparation changes one at a time, and punctuation after them.
+# Latin letters, which that preparation changes one at a time.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_SIMPLE_WORD = re.compile(f"([{_LETTERS}]+)([!-/:;?]*)")
+_IS_LETTER = np.isin(np.arange(1 << 16), [int.from_bytes(c.encode(), "big") for c in _LETTERS])
+
+# Punctuation, but for the signs that special tokens are written with.
+_IS_MARK = np.isin(np.arange(256), list(set(string.punctuation.encode()) - set(b"<>|/_")))
 
 
 class Encoder:
     """A tokenizer within one task. Kinds that do not work word by word get whole texts."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = KnownWords(cache_bytes)
         self._by_word = _works_word_by_word(tokenizer)
         if self._by_word:
             normal = tokenizer.normalizer.normalize_str(" ".join(_LETTERS))
             prepared = (part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-            self._prepare = dict(zip(map(ord, _LETTERS), prepared, strict=True))
-            self._merge = tokenizer.model.tokenize
+            self._prepare = dict(zip(map(ord, f" {_LETTERS}"), [" ", *prepared], strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each begins and the last ends."""
         if not self._by_word:
-            return _unpack([self._text_ids(text) for text in texts.to_pylist()])
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words, known = spaced_words(texts), self._known.get
-        ids, offsets = _unpack([known(word) or self._learn(word) for word in words.entries()])
-        sizes = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], sizes)], offsets_of(sizes)[words.offsets]
-
-    def _text_ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        """A word's ids. Simple words skip the tracking of offsets, which is most of the cost."""
-        simple = _SIMPLE_WORD.fullmatch(word)
-        if not simple:
-            ids = self._text_ids(word)
-        elif simple[2]:
-            letters, marks = simple.groups()
-            known = self._known.get
-            ids = (known(letters) or self._learn(letters)) + (known(marks) or self._learn(marks))
-        else:
-            ids = array("I", [t.id for t in self._merge(word.translate(self._prepare))]).tobytes()
-        self._known[word] = ids
-        self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+            ids = self._text_ids(texts)
+            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+        words = spaced_words(_with_marks_apart(texts))
+        ids = self._known.ids_of(words.vocabulary, self._word_ids).take(words.codes)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets]
+
+    def _text_ids(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return pa.array([encode(t, add_special_tokens=False).ids for t in texts.to_pylist()], _IDS)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        is_latin = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        others, latin = words.filter(pc.invert(is_latin)), words.filter(is_latin)
+        ids = pa.concat_arrays([self._text_ids(others), self._latin_ids(latin)])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_latin)))
+
+    def _latin_ids(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone skip the tracking of offsets, which is most of the cost."""
+        prepared = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._prepare)
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, prepared.split()):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(offsets, np.array(ids, np.uint32))
+
+
+class KnownWords:
+    """The ids of the words that a task meets most often, in Arrow arrays of bounded size."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._uses = np.empty(0, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A list of ids for each of some distinct words. `encode` sees only the unknown ones."""
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget_rare_words()
+        # Asking which known words are wanted builds the hash table on the smaller side.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        rows = np.full(len(words), -1)
+        rows[places[met]] = met
+        unknown = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
+        self._uses[met] += 1
+        self._uses = np.pad(self._uses, (0, len(unknown)))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, encode(unknown)])
+        return self._ids.take(rows)
+
+    def _forget_rare_words(self) -> None:
+        """Keep the more used half. Halving the counts lets words of a new subject catch up."""
+        kept = np.sort(np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :])
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = (self._uses[kept] + 1) // 2
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Texts with a space between a letter and the punctuation after it, which changes no id."""
+    data, offsets = text_bytes(texts)
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    last_two = data[marks - 2].astype(np.int32) << 8 | data[marks - 1]
+    cuts = marks[_IS_LETTER[last_two] | _IS_LETTER[data[marks - 1]]]
+    return texts_from_bytes(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
@@ -88,11 +131,5 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     return (
         (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and all(re.fullmatch(r"<\S+>", token.content) for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
     )
-
-
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(b"".join(packed), np.uint32)
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-    return ids.astype("<u4", copy=False), offsets_of(sizes)
