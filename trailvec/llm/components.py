@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from trailvec.llm.lookups import in_few_parts, totals_by
 from trailvec.sources.scratch import LoopState
 
-# A graph of at most this many links, 16 MB, is not worth repeated shuffles.
+# A task contracts about this many links, 16 MB, at once.
 LINKS_PER_TASK = 1_000_000
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """Each `node` of undirected links that is connected to a smaller id, the smallest as `label`.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), "Connected Components
-    in MapReduce and Beyond". Neither step adds links or gathers a node's neighbours: minima are
-    aggregated on the map side, and adaptive execution splits the join of a hot centre.
+    Links are dealt by hash into bounded shares, and each share is contracted to stars. What then
+    still needs joining goes through the large-star and small-star steps of Kiveris et al. (2014),
+    "Connected Components in MapReduce and Beyond". No step adds links or gathers a node's
+    neighbours: minima are aggregated on the map side, and adaptive execution splits the join of a
+    hot centre.
     """
     state = LoopState()
     ends = "greatest(node, label) AS node", "least(node, label) AS label"
     downward = links.toDF("node", "label").where("node != label").selectExpr(*ends)
     links = state.advance(in_few_parts(downward))
-    if links.count() <= LINKS_PER_TASK:
-        whole = links.coalesce(1).groupBy()
-        return state.advance(whole.applyInArrow(_contract, "node long, label long"))
+    share = F.pmod(F.xxhash64("node", "label"), F.lit(links.count() // LINKS_PER_TASK + 1))
+    links = state.advance(links.groupBy(share).applyInArrow(_contract, "node long, label long"))
     parent = F.min("label").alias("parent")
     while not _are_stars(links):
         above_labels = totals_by(links, "node", parent).toDF("label", "parent")
