@@ -99,6 +99,14 @@ def test_shuffled_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
     ]
 
 
+def test_segments_without_an_id_are_not_joined_with_one_another(spark, tmp_path):
+    # These records lack their ids on purpose.
+    nameless = list(segments(None))
+    (tmp_path / "a.warc").write_bytes(b"".join(nameless))
+    found = rows(warc.read_archives(spark, str(tmp_path)), "status", "payload")
+    assert found == [("missing_segment", None)] * len(nameless)
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"3\r\nabc\r\n", b"x\r\n", b"f" * 40 + b"\r\n"])
 def test_broken_chunks_are_refused(body):
     with pytest.raises(Damaged, match="bad_chunks"):

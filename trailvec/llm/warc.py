@@ -207,12 +207,15 @@ def _page_records(page: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
 
 
 def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The records of files. A continuation goes by the id of its origin."""
+    """The records of files. A continuation goes by the id of its origin.
+
+    A segment without an id can meet no other, so it is passed on as a damaged record of its own.
+    """
     for file in _rows(batches, at_once=1):
         try:
             for headers, block in parse_records(file["content"]):
                 field = headers.get
-                yield {
+                record = {
                     "record_id": field("warc-segment-origin-id") or field("warc-record-id"),
                     "record_type": field("warc-type"),
                     "page_id": _number(field("page-id")),
@@ -226,6 +229,9 @@ def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     "number": _number(field("warc-segment-number")),
                     "total_length": _number(field("warc-segment-total-length")),
                 }
+                if record["number"] is not None and not record["record_id"]:
+                    record |= {"status": "missing_segment", "number": None}
+                yield record
         except Damaged as damage:
             yield {"url": file["path"], "status": str(damage), "number": None}
 
