@@ -1,6 +1,7 @@
 """Texts inside tasks: slices of bounded size, cut into words that NumPy can count and hash."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -47,8 +48,29 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow` for rows that hold whole texts."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with one_allocator():
+            yield from function(batches)
+
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+@contextmanager
+def one_allocator() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator during a task, and hand free memory back at its end.
+
+    Workers are reused, and each allocator would otherwise keep the most that any task needed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def _limit_batches(spark: SparkSession) -> None:
@@ -65,10 +87,9 @@ def map_texts(start_task: Callable[[], TextKernel], result_type: str) -> Column:
     """One value for each `text`, from a kernel that is set up once in every task."""
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = start_task()
-        for texts in columns:
-            for rows in slice_bounds(texts):
-                yield kernel(texts[rows])
+        slices = (texts[rows] for texts in columns for rows in slice_bounds(texts))
+        with one_allocator():
+            yield from map(start_task(), slices)
 
     _limit_batches(SparkSession.active())
     # The flag keeps the optimizer from running the kernel again for each use of its result.
