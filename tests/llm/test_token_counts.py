@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ def counter(path):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join), min_size=1))
+@example(["", "\n\n", "'", "end.\n\n", "", "Next  ", "one"])
 def test_any_texts(counter, by_library, texts):
     assert counter.count_texts(pa.array(texts)).to_pylist() == list(map(by_library, texts))
 

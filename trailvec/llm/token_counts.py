@@ -147,6 +147,8 @@ class TokenCounter:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
+        # A space that ends a text opens no word, whatever the next text begins with.
+        is_cut[offsets - 1] = False
         before_marks = np.flatnonzero(self._is_mark[data[1:]])
         is_cut[before_marks + 1] = self._is_letter[data[before_marks]]
         is_cut[offsets] = True
