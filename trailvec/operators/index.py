@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailvec.functions.matrices import to_matrix
+from trailvec.functions.matrices import to_lists, to_matrix
 from trailvec.functions.scoring import SCORES_AT_ONCE
 from trailvec.functions.vectors import is_complete
 from trailvec.operators.neighbours import MAX_BLOCK_ROWS, RowSets, nearest
@@ -93,7 +93,8 @@ def search_index(
     """
     if not len(index.centres):
         return nearest(searches.limit(0), index.entries, keys, n, min_score)
-    shards = (index.centres @ index.centres[: index.shards].T).argmax(axis=1)
+    scored = _centre_scores(to_lists(index.centres), index.centres[: index.shards])
+    shards = np.concatenate([scores.argmax(axis=1) for _, scores in scored])
     shard_of = F.expr(f"array({', '.join(map(str, shards))})")
     units = directions(searches.where(is_complete("vector", index.centres.shape[1])))
     margin = margin_for_recall(index, units, keys, n, min_score, recall)
