@@ -1,9 +1,24 @@
 """Tasks work on bounded slices of text, and leave their worker as they found it."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from trailvec.llm.batches import ROW_BYTES, SLICE_BYTES, one_allocator, slice_bounds
+from trailvec.llm.batches import ROW_BYTES, SLICE_BYTES, one_allocator, plain_words, slice_bounds
+from trailvec.llm.prob_minhash import signatures, weighted_shingles
+from trailvec.llm.quality import measure_texts
+from trailvec.llm.voters import Voters
+
+# Texts are made up from these pieces.
+PIECES = [*" \n\t\xa0.!é。1", "word ", "LOUD ", "shut ", "up", "idiot"]
+
+KERNELS = {
+    "measures": measure_texts,
+    "votes": lambda texts: Voters(["word"]).votes(texts, plain_words(texts)),
+    "signatures": lambda texts: signatures(weighted_shingles(texts, 5), 16),
+}
 
 
 def test_slices_cover_every_row_once_and_stay_small():
@@ -14,6 +29,14 @@ def test_slices_cover_every_row_once_and_stay_small():
         assert sum(len(text or "") + ROW_BYTES for text in later) < SLICE_BYTES
 
 
+@pytest.mark.parametrize("kernel", KERNELS.values(), ids=KERNELS)
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=2, max_size=5))
+def test_a_result_does_not_depend_on_the_rows_around_it(kernel, texts):
+    alone = np.concatenate([kernel(pa.array([text])) for text in texts])
+    assert np.array_equal(kernel(pa.array(["before", *texts, "after"])[1:-1]), alone)
+
+
 def test_a_failed_task_gives_the_usual_allocator_back():
     usual = pa.default_memory_pool().backend_name
     with pytest.raises(RuntimeError), one_allocator():
