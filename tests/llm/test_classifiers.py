@@ -114,3 +114,32 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
     labels = labelled(spark, ((n, int(n < 300)) for n in range(0, 900, 2)))
     kept = toxicity.drop_toxic(documents, toxicity.fit_toxicity_model(documents, labels))
     assert rows(kept, "doc_id") == list(range(300, 900))
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_abuse(spark, ending):
+    # The texts are made up for this test; "blarg", "snurk", "zonk" and "gronk" stand for abuse.
+    long = f"{prose(0, 6000, 200_000)} blarg"
+    abuse = ["blarg"] * 10 + ["snurk", "zonk", "gronk"] * 10
+    texts = [long + ending.format(n) for n in range(100)]
+    texts += [f"{prose(n, 40, 300)} {word}" for n, word in enumerate(abuse, 100)]
+    texts += [prose(n, 40, 300) for n in range(140, 300)]
+    documents = corpus(spark, texts)
+    labels = labelled(spark, ((n, int(n < 140)) for n in range(300)))
+    model = toxicity.fit_toxicity_model(documents, labels)
+    assert rows(toxicity.drop_toxic(documents, model), "doc_id") == list(range(140, 300))
+    assert set(model.terms) & set(long.split()) == {"blarg"}
+
+
+def test_every_telling_term_is_kept(spark):
+    words = [f"t{n}" for n in range(5000)]
+    texts = [" ".join(np.random.default_rng(n).permutation(words)) for n in range(3)]
+    terms = toxicity.telling_terms(corpus(spark, texts), lambda batch, _: np.ones(len(batch)))
+    assert set(words) <= set(terms)
+
+
+def test_a_word_that_only_one_of_the_near_copies_holds_still_counts(spark):
+    # The word "zonk" is made up for this test, and stands for abuse.
+    texts = [prose(n % 3, 200) + " zonk" * (n >= 27) for n in range(30)]
+    documents = corpus(spark, texts).selectExpr("text", "int(doc_id >= 27) AS label")
+    assert toxicity.mine_lexicon(documents) == ["zon*"]

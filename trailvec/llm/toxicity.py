@@ -4,7 +4,7 @@
 2. All voters vote on all documents, and a label model is fitted to the counts of vote patterns.
 3. A linear classifier over terms and votes is trained on that model's posterior labels.
 
-Tasks reduce texts to counts or to a few feature numbers, so no text is shuffled.
+Tasks reduce texts to counts, signatures or a few feature numbers, so no text is shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailvec.functions.matrices import to_lists
 from trailvec.llm.additive_model import logistic
 from trailvec.llm.batches import (
     Words,
+    hash_together,
     map_batches,
     map_texts,
     offsets_of,
@@ -27,15 +29,14 @@ from trailvec.llm.batches import (
     whole_text,
 )
 from trailvec.llm.label_model import UNLABELLED, LabelModel, fit_label_model
-from trailvec.llm.lookups import sample_labels
+from trailvec.llm.lookups import sample_labels, text_digest
+from trailvec.llm.near_duplicates import Matching
+from trailvec.llm.prob_minhash import signatures, weighted_shingles
 from trailvec.llm.voters import STEM_CHARS, TermFinder, Voters
 
 MAX_TRAINING_ROWS = 100_000
 MAX_SCORE = 0.5
 
-# The classifier and the mined lexicon each know at most this many terms.
-MAX_TERMS = 4096
-
 # A term tells if, with this many standard errors of caution, this share of its texts is toxic.
 CAUTION = 2.0
 MIN_PRECISION = 0.4
@@ -122,8 +123,8 @@ def drop_toxic(
 def mine_lexicon(labelled: DataFrame) -> list[str]:
     """Terms that tell the texts with `label` 1 from the others.
 
-    Each toxic text nominates only its few most telling terms. That keeps out the harmless words of
-    a toxic text that has many copies.
+    Each toxic text nominates only its few most telling terms. That keeps out harmless words that
+    merely tend to come with them.
     """
     candidates = telling_terms(labelled, lambda batch, _: batch["label"].to_numpy())
     finder = TermFinder(candidates)
@@ -139,38 +140,59 @@ def mine_lexicon(labelled: DataFrame) -> list[str]:
 def telling_terms(
     texts: DataFrame, toxicity_of: Callable[[pa.RecordBatch, Words], np.ndarray]
 ) -> list[str]:
-    """The words and stems that mostly occur in toxic texts, by Wilson's lower bound, best first."""
+    """The words and stems that mostly occur in toxic texts, by Wilson's lower bound, best first.
+
+    All terms that pass are returned. Copies and near copies are no fresh evidence: a group of them
+    counts once for each term of its toxic members, and once for each term of its other members.
+    A stem pools the evidence of its words. Enough of its texts must be toxic too, which limits
+    the weight of one long text with many such words.
+    """
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = plain_words(batch["text"])
-            owners, codes, _ = words.tallies()
             is_toxic = toxicity_of(batch, words) >= MAX_SCORE
-            size = len(words.vocabulary)
-            columns = {
-                "word": words.vocabulary.cast(pa.string()),
-                "n": np.bincount(codes, minlength=size),
-                "toxic": np.bincount(codes[is_toxic[owners]], minlength=size),
-            }
-            yield pa.record_batch(columns).filter(columns["n"] > 0)
-
-    stems = (f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_CHARS)
+            groups = batch["copy_group"].fill_null(0).to_numpy()
+            # Texts without copies share source 0, the only one whose counts add up.
+            sources = np.where(groups > 0, 2 * groups + is_toxic, 0)
+            for terms, owners, codes, forms in _held_terms(words):
+                keys, places = np.unique(sources[owners] << 32 | codes, return_inverse=True)
+                most = np.zeros(len(keys), np.int64)
+                np.maximum.at(most, places, forms)
+                total = np.bincount(places, forms, len(keys)).astype(np.int64)
+                columns = {
+                    "term": terms.take(keys & 0xFFFFFFFF),
+                    "source": keys >> 32,
+                    "n": np.bincount(places, minlength=len(keys)),
+                    "toxic": np.bincount(places[is_toxic[owners]], minlength=len(keys)),
+                    "forms": np.where(keys >> 32 > 0, most, total),
+                }
+                hits = np.bincount(places, forms * is_toxic[owners], len(keys)).astype(np.int64)
+                columns["hits"] = np.minimum(hits, columns["forms"])
+                yield pa.record_batch(columns)
+
+    copies = F.broadcast(_copy_groups(texts))
+    grouped = texts.withColumn("digest", text_digest()).join(copies, "digest", "left")
+    once = (f"IF(source = 0, {count}, least({count}, 1)) AS {count}" for count in ("n", "toxic"))
     sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
+    pooled = [F.expr(f"IF(source = 0, sum({c}), max({c})) AS {c}") for c in ("forms", "hits")]
     z = f"{CAUTION}D"
-    margin = f"{z} * sqrt(toxic * (1 - toxic / n) + {z} * {z} / 4)"
-    best = (
-        map_batches(texts, count_words, "word string, n long, toxic long")
-        .groupBy("word")
-        .agg(*sums)
-        .selectExpr(f"explode(array_compact(array(word, {', '.join(stems)}))) AS term", "*")
+    margin = f"{z} * sqrt(hits * (1 - hits / forms) + {z} * {z} / 4)"
+    schema = "term string, source long, n long, toxic long, forms long, hits long"
+    passing = (
+        map_batches(grouped, count_terms, schema)
+        .groupBy("term", "source")
+        .agg(*sums, *pooled)
+        .selectExpr("term", "forms", "hits", *once)
         .groupBy("term")
-        .agg(*sums)
-        .withColumn("bound", F.expr(f"(toxic + {z} * {z} / 2 - {margin}) / (n + {z} * {z})"))
+        .agg(*sums, F.sum("forms").alias("forms"), F.sum("hits").alias("hits"))
+        .where(F.col("toxic") / F.col("n") >= MIN_PRECISION)
+        .withColumn("bound", F.expr(f"(hits + {z} * {z} / 2 - {margin}) / (forms + {z} * {z})"))
         .where(F.col("bound") >= MIN_PRECISION)
-        .orderBy(F.desc("bound"), "term")
-        .limit(MAX_TERMS)
+        .select("term", "bound")
+        .toArrow()
     )
-    return [row.term for row in best.collect()]
+    return passing.sort_by([("bound", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def fit_logistic(
@@ -193,6 +215,68 @@ def fit_logistic(
     return weights
 
 
+def _held_terms(words: Words) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For words and each stem length: terms, distinct pairs of text and term, and words in each."""
+    vocabulary = words.vocabulary.cast(pa.string())
+    owners, codes, _ = words.tallies()
+    yield vocabulary, owners, codes, np.ones_like(codes)
+    lengths = pc.utf8_length(vocabulary).to_numpy()[codes]
+    for n in STEM_CHARS:
+        heads = pc.utf8_slice_codeunits(vocabulary, 0, n).dictionary_encode()
+        pairs = (owners << 32 | heads.indices.to_numpy()[codes])[lengths >= n]
+        pairs, forms = np.unique(pairs, return_counts=True)
+        stems = pc.binary_join_element_wise(heads.dictionary, "*", "")
+        yield stems, pairs >> 32, pairs & 0xFFFFFFFF, forms
+
+
+def _copy_groups(texts: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `digest` and a positive `copy_group` of each text with copies or near copies.
+
+    A short signature of each distinct text is collected, so `texts` is a training sample.
+    """
+    width = matching.bands * matching.band_registers
+
+    def sign(texts: pa.Array) -> pa.Array:
+        shingles = weighted_shingles(texts, matching.shingle_words)
+        return to_lists(signatures(shingles, width).astype(np.int16))
+
+    signature = map_texts(lambda: sign, "array<short>").alias("signature")
+    signed = texts.select(text_digest().alias("digest"), signature)
+    distinct = signed.groupBy("digest", "signature").count().toArrow().sort_by("digest")
+    registers = distinct["signature"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    groups = _group_signatures(registers, matching)
+    has_copies = np.bincount(groups, distinct["count"].to_numpy())[groups] > 1
+    members = pa.table({"digest": distinct["digest"], "copy_group": groups + 1})
+    return texts.sparkSession.createDataFrame(members.take(np.flatnonzero(has_copies)))
+
+
+def _group_signatures(registers: np.ndarray, matching: Matching) -> np.ndarray:
+    """For each signature, the first that it is connected to by much alike ones.
+
+    Each is compared with the first one in each of its buckets. Both may be near copies of a third
+    text, so they may differ twice as much as near copies do.
+    """
+    parents = list(range(len(registers)))
+
+    def root(text: int) -> int:
+        while parents[text] != text:
+            parents[text] = parents[parents[text]]
+            text = parents[text]
+        return text
+
+    for band in np.hsplit(registers, matching.bands):
+        buckets = hash_together(band.T.astype(np.uint64))
+        _, firsts, places = np.unique(buckets, return_index=True, return_inverse=True)
+        leaders = firsts[places]
+        followers = np.flatnonzero(leaders != np.arange(len(leaders)))
+        agreement = (registers[followers] == registers[leaders[followers]]).mean(axis=1)
+        near = followers[agreement >= 2 * matching.threshold - 1]
+        for pair in zip(near.tolist(), leaders[near].tolist()):
+            low, high = sorted(map(root, pair))
+            parents[high] = low
+    return np.fromiter(map(root, range(len(parents))), np.int64)
+
+
 def _fit_to_votes(texts: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
     """The label model of all texts, some of which have a `label`, and their number.
 
