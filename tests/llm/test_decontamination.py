@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +61,16 @@ def test_recall_at_the_most_edits_allowed():
         assert edits == plain_alignment(items[item].split(), texts[text].split())[0]
 
 
+@pytest.mark.parametrize(("length", "first", "step"), [(30, 7, 3), (40, 9, 3), (70, 22, 2)])
+def test_all_edits_may_fall_where_the_windows_of_an_item_overlap(length, first, step):
+    item, edits = prose(length, length), length // 5
+    words = item.split()
+    words[first : first + step * edits : step] = ["other"] * edits
+    wanted, searched = plain_words(pa.array([item])), plain_words(pa.array([" ".join(words)]))
+    index = PassageIndex(wanted.hashes(), wanted.offsets, 0.2, 0.99)
+    assert index.search(searched.hashes(), searched.offsets) == [(0, 0, edits, length)]
+
+
 def test_the_sample_corpus(spark, data_dir):
     def plain_texts(table):
         words = (re.findall(r"[^\W_]+", text.lower()) for text in column(data_dir, table, "text"))

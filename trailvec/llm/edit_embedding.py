@@ -99,11 +99,10 @@ def best_alignment(item: list[int], text: list[int]) -> tuple[int, int]:
 
 
 class WindowIndex:
-    """The hash tables of all item windows of one size."""
+    """The hash tables of all item windows of one size, which may suffer up to `edits` edits."""
 
-    def __init__(self, windows: np.ndarray, edit_share: float, recall: float) -> None:
-        self.size = windows.shape[1]
-        self._edits = int(np.ceil(edit_share * self.size))
+    def __init__(self, windows: np.ndarray, edits: int, recall: float) -> None:
+        self.size, self._edits = windows.shape[1], edits
         symbols, starts = windows.ravel(), np.arange(len(windows)) * self.size
         self._shift = np.uint64(64 - (_BITMAP_BITS_PER_PAIR * len(symbols)).bit_length())
         has_pair = np.zeros(1 << 64 - int(self._shift), bool)
@@ -140,6 +139,16 @@ def word_pairs(symbols: np.ndarray) -> np.ndarray:
     return symbols[:-1] * np.uint64(0x9E3779B97F4A7C15) + symbols[1:]
 
 
+def best_window_edits(lengths: np.ndarray, allowed: np.ndarray, size: int) -> np.ndarray:
+    """The most edits that the best window of each item can have, if the item has `allowed` ones.
+
+    Disjoint windows share the edits. Those in the overlap of the last two windows count against
+    both, but cost each no more than replacing the whole overlap would.
+    """
+    n_disjoint, n_windows, overlap = lengths // size, -(-lengths // size), -lengths % size
+    return np.minimum(allowed // n_disjoint, (allowed + overlap) // n_windows)
+
+
 class PassageIndex:
     """Items, given as symbols and offsets, made searchable within longer texts."""
 
@@ -158,7 +167,10 @@ class PassageIndex:
             leads = size * ranges(np.zeros_like(n_windows), n_windows)
             leads = np.minimum(leads, self._lengths[items] - size)
             windows = symbols[(offsets[items] + leads)[:, None] + np.arange(size)]
-            self._indexes.append((WindowIndex(windows, edit_share, recall), items, leads))
+            needed = best_window_edits(self._lengths[members], self._allowed[members], size).max()
+            edits = int(max(needed, np.ceil(edit_share * size)))
+            self._margin = max(self._margin, edits)
+            self._indexes.append((WindowIndex(windows, edits, recall), items, leads))
 
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> list[Match]:
         """For texts given as symbols and offsets, the best verified match of each item in each."""
