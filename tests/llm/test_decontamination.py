@@ -96,8 +96,8 @@ def test_limits_odd_rows_and_several_shards(spark, monkeypatch, as_if_large):
         (3, " ".join(words[5:]), []),
         (4, " ".join(words[:10]), []),
         (5, " ".join(words[10:]), []),
-        (6, "too short", []),
         (6, f"{item} {item} {other}", [(None, 0, 70), (1, 0, 20)]),
+        (6, "too short", [(5, 0, 2)]),
         (7, f"{prose(2, 400_000)} {item}", [(1, 0, 400_020)]),
     ]
     ids, texts, _ = zip(*cases)
@@ -109,6 +109,16 @@ def test_limits_odd_rows_and_several_shards(spark, monkeypatch, as_if_large):
     assert rows(kept, "doc_id", "text") == [case[:2] for case in cases if not case[2]]
 
 
+def test_short_items_are_matched_word_for_word(spark):
+    # The items are made up for this test.
+    items = ["owl", "red fox", "one old map", "a b c d", "今天下雨了，我们不出门。", "?!"]
+    texts = [f"w1 {item.upper()} w2" for item in items] + ["owls", "red old fox", "a b x d", ""]
+    documents, wanted = corpus(spark, texts), benchmark(spark, items)
+    found = rows(find_leaks(documents, wanted), "doc_id", "leaks.item_id")
+    assert found == [(n, [n] if n < 5 else []) for n in range(10)]
+    assert rows(drop_leaks(documents, wanted), "doc_id") == list(range(5, 10))
+
+
 def test_empty_tables(spark):
     assert rows(find_leaks(corpus(spark, ["a text"]), benchmark(spark, []))) == [(0, [])]
     assert rows(drop_leaks(corpus(spark, []), benchmark(spark, [prose(0, 20)]))) == []

@@ -31,12 +31,12 @@ class Overlap(NamedTuple):
 
     Up to `edit_share` of an item's words may be replaced, added or missing. Case and punctuation
     do not matter. `recall` holds for windows with the most edits allowed; an item that stands
-    unchanged is always found. Items of fewer than `min_words` words are ignored.
+    unchanged is always found. Items too short to be allowed an edit must stand word for word, and
+    items without any word match nothing.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
 
 
 def find_leaks(
@@ -79,10 +79,10 @@ def _leaks_by_digest(documents: DataFrame, benchmark: DataFrame, overlap: Overla
 def _scan(texts: DataFrame, items: pa.Table, overlap: Overlap) -> DataFrame:
     """The stored matches of one shard of items."""
     words = plain_words(items["text"].combine_chunks())
-    is_long = words.counts() >= max(overlap.min_words, 1)
-    symbols, offsets = words.hashes()[is_long[words.owners()]], offsets_of(words.counts()[is_long])
+    has_words = words.counts() > 0
+    symbols, offsets = words.hashes(), offsets_of(words.counts()[has_words])
     index = PassageIndex(symbols, offsets, overlap.edit_share, overlap.recall)
-    item_ids = items["item_id"].combine_chunks().filter(is_long)
+    item_ids = items["item_id"].combine_chunks().filter(has_words)
     # Unlike a broadcast's own pickling, this carries the classes to executors that lack them.
     shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps((index, item_ids)))
 

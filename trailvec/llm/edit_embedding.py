@@ -168,8 +168,8 @@ class PassageIndex:
             leads = np.minimum(leads, self._lengths[items] - size)
             windows = symbols[(offsets[items] + leads)[:, None] + np.arange(size)]
             needed = best_window_edits(self._lengths[members], self._allowed[members], size).max()
-            edits = int(max(needed, np.ceil(edit_share * size)))
-            self._margin = max(self._margin, edits)
+            edits = int(max(needed, np.ceil(edit_share * size))) if needed else 0
+            self._margin = max(self._margin, edits, 1)
             self._indexes.append((WindowIndex(windows, edits, recall), items, leads))
 
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> list[Match]:
