@@ -127,3 +127,15 @@ def test_each_pass_draws_its_own_pairs_as_a_plain_loop_would(spark):
             trained.update((center, context) for context in contexts)
     expected = {pair: n / passes for pair, n in trained.items()}
     assert dict(weights) == pytest.approx(expected, rel=0.04)
+
+
+def test_centers_that_share_noise_each_get_all_their_draws():
+    noise = NoiseDistribution.of(np.array([81, 16]), np.array([2, 4]))
+    share, odd_ranks = noise.stratum(1, 2)
+    wanted, drawn = np.array([3, 3_000_000, 1, 50_000, 40_000, 2_500_000]), np.zeros((6, 3))
+    for centers, slots, table in odd_ranks.draw_for(np.arange(6), wanted, np.random.default_rng(0)):
+        drawn[np.ix_(centers, slots)] += table
+    assert share == pytest.approx(0.5) and list(drawn.sum(axis=1)) == list(wanted)
+    for counts, n in zip(drawn, wanted):
+        for count, weight in zip(counts, [27, 8, 8]):
+            assert_likely(count, n, weight / 43)
