@@ -1,5 +1,6 @@
 """Exact search misses nothing, and approximate search nearly nothing."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -151,3 +152,21 @@ def test_a_missing_index_is_reported(spark, tmp_path):
 @pytest.mark.parametrize("query", [vectors.approx_neighbour_table, vectors.indexed_vector_search])
 def test_an_empty_model_finds_nothing(spark, empty_data_dir, query):
     assert rows(query(spark, empty_data_dir)) == []
+
+
+def test_a_tile_full_of_ties_needs_little_memory():
+    candidates = np.tile(np.eye(8)[0], (neighbours.MAX_BLOCK_ROWS, 1))
+    tracemalloc.start()
+    found = best_matches(candidates[:200], candidates, 10, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(found.candidate) == list(range(10)) * 200 and peak < 50 << 20
+
+
+def test_searches_that_arrive_in_pieces_give_the_same_answers(
+    spark, awkward_data_dir, configure, monkeypatch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    monkeypatch.setattr(neighbours, "SEARCHES_AT_ONCE", 8)
+    found = vectors.neighbour_table(spark, awkward_data_dir).toArrow()
+    assert_same_rows(found, run_sql(awkward_data_dir, vectors_sql.NEIGHBOUR_TABLE_SQL))
