@@ -139,3 +139,10 @@ def test_searches_form_no_table_of_pairs(spark, small_data_dir, plan, query):
     text = plan(query(spark, small_data_dir))
     assert not re.search("CartesianProduct|NestedLoop", text)
     assert re.search("WindowGroupLimit .* Partial", text)
+
+
+def test_noise_draws_are_not_shuffled(spark, small_data_dir, plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    text = plan(corpus.negative_samples(spark, small_data_dir))
+    above, join, _ = text.partition("BroadcastHashJoin [slot")
+    assert join and "Exchange" not in above
