@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from trailvec.operators import pageviews, sessions, timelines
+from trailvec.operators import evaluation, pageviews, sessions, timelines
 from trailvec.operators.ranking import number_rows
 from trailvec.operators.skew import join_dimension
 from trailvec.queries import articles, corpus, releases, traffic, vectors
@@ -146,3 +146,16 @@ def test_noise_draws_are_not_shuffled(spark, small_data_dir, plan, configure):
     text = plan(corpus.negative_samples(spark, small_data_dir))
     above, join, _ = text.partition("BroadcastHashJoin [slot")
     assert join and "Exchange" not in above
+
+
+def test_pairs_meet_their_vectors_in_tiles(spark, plan):
+    vectors = {"a": [3.0, 4.0], "b": [2.0, 0.0], "gap": [1.0, None], "zero": [0.0, 0.0]}
+    models = spark.createDataFrame(
+        [("en", *row) for row in vectors.items()], ["lang", "token", "vector"]
+    )
+    pairs = spark.createDataFrame(
+        [("en", "a", token) for token in (*vectors, "unknown")], ["lang", "from_token", "to_token"]
+    )
+    cosines = evaluation._pair_cosines(pairs, models)
+    assert rows(cosines, "to_token", "cosine") == [("a", 1.0), ("b", 0.6), ("gap", None)]
+    assert not re.search(r"Join \[[^]]*(from|to)_token", plan(cosines))
