@@ -9,6 +9,7 @@ from tests.support import rows
 from trailvec.operators import evaluation, pageviews, sessions, timelines
 from trailvec.operators.ranking import number_rows
 from trailvec.operators.skew import join_dimension
+from trailvec.plans import request_log
 from trailvec.queries import articles, corpus, releases, traffic, vectors
 from trailvec.sources.tables import read_table
 
@@ -148,6 +149,15 @@ def test_noise_draws_are_not_shuffled(spark, small_data_dir, plan, configure):
     assert join and "Exchange" not in above
 
 
+def test_the_log_is_filed_by_day_without_a_sort(spark, small_data_dir, tmp_path):
+    request_log.store_by_day(read_table(spark, small_data_dir, "request_log"), str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in write.physicalPlanDescription()
+    assert "Sort" not in write.physicalPlanDescription()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_pairs_meet_their_vectors_in_tiles(spark, plan):
     vectors = {"a": [3.0, 4.0], "b": [2.0, 0.0], "gap": [1.0, None], "zero": [0.0, 0.0]}
     models = spark.createDataFrame(
