@@ -143,3 +143,21 @@ def test_a_word_that_only_one_of_the_near_copies_holds_still_counts(spark):
     texts = [prose(n % 3, 200) + " zonk" * (n >= 27) for n in range(30)]
     documents = corpus(spark, texts).selectExpr("text", "int(doc_id >= 27) AS label")
     assert toxicity.mine_lexicon(documents) == ["zon*"]
+
+
+def test_small_groups_of_copies_do_not_each_send_a_row_per_term(spark, monkeypatch):
+    # The word "zonk" is made up for this test, and stands for abuse.
+    texts = [prose(n % 200, 60, 100) + " zonk" * (n % 10 == 0) for n in range(400)]
+    documents = corpus(spark, texts).selectExpr("text", "int(doc_id % 10 = 0) AS label")
+    counted, map_batches = [], toxicity.map_batches
+
+    def recorded(*arguments):
+        counted.append(map_batches(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(toxicity, "map_batches", recorded)
+    gathered = toxicity.telling_terms(documents, lambda batch, _: batch["label"].to_numpy())
+    monkeypatch.setattr(toxicity, "MAX_GATHERED_COPIES", 1)
+    scattered = toxicity.telling_terms(documents, lambda batch, _: batch["label"].to_numpy())
+    assert gathered == scattered and "zonk" in gathered
+    assert counted[0].count() < counted[1].count() / 5

@@ -4,7 +4,8 @@
 2. All voters vote on all documents, and a label model is fitted to the counts of vote patterns.
 3. A linear classifier over terms and votes is trained on that model's posterior labels.
 
-Tasks reduce texts to counts, signatures or a few feature numbers, so no text is shuffled.
+Tasks reduce texts to counts, signatures or a few feature numbers. The only texts that are shuffled
+are training texts with a few copies, which are far smaller than a row for each of their terms.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,6 +43,9 @@ CAUTION = 2.0
 MIN_PRECISION = 0.4
 NOMINATIONS_PER_TEXT = 3
 
+# A group of copies up to this size is brought to one task. Larger ones are counted where they lie.
+MAX_GATHERED_COPIES = 256
+
 WEIGHT_PENALTY = 0.1
 TRAINING_STEPS = 300
 
@@ -153,26 +157,37 @@ def telling_terms(
             words = plain_words(batch["text"])
             is_toxic = toxicity_of(batch, words) >= MAX_SCORE
             groups = batch["copy_group"].fill_null(0).to_numpy()
+            # A gathered group lies wholly in this batch, unless it is at one of its ends.
+            is_whole = np.asarray(batch["gathered"]) & ~np.isin(groups, groups[[0, -1]])
             # Texts without copies share source 0, the only one whose counts add up.
             sources = np.where(groups > 0, 2 * groups + is_toxic, 0)
             for terms, owners, codes, forms in _held_terms(words):
                 keys, places = np.unique(sources[owners] << 32 | codes, return_inverse=True)
-                most = np.zeros(len(keys), np.int64)
-                np.maximum.at(most, places, forms)
-                total = np.bincount(places, forms, len(keys)).astype(np.int64)
-                columns = {
-                    "term": terms.take(keys & 0xFFFFFFFF),
-                    "source": keys >> 32,
-                    "n": np.bincount(places, minlength=len(keys)),
-                    "toxic": np.bincount(places[is_toxic[owners]], minlength=len(keys)),
-                    "forms": np.where(keys >> 32 > 0, most, total),
+                counts = {
+                    "n": np.ones_like(forms),
+                    "toxic": is_toxic[owners],
+                    "forms": forms,
+                    "hits": forms * is_toxic[owners],
                 }
-                hits = np.bincount(places, forms * is_toxic[owners], len(keys)).astype(np.int64)
-                columns["hits"] = np.minimum(hits, columns["forms"])
+                # A whole group is counted once right here, and then adds up like a single text.
+                settled = np.where(np.isin(keys >> 33, groups[is_whole]), keys & 0xFFFFFFFF, keys)
+                rows, row_of = np.unique(settled, return_inverse=True)
+                columns = {"term": terms.take(rows & 0xFFFFFFFF), "source": rows >> 32}
+                for name, values in counts.items():
+                    most = np.zeros(len(keys), np.int64)
+                    np.maximum.at(most, places, values.astype(np.int64))
+                    own = np.where(keys >> 32 > 0, most, np.bincount(places, values, len(keys)))
+                    columns[name] = np.bincount(row_of, own, len(rows)).astype(np.int64)
                 yield pa.record_batch(columns)
 
     copies = F.broadcast(_copy_groups(texts))
-    grouped = texts.withColumn("digest", text_digest()).join(copies, "digest", "left")
+    marked = texts.withColumn("digest", text_digest()).join(copies, "digest", "left")
+    marked = marked.drop("digest").fillna({"gathered": False})
+    # Every task sends on its whole vocabulary, so there are no more of them than fill the cores.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    gathered = marked.where("gathered").repartition(tasks, "copy_group")
+    scattered = marked.where("NOT gathered").coalesce(tasks)
+    grouped = scattered.union(gathered.sortWithinPartitions("copy_group"))
     once = (f"IF(source = 0, {count}, least({count}, 1)) AS {count}" for count in ("n", "toxic"))
     sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
     pooled = [F.expr(f"IF(source = 0, sum({c}), max({c})) AS {c}") for c in ("forms", "hits")]
@@ -233,6 +248,7 @@ def _copy_groups(texts: DataFrame, matching: Matching = Matching()) -> DataFrame
     """The `digest` and a positive `copy_group` of each text with copies or near copies.
 
     A short signature of each distinct text is collected, so `texts` is a training sample.
+    `gathered` tells whether the group is small enough to be brought to one task.
     """
     width = matching.bands * matching.band_registers
 
@@ -245,9 +261,10 @@ def _copy_groups(texts: DataFrame, matching: Matching = Matching()) -> DataFrame
     distinct = signed.groupBy("digest", "signature").count().toArrow().sort_by("digest")
     registers = distinct["signature"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     groups = _group_signatures(registers, matching)
-    has_copies = np.bincount(groups, distinct["count"].to_numpy())[groups] > 1
-    members = pa.table({"digest": distinct["digest"], "copy_group": groups + 1})
-    return texts.sparkSession.createDataFrame(members.take(np.flatnonzero(has_copies)))
+    sizes = np.bincount(groups, distinct["count"].to_numpy())[groups]
+    gathered = sizes <= MAX_GATHERED_COPIES
+    members = {"digest": distinct["digest"], "copy_group": groups + 1, "gathered": gathered}
+    return texts.sparkSession.createDataFrame(pa.table(members).take(np.flatnonzero(sizes > 1)))
 
 
 def _group_signatures(registers: np.ndarray, matching: Matching) -> np.ndarray:
