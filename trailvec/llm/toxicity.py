@@ -148,8 +148,8 @@ def telling_terms(
 
     All terms that pass are returned. Copies and near copies are no fresh evidence: a group of them
     counts once for each term of its toxic members, and once for each term of its other members.
-    A stem pools the evidence of its words. Enough of its texts must be toxic too, which limits
-    the weight of one long text with many such words.
+    A stem pools the evidence of its words. Enough of its texts must be toxic too, and the toxic
+    text with most such words counts only once, so that no stem rests on one long text.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +178,8 @@ def telling_terms(
                     np.maximum.at(most, places, values.astype(np.int64))
                     own = np.where(keys >> 32 > 0, most, np.bincount(places, values, len(keys)))
                     columns[name] = np.bincount(row_of, own, len(rows)).astype(np.int64)
+                columns["top"] = np.ones(len(rows), np.int64)
+                np.maximum.at(columns["top"], row_of[places], counts["hits"].astype(np.int64))
                 yield pa.record_batch(columns)
 
     copies = F.broadcast(_copy_groups(texts))
@@ -189,18 +191,18 @@ def telling_terms(
     scattered = marked.where("NOT gathered").coalesce(tasks)
     grouped = scattered.union(gathered.sortWithinPartitions("copy_group"))
     once = (f"IF(source = 0, {count}, least({count}, 1)) AS {count}" for count in ("n", "toxic"))
-    sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
+    sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic"), F.max("top").alias("top")
     pooled = [F.expr(f"IF(source = 0, sum({c}), max({c})) AS {c}") for c in ("forms", "hits")]
     z = f"{CAUTION}D"
     margin = f"{z} * sqrt(hits * (1 - hits / forms) + {z} * {z} / 4)"
-    schema = "term string, source long, n long, toxic long, forms long, hits long"
+    schema = "term string, source long, n long, toxic long, forms long, hits long, top long"
     passing = (
         map_batches(grouped, count_terms, schema)
         .groupBy("term", "source")
         .agg(*sums, *pooled)
-        .selectExpr("term", "forms", "hits", *once)
+        .selectExpr("term", "forms", "hits", "top", *once)
         .groupBy("term")
-        .agg(*sums, F.sum("forms").alias("forms"), F.sum("hits").alias("hits"))
+        .agg(*sums, *(F.expr(f"sum({c}) - max(top) + 1 AS {c}") for c in ("forms", "hits")))
         .where(F.col("toxic") / F.col("n") >= MIN_PRECISION)
         .withColumn("bound", F.expr(f"(hits + {z} * {z} / 2 - {margin}) / (forms + {z} * {z})"))
         .where(F.col("bound") >= MIN_PRECISION)
