@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows, run_sql
-from trailvec.functions.scoring import best_matches
+from trailvec.functions.scoring import best_in_sets, best_matches
 from trailvec.operators import index, neighbours
 from trailvec.operators.recommendations import similar_titles
 from trailvec.queries import vectors, vectors_sql
@@ -170,3 +170,19 @@ def test_searches_that_arrive_in_pieces_give_the_same_answers(
     monkeypatch.setattr(neighbours, "SEARCHES_AT_ONCE", 8)
     found = vectors.neighbour_table(spark, awkward_data_dir).toArrow()
     assert_same_rows(found, run_sql(awkward_data_dir, vectors_sql.NEIGHBOUR_TABLE_SQL))
+
+
+@pytest.mark.parametrize("distinct", [7, 3000])
+def test_searches_that_probe_many_cells_hold_only_their_best_matches(distinct):
+    chance = np.random.default_rng(0)
+    candidates = chance.choice(brute_force.unit_rows(chance.normal(size=(distinct, 6))), 3000)
+    queries, homes = chance.normal(size=(1000, 6)), chance.integers(150, size=3000)
+    cells = ((np.arange(1000), np.flatnonzero(homes == cell)) for cell in range(150))
+    tracemalloc.start()
+    found = best_in_sets(queries, candidates, cells, 10, -np.inf)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 << 20
+    for row, query in enumerate(queries[:100]):
+        expected = brute_force.best((candidates * query).sum(axis=1), 10, -np.inf)
+        assert list(found.candidate[found.query == row]) == expected
