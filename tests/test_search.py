@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import assert_same_rows, rows, run_sql
+from trailvec.functions import scoring
 from trailvec.functions.scoring import best_in_sets, best_matches
 from trailvec.operators import index, neighbours
 from trailvec.operators.recommendations import similar_titles
@@ -186,3 +187,19 @@ def test_searches_that_probe_many_cells_hold_only_their_best_matches(distinct):
     for row, query in enumerate(queries[:100]):
         expected = brute_force.best((candidates * query).sum(axis=1), 10, -np.inf)
         assert list(found.candidate[found.query == row]) == expected
+
+
+def test_a_large_block_is_screened_in_whole_panels_and_loses_nothing(monkeypatch):
+    sizes, screen = [], scoring._screen
+
+    def counted_screen(directions, *rest):
+        sizes.append(len(directions))
+        return screen(directions, *rest)
+
+    monkeypatch.setattr(scoring, "_screen", counted_screen)
+    candidates = brute_force.unit_rows(np.random.default_rng(0).normal(size=(60_001, 6)))
+    found = best_matches(candidates[-640:], candidates, 11, -np.inf)
+    assert len(sizes) > 1 and all(size % 64 == 0 for size in sizes)
+    for row in range(0, 640, 71):
+        expected = brute_force.best(candidates @ candidates[row - 640], 11, -np.inf)
+        assert list(found.candidate[found.query == row]) == expected
