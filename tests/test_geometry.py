@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from tests import brute_force
 from tests.support import rows, run_sql
@@ -176,6 +177,31 @@ def test_a_map_does_not_depend_on_the_partitioning(spark, small_data_dir, config
     assert rows(layout.component_map(model.repartition(3), 5, sweeps=2), "token", "x", "y") == first
 
 
+def sweep_of_hubs(spark, monkeypatch, regions):
+    """The groups and the function of a sweep over 100 points to which every region links."""
+    state = spark.range(100).selectExpr(
+        "string(id) AS token",
+        "id AS rank",
+        f"int(id % {regions}) AS region",
+        *("0D AS x", "0D AS y"),
+        f"sequence(0, {regions - 1}) AS tasks",
+    )
+    links = state.selectExpr("explode(tasks) AS task", "token AS neighbour")
+    links = links.selectExpr("task", "string(task) AS token", "neighbour")
+    with monkeypatch.context() as patch:
+        patch.setattr(PandasCogroupedOps, "applyInArrow", lambda groups, move, _: (groups, move))
+        return layout._sweep(state, links, regions, 1.0, np.ones(1), [0, 0])
+
+
+def test_points_that_many_regions_see_list_those_regions_only_once(spark, monkeypatch):
+    def sizes(points, _):
+        listed = points["tasks"].combine_chunks().flatten()
+        return pa.table({"points": [len(points)], "listed": [len(listed)]})
+
+    groups, _ = sweep_of_hubs(spark, monkeypatch, 20)
+    assert rows(groups.applyInArrow(sizes, "points bigint, listed bigint")) == [(100, 5 * 20)] * 20
+
+
 def test_a_model_of_equal_vectors_has_a_map_but_no_variance(spark):
     model = spark.range(3).selectExpr("string(id) token", "id rank", "array(0.1D, 0.7D) vector")
     placed = layout.component_map(model, sweeps=1)

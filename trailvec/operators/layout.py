@@ -136,14 +136,26 @@ def _sweep(
         moved = points.take(own).drop_columns(["x", "y", "task", "repels"])
         return moved.append_column("x", [at[own].real]).append_column("y", [at[own].imag])
 
-    dealt = state.withColumn("repels", random_below(regions, f"repel {seed}", "token").cast("int"))
-    dealt = dealt.selectExpr("*", "explode(array_union(tasks, array(repels))) AS task")
     shown, linked = (
-        side.repartitionById(regions, "task").groupBy("task") for side in (dealt, links)
+        side.repartitionById(regions, "task").groupBy("task")
+        for side in (_dealt(state, regions, seed), links)
     )
     return shown.cogroup(linked).applyInArrow(move, state.schema.toNullable())
 
 
+def _dealt(state: DataFrame, regions: int, seed: list[int]) -> DataFrame:
+    """A row for every point and `task` that sees it.
+
+    Only a point's own region gets its list of `tasks`. On every copy, the lists would grow with
+    the square of the number of regions that link to the point.
+    """
+    return (
+        state.withColumn("repels", random_below(regions, f"repel {seed}", "token").cast("int"))
+        .selectExpr("*", "explode(array_union(tasks, array(repels))) AS task")
+        .withColumn("tasks", F.expr("if(task = region, tasks, array())"))
+    )
+
+
 def _pull(at: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Each point's mean attraction to its neighbours. Points are complex numbers."""
     offsets = at[heads] - at[tails]
