@@ -202,6 +202,30 @@ def test_points_that_many_regions_see_list_those_regions_only_once(spark, monkey
     assert rows(groups.applyInArrow(sizes, "points bigint, listed bigint")) == [(100, 5 * 20)] * 20
 
 
+def test_a_region_moves_alike_in_any_row_order_without_copying_its_tables(spark, monkeypatch):
+    chance, numbers = np.random.default_rng(0), np.arange(20_000)
+    tokens = pa.array([f"{number} of a file with a rather long name.txt" for number in numbers])
+    x, y = chance.normal(size=(2, len(numbers)))
+    roles = {"region": numbers // 2000, "repels": numbers % 10, "task": numbers * 0}
+    points = pa.table({"token": tokens, "x": x, "y": y, **roles})
+    ends = [tokens.take(numbers // 10), tokens.take(chance.choice(numbers, len(numbers)))]
+    edges = pa.table(ends, ["token", "neighbour"])
+    shuffled = [
+        pa.Table.from_batches(table.take(chance.permutation(numbers)).to_batches(3000))
+        for table in (points, edges)
+    ]
+    _, move = sweep_of_hubs(spark, monkeypatch, 10)
+    held, pull, before = [], layout._pull, pa.total_allocated_bytes()
+
+    def measured_pull(*arguments):
+        held.append(pa.total_allocated_bytes() - before)
+        return pull(*arguments)
+
+    monkeypatch.setattr(layout, "_pull", measured_pull)
+    assert move(*shuffled) == move(points, edges)
+    assert max(held) < (points.nbytes + edges.nbytes) / 4
+
+
 def test_a_model_of_equal_vectors_has_a_map_but_no_variance(spark):
     model = spark.range(3).selectExpr("string(id) token", "id rank", "array(0.1D, 0.7D) vector")
     placed = layout.component_map(model, sweeps=1)

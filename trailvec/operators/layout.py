@@ -117,16 +117,14 @@ def _sweep(
     """Show every point to the `tasks` that need it and to one that it repels, and move regions."""
 
     def move(points: pa.Table, edges: pa.Table) -> pa.Table:
-        points, edges = points.sort_by("token"), edges.sort_by("neighbour")
+        # Draws and sums follow the tokens' order. Sorting row numbers spares a copy of both tables.
+        order = pc.sort_indices(points["token"]).to_numpy().astype(np.int64)
         random = np.random.default_rng([*seed, points["task"][0].as_py()])
         own, repelling = (
-            np.flatnonzero(pc.equal(points[role], points["task"]).to_numpy())
+            order[pc.equal(points[role], points["task"]).to_numpy()[order]]
             for role in ("region", "repels")
         )
-        tails, heads = (
-            pc.index_in(edges[end], points["token"].combine_chunks()).to_numpy()
-            for end in ("token", "neighbour")
-        )
+        tails, heads = _link_rows(edges, points["token"], order)
         at = stretch * (points["x"].to_numpy() + 1j * points["y"].to_numpy())
         for rate in rates:
             others = random.choice(repelling if len(repelling) else own, (len(own), PUSHES))
@@ -156,6 +154,15 @@ def _dealt(state: DataFrame, regions: int, seed: list[int]) -> DataFrame:
     )
 
 
+def _link_rows(
+    edges: pa.Table, tokens: pa.ChunkedArray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each link's `token` and `neighbour` stand in `tokens`, in the neighbours' `order`."""
+    tails, heads = (pc.index_in(edges[end], tokens).to_numpy() for end in ("token", "neighbour"))
+    by_head = np.argsort(np.argsort(order)[heads], kind="stable")
+    return tails[by_head], heads[by_head]
+
+
 def _pull(at: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Each point's mean attraction to its neighbours. Points are complex numbers."""
     offsets = at[heads] - at[tails]
